@@ -1,4 +1,4 @@
-"""Repeatable pseudo-random numbers that depend on a row's values, not on where it is processed."""
+"""Pseudo-random numbers hashed from a row's values, so that a recomputation repeats them."""
 
 from collections.abc import Sequence
 
@@ -22,6 +22,14 @@ def key_bucket(key: Sequence[str], purpose: str, seed: int = SEED) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % NUM_BUCKETS
 
 
+def row_salt(columns: Sequence[str], salts: Column | int) -> Column:
+    """Deal rows out to ``salts`` numbers, the same way when a task is retried.
+
+    Exact copies are parted by their input partition, or fully if ``source_row`` is a column.
+    """
+    return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), F.lit(salts))
+
+
 def uniform_hash(*values: Column | str) -> Column:
     """Hash values to a number that is uniform on [0, 1)."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) * 2.0**-53

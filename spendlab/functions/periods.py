@@ -28,6 +28,11 @@ def month_number(year: Column, month: Column) -> Column:
     return year * 12 + month
 
 
+def period_id(year: Column, month: Column) -> Column:
+    """Number periods in time order, nulls first, keeping apart all that ``split_period`` gives."""
+    return F.coalesce(year, F.lit(-1000)) * 1000 + F.coalesce(month, F.lit(-10))
+
+
 def utc_date(instant: Column) -> Column:
     """Return the UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -1,5 +1,6 @@
 """Train rows in the form that trees are grown from: binned, packed and cached."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from spendlab.functions.buckets import SEED, uniform_hash
 from spendlab.models.blocks import BLOCK_SCHEMA, pack
 from spendlab.sources.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 # A bin number is stored in one byte.
 MAX_BINS = 256
 
@@ -32,6 +35,7 @@ class BinnedRows:
     features: tuple[str, ...]
     edges: list[list[float]]
     mean_label: float
+    label_range: tuple[float, float]
 
 
 @contextmanager
@@ -48,7 +52,8 @@ def binned(
     """
     if not 2 <= bins <= MAX_BINS:
         raise ValueError(f"bins must be from 2 to {MAX_BINS}, not {bins}")
-    num_rows, mean_label = train.agg(F.count("*"), F.avg(LABEL)).first()
+    labels = train.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL))
+    num_rows, mean, low, high = (figure or 0.0 for figure in labels.first())
 
     # The edges come from a sample of fixed expected size. Being drawn by row id, it doesn't
     # depend on partitioning or on the order in which tasks finish, as a sketch would.
@@ -61,7 +66,8 @@ def binned(
         partial(pack, edges=edges), BLOCK_SCHEMA
     )
     with cached(blocks):
-        yield BinnedRows(blocks, tuple(features), edges, mean_label or 0.0)
+        logger.info("packed %d train rows into %d blocks", num_rows, blocks.count())
+        yield BinnedRows(blocks, tuple(features), edges, mean, (low, high))
 
 
 def bin_edges(sample: np.ndarray, bins: int) -> list[float]:

@@ -20,7 +20,7 @@ BLOCK_SCHEMA = "bins binary, codes binary, labels binary, row_ids binary"
 TOTALS_SCHEMA = "tree long, node long, slot long, bin long, weight double, total double"
 
 _BLOCK_TYPES = (np.uint8, np.int32, np.float64, np.int64)
-_BLOCK_ROWS = 500_000
+_BLOCK_ROWS = 250_000
 
 
 class Routes(NamedTuple):
@@ -67,12 +67,12 @@ def split_totals(
     A numeric slot sends its bins from ``bin`` upwards, an indicator the rows of its code. The
     target is the label, or after ``boosted`` trees the negative gradient of their squared loss.
     """
-    for values, labels, row_ids in _unpack(batches):
+    for bins, codes, labels, row_ids in _unpack(batches):
         for number, (tree, draw) in enumerate(zip(trees, draws)):
             chances = _uniform(row_ids, draw.seed)
             taken = np.flatnonzero(chances >= draw.at_most[0])
             weights = np.searchsorted(draw.at_most, chances[taken], side="right").astype(float)
-            drawn, targets = values.take(taken, axis=1), labels[taken]
+            drawn, targets = np.vstack([bins.take(taken, axis=1), codes[taken]]), labels[taken]
             if boosted:
                 targets = 2 * (targets - sum(t.output[_leaves(t, drawn)] for t in boosted))
             parts = _totals(drawn, _leaves(tree, drawn), weights, weights * targets)
@@ -133,12 +133,12 @@ def _tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield each block's values, with a row per feature and one of codes, labels and row ids."""
+    """Yield each block's arrays; that of the bins has a row per feature."""
     for batch in batches:
         for cells in zip(*batch.columns):
             buffers = (cell.as_buffer() for cell in cells)
             bins, codes, labels, row_ids = map(np.frombuffer, buffers, _BLOCK_TYPES)
-            yield np.vstack([bins.reshape(-1, len(codes)), codes]), labels, row_ids
+            yield bins.reshape(-1, len(codes)), codes, labels, row_ids
 
 
 def _record_batch(schema: str, columns: list) -> pa.RecordBatch:

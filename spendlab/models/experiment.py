@@ -5,7 +5,8 @@ import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
+from threading import Lock
 from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from spendlab.columns import (
     ROW_ID,
     SOURCE_ROW,
 )
+from spendlab.concurrency import for_each
 from spendlab.functions.buckets import key_bucket
 from spendlab.functions.metrics import r_squared, rmse
 from spendlab.models.binning import BinnedRows, binned
@@ -29,12 +31,7 @@ from spendlab.models.linear import CodeLinearModel, fit_linear
 from spendlab.models.trees import TreeEnsemble
 from spendlab.operators.encoding import CodeDictionary, Encoder
 from spendlab.operators.features import usable_features
-from spendlab.operators.sampling import (
-    TRAIN_FRACTION,
-    below_fraction,
-    on_side,
-    sample_rows,
-)
+from spendlab.operators.sampling import TRAIN_FRACTION, below_fraction, on_side, sample_rows
 from spendlab.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -86,31 +83,49 @@ class Accuracy(NamedTuple):
     r2: float | None
 
 
-@dataclass
 class Experiment:
     """Split rows that fit each model once, when it is first asked for. See ``experiment``."""
 
-    settings: Settings
-    dictionary: CodeDictionary
-    examples: DataFrame
-    train_rows: int
-    _resources: ExitStack
-    _models: dict[str, Model] = field(default_factory=dict)
-    fit_seconds: dict[str, float] = field(default_factory=dict)
+    def __init__(
+        self,
+        settings: Settings,
+        dictionary: CodeDictionary,
+        examples: DataFrame,
+        resources: ExitStack,
+    ) -> None:
+        self.settings = settings
+        self.dictionary = dictionary
+        self.examples = examples
+        self.train = on_side(examples, "train")
+        # This count also fills the cache, which keeps that cost out of the first fit's seconds.
+        self.train_rows = self.train.count()
+        self.fit_seconds: dict[str, float] = {}
+        self._models: dict[str, Model] = {}
+        self._resources = resources
+        self._binned: tuple[BinnedRows, float] | None = None
+        self._binning_lock = Lock()
 
     def model(self, name: str) -> Model:
-        """Return a model fitted on the train rows."""
+        """Return a model fitted on the train rows, and note the seconds in ``fit_seconds``.
+
+        The tree models share their binning, but each one's seconds include it.
+        """
         if name not in self._models:
             if name == "linear":
-                fit, inputs = fit_linear, (on_side(self.examples, "train"), self.settings.features)
+                fit, seconds = partial(fit_linear, self.train, self.settings.features), 0.0
             else:
-                fit, inputs = _TREE_FITS[name], (self._binned,)
+                rows, seconds = self._bin()
+                fit = partial(_TREE_FITS[name], rows)
             start = time.perf_counter()
-            self._models[name] = fit(*inputs, **self.settings.models.get(name, {}))
-            self.fit_seconds[name] = time.perf_counter() - start
+            self._models[name] = fit(**self.settings.models.get(name, {}))
+            self.fit_seconds[name] = seconds + time.perf_counter() - start
             logger.info("fitted %s in %.2f s", name, self.fit_seconds[name])
         return self._models[name]
 
+    def models(self, names: Sequence[str]) -> dict[str, Model]:
+        """Fit models side by side. That ends sooner, but their seconds then overlap."""
+        return for_each(self.examples.sparkSession, names, self.model)
+
     def scored_test(self, name: str) -> DataFrame:
         """Return the test rows with a model's predictions."""
         return self.model(name).score(on_side(self.examples, "test"))
@@ -118,13 +133,17 @@ class Experiment:
     @cached_property
     def encoder(self) -> Encoder:
         """The dictionary with scales. No fit depends on them, so they are measured on demand."""
-        rows = on_side(self.examples, "train") if self.settings.fit_on == "train" else self.examples
+        rows = self.train if self.settings.fit_on == "train" else self.examples
         return Encoder.fit_scales(self.dictionary, rows, self.settings.features)
 
-    @cached_property
-    def _binned(self) -> BinnedRows:
-        rows = binned(on_side(self.examples, "train"), self.settings.features, self.settings.bins)
-        return self._resources.enter_context(rows)
+    def _bin(self) -> tuple[BinnedRows, float]:
+        """Return the binned train rows, made on first use, and the seconds that took."""
+        with self._binning_lock:
+            if self._binned is None:
+                start = time.perf_counter()
+                rows = binned(self.train, self.settings.features, self.settings.bins)
+                self._binned = self._resources.enter_context(rows), time.perf_counter() - start
+            return self._binned
 
 
 @contextmanager
@@ -156,10 +175,7 @@ def experiment(
     needed = [*settings.features, *PERIOD, *carry, CODE_INDEX, LABEL, ROW_ID, "bucket"]
     narrow = dictionary.index(rows).select(*dict.fromkeys(needed))
     with cached(narrow), ExitStack() as resources:
-        examples = narrow.withColumn("side", side)
-        # This count also fills the cache, which keeps that cost out of the first fit's time.
-        train_rows = on_side(examples, "train").count()
-        yield Experiment(settings, dictionary, examples, train_rows, resources)
+        yield Experiment(settings, dictionary, narrow.withColumn("side", side), resources)
 
 
 def evaluate(examples: DataFrame, models: Sequence[Model], side: str) -> list[Accuracy]:

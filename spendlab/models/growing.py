@@ -5,6 +5,7 @@ and only each node's best split is fetched. A row adds to one total per numeric
 for its code, where MLlib's learner would store and visit every one of its indicators.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -74,6 +75,8 @@ class Grower:
         earlier = list(map(self._routes, boosted.trees, boosted.weights)) if boosted else []
         # This root stays only if a tree draws no row at all.
         trees = tuple({ROOT: Node(0, 0.0 if earlier else self.train.mean_label)} for _ in draws)
+        # Left means come from a subtraction, whose rounding must not push them past the labels.
+        bounds = (-math.inf, math.inf) if earlier else self.train.label_range
         settings = {"seed": self.seed, "share": self.feature_share, "min_leaf": self.min_leaf}
 
         for _ in range(self.depth):
@@ -83,22 +86,23 @@ class Grower:
             )
             leaves = totals.sparkSession.sql(_BEST_SPLITS, settings, totals=totals).collect()
             for leaf in leaves:
-                trees[leaf.tree].update(self._nodes(leaf))
+                trees[leaf.tree].update(self._nodes(leaf, bounds))
             if not any(leaf.best for leaf in leaves):
                 break
         return trees
 
-    def _nodes(self, leaf: Row) -> Tree:
+    def _nodes(self, leaf: Row, bounds: tuple[float, float]) -> Tree:
         """Return what a leaf becomes: itself, or a split with two new leaves."""
         rows, best, edges = round(leaf.weight), leaf.best, self.train.edges
         if best is None:
             return {leaf.node: Node(rows, leaf.mean)}
         is_numeric = best.slot < len(edges)
         threshold = edges[best.slot][best.bin - 1] if is_numeric else INDICATOR_THRESHOLD
+        left_mean, right_mean = np.clip([best.left_mean, best.right_mean], *bounds).tolist()
         return {
             leaf.node: Node(rows, leaf.mean, best.slot, threshold, best.gain),
-            2 * leaf.node: Node(round(best.left_weight), best.left_mean),
-            2 * leaf.node + 1: Node(round(best.right_weight), best.right_mean),
+            2 * leaf.node: Node(round(best.left_weight), left_mean),
+            2 * leaf.node + 1: Node(round(best.right_weight), right_mean),
         }
 
     def _routes(self, tree: Tree, weight: float = 1.0) -> Routes:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from spendlab.models import explain
-from spendlab.models.experiment import MODELS, TREE_MODELS, Experiment, evaluate
+from spendlab.models.experiment import MODELS, Experiment, evaluate
 from spendlab.operators import residuals
 from spendlab.sources.tables import inline_table
 
@@ -19,7 +19,7 @@ _COMPARISON_SCHEMA = (
 
 
 def model_comparison(run: Experiment, notes: Notes = ()) -> DataFrame:
-    """Set the four models' measured fit time and test accuracy side by side."""
+    """Fit the four models one after another, and tabulate their seconds and test accuracy."""
     note_of = dict(notes)
     accuracies = evaluate(run.examples, [run.model(name) for name in MODELS], "test")
     rows = [
@@ -51,5 +51,6 @@ def residual_detail(run: Experiment) -> DataFrame:
 
 def importance_matrix(run: Experiment) -> DataFrame:
     """Give every slot's weight in each of the four models."""
-    trees = {name: run.model(name) for name in TREE_MODELS}
-    return explain.importance_matrix(run.model("linear"), trees, run.encoder.slots())
+    models = run.models(MODELS)
+    linear = models.pop("linear")
+    return explain.importance_matrix(linear, models, run.encoder.slots())

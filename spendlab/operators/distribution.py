@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendlab.functions.buckets import SEED
+from spendlab.functions.buckets import SEED, row_salt
 from spendlab.operators.joins import lookup_join, shuffle_partitions
 from spendlab.sources.workspace import materialize
 
@@ -31,20 +31,21 @@ def running_total(rows: DataFrame, order: Column, terms: Mapping[str, Column]) -
     is_tie = F.col("_range") % 2 == 1
 
     # A range of one value needs no sorting: all its rows carry the total through that range.
-    # They can therefore stay spread out, which is what defuses a very common value.
+    # They can therefore be spread out, which is what defuses a very common value.
     sums = ranged.groupBy("_range").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     earlier = Window.orderBy("_range")
     carried = sums.withColumns(
         {n: _sum_before(n, earlier) + F.when(is_tie, F.col(n)).otherwise(0) for n in terms}
     )
-    spread = ranged.withColumn("_part", F.when(is_tie, F.spark_partition_id()))
-    local = Window.partitionBy("_range", "_part").orderBy("_order")
+    spread = lookup_join(ranged, materialize(carried), ["_range"], "left").withColumn(
+        "_salt", F.when(is_tie, row_salt(rows.columns, _num_ranges(rows)))
+    )
+    local = Window.partitionBy("_range", "_salt").orderBy("_order")
     totals = {
         name: F.col(name) + F.when(is_tie, 0).otherwise(F.sum(term).over(local))
         for name, term in terms.items()
     }
-    joined = lookup_join(spread, materialize(carried), ["_range"], "left")
-    return joined.withColumns(totals).select(*rows.columns, *terms)
+    return spread.withColumns(totals).select(*rows.columns, *terms)
 
 
 def order_statistics(
@@ -110,7 +111,7 @@ def exact_quantiles(
 
 def _with_range(rows: DataFrame, value: str) -> DataFrame:
     """Add ``_range``, which rises with the value: odd at a cut point, even between two."""
-    count = max(_MIN_RANGES, _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    count = _num_ranges(rows)
     # Adding 0.0 turns -0.0 into 0.0, which Bucketizer would tell apart.
     plain = rows.withColumn("_value", F.col(value) + 0.0)
     cuts = plain.sample(_CUT_POINT_SAMPLE, SEED).approxQuantile(
@@ -127,6 +128,10 @@ def _with_range(rows: DataFrame, value: str) -> DataFrame:
     return bucketizer.transform(plain).select(*rows.columns, range_id)
 
 
+def _num_ranges(rows: DataFrame) -> int:
+    return max(_MIN_RANGES, _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession))
+
+
 def _sum_before(column: str, window: WindowSpec) -> Column:
     preceding = window.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(column).over(preceding), F.lit(0))

@@ -1,20 +1,20 @@
 """The calendar, ratio and label columns that reports and models start from."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlab.columns import BENEFICIARIES, CLAIM_MONTH, CLAIMS, LABEL, PAID
+from spendlab.columns import BENEFICIARIES, CLAIM_MONTH, CLAIMS, LABEL, PAID, PERIOD
 from spendlab.functions.amounts import clamp_min, finite, is_finite, log_target, safe_ratio
 from spendlab.functions.periods import split_period
 
 
 def with_period(rows: DataFrame) -> DataFrame:
     """Add the claim's ``year`` and ``month``."""
-    return rows.withColumns(split_period(F.col(CLAIM_MONTH)))
+    return rows.withColumns(_period_columns())
 
 
 def engineer_features(payments: DataFrame) -> DataFrame:
@@ -22,15 +22,7 @@ def engineer_features(payments: DataFrame) -> DataFrame:
 
     The ratios use the unclamped amount, so a reversal makes them negative.
     """
-    amount = finite(F.col(PAID))
-    return with_period(payments).withColumns(
-        {
-            "paid_per_claim": safe_ratio(amount, F.col(CLAIMS)),
-            "paid_per_beneficiary": safe_ratio(amount, F.col(BENEFICIARIES)),
-            "paid_clamped": clamp_min(amount),
-            LABEL: log_target(amount),
-        }
-    )
+    return payments.withColumns(_period_columns() | _amount_columns())
 
 
 def all_present(columns: Sequence[str]) -> Column:
@@ -38,14 +30,6 @@ def all_present(columns: Sequence[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
-def _requirements() -> dict[str, Column]:
-    return {
-        "bad_period": all_present(["year", "month"]),
-        "missing_count": all_present([BENEFICIARIES, CLAIMS]),
-        "missing_amount": is_finite(F.col(PAID)),
-    }
-
-
 def is_usable() -> Column:
     """Test that a row with a period has every feature and a label."""
     return reduce(and_, _requirements().values())
@@ -64,3 +48,29 @@ def drop_invalid(features: DataFrame) -> DataFrame:
 def usable_features(payments: DataFrame) -> DataFrame:
     """Derive the features and keep the rows that have them all."""
     return drop_invalid(engineer_features(payments))
+
+
+# Nearly every job needs these expressions, and building them takes hundreds of calls to the JVM.
+@cache
+def _period_columns() -> dict[str, Column]:
+    return split_period(F.col(CLAIM_MONTH))
+
+
+@cache
+def _amount_columns() -> dict[str, Column]:
+    amount = finite(F.col(PAID))
+    return {
+        "paid_per_claim": safe_ratio(amount, F.col(CLAIMS)),
+        "paid_per_beneficiary": safe_ratio(amount, F.col(BENEFICIARIES)),
+        "paid_clamped": clamp_min(amount),
+        LABEL: log_target(amount),
+    }
+
+
+@cache
+def _requirements() -> dict[str, Column]:
+    return {
+        "bad_period": all_present(PERIOD),
+        "missing_count": all_present([BENEFICIARIES, CLAIMS]),
+        "missing_amount": is_finite(F.col(PAID)),
+    }

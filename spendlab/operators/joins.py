@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from spendlab.functions.buckets import SEED
+from spendlab.functions.buckets import SEED, row_salt
 
 BROADCAST_LIMIT_SETTING = "spark.spendlab.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
+_SALT = "_lookup_salt"
 _FIELD_BYTES = 16
 _HOT_KEY_SAMPLE = 0.01
 _HOT_KEYS = 200
@@ -38,10 +39,9 @@ def lookup_join(
 
     is_hot = F.xxhash64(*keys).isin(_commonest_key_hashes(rows, keys))
     salts = F.when(is_hot, shuffle_partitions(spark)).otherwise(1)
-    # The input partition tells even exact copies apart, and is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(salted, replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn(_SALT, row_salt(rows.columns, salts))
+    replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(salted, replicated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

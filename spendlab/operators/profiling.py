@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from spendlab.columns import PAYMENT_KEY, PERIOD, PROVIDER
 from spendlab.operators.features import with_period
 
-# A sketch keeps the 2^12 smallest hashes, for a relative standard error of 1.6%. Which hashes
+# A sketch keeps the 2^10 smallest hashes, for a relative standard error of 3.1%. Which hashes
 # those are doesn't depend on the order of the rows or on repeats.
-_SKETCH_BITS = 12
+_SKETCH_BITS = 10
 
 # A quantile's rank is off by at most one row in this many.
 _QUANTILE_ACCURACY = 1000
@@ -51,45 +51,41 @@ def approx_cut_points(rows: DataFrame, features: Sequence[str], bins: int = 32)
     )
 
 
-def approx_distinct_counts(payments: DataFrame) -> DataFrame:
-    """Estimate the distinct values of each text column, and the distinct payment keys."""
+def approx_distinct_counts(payments: DataFrame, rsd: float) -> DataFrame:
+    """Estimate the distinct values of each text column, and the distinct payment keys.
+
+    ``rsd`` is the relative standard error to stay under.
+    """
     # Spark's hash skips nulls, so the key's hash also covers which of its parts are null.
     key_hash = F.xxhash64(*PAYMENT_KEY, *map(F.isnull, PAYMENT_KEY))
-    hashes = {**{name: _hash_unless_null(name) for name in PAYMENT_KEY}, "payment_key": key_hash}
+    subjects = {**{name: F.col(name) for name in PAYMENT_KEY}, "payment_key": key_hash}
     estimates = [
-        F.struct(
-            F.lit(name).alias("subject"),
-            F.theta_sketch_estimate(_sketch(hashed)).alias("estimate"),
-        )
-        for name, hashed in hashes.items()
+        F.struct(F.lit(name).alias("subject"), F.approx_count_distinct(of, rsd).alias("estimate"))
+        for name, of in subjects.items()
     ]
     return _row_per_summary(payments, estimates)
 
 
 def approx_monthly_providers(payments: DataFrame) -> DataFrame:
     """Estimate each month's providers and, by merging the monthly sketches, all seen so far."""
+    # A sketch ignores empty text, but not its hash.
+    provider = F.when(F.isnotnull(PROVIDER), F.xxhash64(PROVIDER))
     months = (
         with_period(payments)
         .groupBy(*PERIOD)
-        .agg(F.count("*").alias("num_records"), _sketch(_hash_unless_null(PROVIDER)).alias("seen"))
+        .agg(
+            F.count("*").alias("num_records"),
+            F.theta_sketch_agg(provider, _SKETCH_BITS).alias("active"),
+        )
     )
-    so_far = F.theta_union_agg("seen", _SKETCH_BITS).over(Window.orderBy(*PERIOD))
+    so_far = F.theta_union_agg("active", _SKETCH_BITS).over(Window.orderBy(*PERIOD))
     return months.select(
         *PERIOD,
         "num_records",
-        F.theta_sketch_estimate(F.col("seen")).alias("active_providers"),
+        F.theta_sketch_estimate("active").alias("active_providers"),
         F.theta_sketch_estimate(so_far).alias("providers_so_far"),
     )
 
 
 def _row_per_summary(rows: DataFrame, summaries: Sequence[Column]) -> DataFrame:
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
-
-
-def _hash_unless_null(column: str) -> Column:
-    """Sketches ignore empty text, but not its hash."""
-    return F.when(F.isnotnull(column), F.xxhash64(column))
-
-
-def _sketch(hashed: Column) -> Column:
-    return F.theta_sketch_agg(hashed, _SKETCH_BITS)

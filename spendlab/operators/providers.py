@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendlab.columns import CODE, PAID, PERIOD, PROVIDER
 from spendlab.functions.amounts import finite
 from spendlab.functions.metrics import SIGMAS, high_threshold, threshold_flag
+from spendlab.functions.periods import period_id
 from spendlab.operators.features import all_present, with_period
 
 _PROVIDER_MONTH = (PROVIDER, *PERIOD)
@@ -33,8 +34,7 @@ def provider_cumulative_paid(payments: DataFrame) -> DataFrame:
     A running distinct count is a running sum of first appearances, so no set of codes is held.
     """
     rows = _attributable(payments)
-    # Months are unchecked two-character numbers, so a year must span more than twelve of them.
-    time = F.col("year") * 1000 + F.col("month")
+    time = period_id(F.col("year"), F.col("month"))
     first_bills = (
         rows.where(F.isnotnull(CODE))
         .groupBy(PROVIDER, CODE)

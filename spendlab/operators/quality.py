@@ -15,6 +15,8 @@ from spendlab.columns import (
 )
 from spendlab.functions.amounts import finite, is_finite
 from spendlab.operators.features import all_present, is_usable, with_period
+from spendlab.operators.joins import lookup_join
+from spendlab.sources.workspace import materialize
 
 
 def monthly_data_quality(payments: DataFrame) -> DataFrame:
@@ -41,10 +43,15 @@ def monthly_data_quality(payments: DataFrame) -> DataFrame:
 
 
 def repeated_keys(payments: DataFrame) -> DataFrame:
-    """List the payment keys held by several rows. One version means that they are plain copies."""
+    """List the payment keys held by several rows. One version means that they are plain copies.
+
+    Few keys repeat, so their hashes are found first and only those rows are compared exactly.
+    """
+    hashed = payments.withColumn("key_hash", F.xxhash64(*PAYMENT_KEY))
+    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
     amount = finite(F.col(PAID))
     return (
-        _distinct_rows(payments)
+        _distinct_rows(lookup_join(hashed, materialize(repeated), ["key_hash"], "semi"))
         .groupBy(*PAYMENT_KEY)
         .agg(
             F.sum("copies").alias("num_records"),

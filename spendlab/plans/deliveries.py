@@ -4,10 +4,11 @@ Unlike other jobs, these build on what ``out_dir`` holds. Run them again with th
 deliveries come in; lines may be repeated or out of order. A new extract needs a new folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlab.columns import PAYMENT_COLUMNS, PAYMENT_KEY, PERIOD
+from spendlab.functions.periods import period_id
 from spendlab.operators.features import with_period
 from spendlab.operators.joins import lookup_join
 from spendlab.operators.merging import apply_lines, claim_year_partition, latest_lines, replace_keys
@@ -50,12 +51,10 @@ def refresh_monthly_throughput(
 
     winners = materialize(latest_lines(lines))
     delivered.upsert(winners, apply_lines)
-    months = materialize(with_period(winners).select(*PERIOD).distinct())
-    extract_rows, line_rows = (
-        lookup_join(with_period(rows), months, PERIOD, "semi")
-        for rows in (extract, delivered.read())
-    )
-    rebuilt = monthly_throughput(monthly_rollup(replace_keys(extract_rows, line_rows, PAYMENT_KEY)))
+
+    touched = _in_months_of(winners)
+    old_rows, new_rows = (with_period(rows).where(touched) for rows in (extract, delivered.read()))
+    rebuilt = monthly_throughput(monthly_rollup(replace_keys(old_rows, new_rows, PAYMENT_KEY)))
 
     stored = report.read()
     refreshed = (
@@ -63,5 +62,11 @@ def refresh_monthly_throughput(
         .fillna({"records_before": 0})
         .withColumn("refreshed", F.lit(True))
     )
-    report.replace(lookup_join(stored, months, PERIOD, "anti").unionByName(refreshed))
+    report.replace(stored.where(~touched).unionByName(refreshed))
     return report.read()
+
+
+def _in_months_of(lines: DataFrame) -> Column:
+    """Test for a period that one of the lines has. Six characters allow only so many periods."""
+    month = period_id(F.col("year"), F.col("month"))
+    return month.isin([row[0] for row in with_period(lines).select(month).distinct().collect()])

@@ -100,8 +100,8 @@ def rank_importances(
 ) -> DataFrame:
     """List the most important features of the tree, the forest and the boosted model."""
     with experiment(PAYMENTS.read_numbered(spark, data_dir), settings) as run:
-        models = {name: run.model(name) for name in TREE_MODELS}
-        return explain.rank_importances(models, run.dictionary.slots(settings.features), k)
+        slots = run.dictionary.slots(settings.features)
+        return explain.rank_importances(run.models(TREE_MODELS), slots, k)
 
 
 def tree_rules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,19 +6,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlab.concurrency import for_each
 from spendlab.models.experiment import DEFAULTS, Settings, experiment
 from spendlab.models.reports import Notes
 from spendlab.operators.volume import monthly_rollup
 from spendlab.plans.diagnostics import MODEL_REPORTS
 from spendlab.plans.volume import VOLUME_REPORTS
 from spendlab.sources import files
-from spendlab.sources.csv_files import export_report, read_csv
+from spendlab.sources.csv_files import read_csv
 from spendlab.sources.receipts import is_finished, mark_finished
 from spendlab.sources.tables import PAYMENTS
 from spendlab.sources.workspace import materialize, new_folder, output_path
 
 logger = logging.getLogger(__name__)
 
+_COMPARISON = "model_comparison"
+_MODEL_DASHBOARDS = ("monthly_fit", "monthly_error", "residual_detail", "importance_matrix")
+
 
 def export_reports(
     spark: SparkSession,
@@ -33,22 +37,21 @@ def export_reports(
     an earlier or stopped run survives. Returns each report's size as read back.
     """
     payments = PAYMENTS.read_numbered(spark, data_dir)
-    options = {
-        "model_comparison": {"notes": notes},
-        "monthly_fit": {},
-        "monthly_error": {},
-        "residual_detail": {},
-        "importance_matrix": {},
-    }
-    paths = _paths(spark, data_dir, out_dir, [*options, *VOLUME_REPORTS])
-    carry = [column for name in options for column in MODEL_REPORTS[name].carry]
-
-    # The long work comes before the first write, so a failure seldom leaves old and new mixed.
+    names = [*VOLUME_REPORTS, *_MODEL_DASHBOARDS]
+    paths = _paths(spark, data_dir, out_dir, [*names, _COMPARISON])
+    carry = [column for name in _MODEL_DASHBOARDS for column in MODEL_REPORTS[name].carry]
     rollup = materialize(monthly_rollup(payments))
+
     with experiment(payments, settings, carry) as run:
-        written = {n: MODEL_REPORTS[n].write(run, paths[n], **options[n]) for n in options}
-    for name, report in VOLUME_REPORTS.items():
-        written[name] = export_report(report.derive(rollup), paths[name], report.order)
+
+        def write(name: str) -> DataFrame:
+            if name in VOLUME_REPORTS:
+                return VOLUME_REPORTS[name].write(rollup, paths[name])
+            return MODEL_REPORTS[name].write(run, paths[name])
+
+        # The comparison goes first: it times the fits, which must have the cluster to themselves.
+        comparison = MODEL_REPORTS[_COMPARISON].write(run, paths[_COMPARISON], notes=notes)
+        written = for_each(spark, names, write) | {_COMPARISON: comparison}
 
     sizes = (
         stored.agg(
@@ -77,21 +80,19 @@ def export_volume_reports(
     if missing:
         rollup = materialize(rollup)
 
-    summaries = []
-    for name, report in VOLUME_REPORTS.items():
-        rows = report.derive(rollup)
-        if name in missing:
-            stored = export_report(rows, paths[name], report.order)
-            mark_finished(spark, paths[name], source)
-        else:
-            stored = read_csv(spark, paths[name], rows.schema)
-        summaries.append(
-            stored.agg(
-                F.lit(name).alias("report"),
-                F.count("*").alias("num_rows"),
-                F.coalesce(F.sum(report.records), F.lit(0)).alias("records_covered"),
-            )
+    def write(name: str) -> None:
+        VOLUME_REPORTS[name].write(rollup, paths[name])
+        mark_finished(spark, paths[name], source)
+
+    for_each(spark, missing, write)
+    summaries = (
+        read_csv(spark, paths[name], report.derive(rollup).schema).agg(
+            F.lit(name).alias("report"),
+            F.count("*").alias("num_rows"),
+            F.zeroifnull(F.sum(report.records)).alias("records_covered"),
         )
+        for name, report in VOLUME_REPORTS.items()
+    )
     return reduce(DataFrame.union, summaries)
 
 

@@ -74,9 +74,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, bins: int = 32)
     return profiling.approx_cut_points(usable, NUMERIC_FEATURES, bins)
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.035) -> DataFrame:
     """Estimate the distinct providers, codes, month texts and payment keys, in one pass."""
-    return profiling.approx_distinct_counts(PAYMENTS.read(spark, data_dir))
+    return profiling.approx_distinct_counts(PAYMENTS.read(spark, data_dir), rsd)
 
 
 def approx_monthly_providers(spark: SparkSession, data_dir: str) -> DataFrame:

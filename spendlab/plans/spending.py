@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlab.columns import PAID, PAYMENT_COLUMNS, PAYMENT_KEY
+from spendlab.columns import PAID, PAYMENT_COLUMNS, PAYMENT_KEY, SOURCE_ROW
 from spendlab.functions.amounts import is_finite
 from spendlab.functions.metrics import SIGMAS
 from spendlab.operators import codes, providers
@@ -24,9 +24,9 @@ def top_payments(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def running_paid_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate spending from the largest payment down, to show how few records hold most."""
-    payments = _with_amounts(spark, data_dir).select(*PAYMENT_KEY, PAID)
+    payments = _with_amounts(spark, data_dir).select(*PAYMENT_KEY, PAID, SOURCE_ROW)
     terms = {"cumulative_records": F.lit(1), "cumulative_paid": F.col(PAID)}
-    return running_total(payments, -F.col(PAID), terms)
+    return running_total(payments, -F.col(PAID), terms).drop(SOURCE_ROW)
 
 
 def provider_volume_anomalies(
@@ -62,4 +62,4 @@ def code_regressions(spark: SparkSession, data_dir: str, min_records: int = 30)
 
 
 def _with_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PAYMENTS.read(spark, data_dir).where(is_finite(F.col(PAID)))
+    return PAYMENTS.read_numbered(spark, data_dir).where(is_finite(F.col(PAID)))

@@ -38,7 +38,7 @@ def leak_free_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the four models without the two ratios, and with codes known from train rows only."""
     settings = Settings(features=LEAK_FREE_FEATURES, fit_on="train")
     with experiment(PAYMENTS.read_numbered(spark, data_dir), settings) as run:
-        models = [run.model(name) for name in MODELS]
+        models = list(run.models(MODELS).values())
         trains, tests = (evaluate(run.examples, models, side) for side in ("train", "test"))
     rows = [
         (name, train.rows, test.rows, train.rmse, test.rmse, test.r2)

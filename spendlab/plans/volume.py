@@ -20,6 +20,10 @@ class VolumeReport(NamedTuple):
     order: tuple[str, ...] = PERIOD
     records: str = "num_records"
 
+    def write(self, rollup: DataFrame, path: str, **options: float) -> DataFrame:
+        """Export the report as CSV and return it as stored."""
+        return export_report(self.derive(rollup, **options), path, self.order)
+
 
 VOLUME_REPORTS = {
     "monthly_volume": VolumeReport(volume.monthly_volume),
@@ -66,6 +70,6 @@ def seasonal_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def _export(
     spark: SparkSession, data_dir: str, out_dir: str | None, name: str, **options: float
 ) -> DataFrame:
-    report = VOLUME_REPORTS[name]
-    rows = report.derive(volume.monthly_rollup(PAYMENTS.read(spark, data_dir)), **options)
-    return export_report(rows, output_path(spark, data_dir, out_dir, name), report.order)
+    rollup = volume.monthly_rollup(PAYMENTS.read(spark, data_dir))
+    path = output_path(spark, data_dir, out_dir, name)
+    return VOLUME_REPORTS[name].write(rollup, path, **options)

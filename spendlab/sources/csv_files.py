@@ -29,10 +29,17 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote, failing on a malformed row."""
-    # Spark reads a bare empty field as null whatever the null marker is, but a quoted one only if
-    # it equals the marker. A marker that no file holds therefore keeps null and "" apart.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(path, schema=schema, mode="FAILFAST")
+    return spark.read.options(**_DIALECT).csv(
+        path,
+        schema=schema,
+        mode="FAILFAST",
+        multiLine=True,
+        # A bare empty field is null whatever the null marker is, but a quoted one only if it
+        # equals the marker. A marker that no file holds therefore keeps null and "" apart.
+        nullValue=uuid.uuid4().hex,
+        # Left unset, this is the NUL character, which the parser would drop next to a quote.
+        charToEscapeQuoteEscaping='"',
+    )
 
 
 def export_rows(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:

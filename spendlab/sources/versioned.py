@@ -24,7 +24,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
         self._spark = spark
         self._path = path
-        self._partition = F.lit(0) if partition is None else partition
+        self._is_partitioned = partition is not None
+        self._partition = partition if self._is_partitioned else F.lit(0)
 
     def exists(self) -> bool:
         """Test whether a version was ever completed."""
@@ -44,7 +45,7 @@ class VersionedTable:
     ) -> None:
         """Replace the partitions that the changes fall in by ``merge(their rows, changes)``.
 
-        The changes are read more than once, so they should be materialized.
+        The changes are read more than once, so they should be cached or materialized.
         """
         if not self.exists():
             self.replace(changes)
@@ -66,8 +67,9 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, kept: dict[str, str], previous: int) -> None:
         write = uuid.uuid4().hex
-        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        parted = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        # A small report is gathered into few files; a large table is written without a shuffle.
+        sized = rows if self._is_partitioned else rows.hint("rebalance")
+        parted = sized.withColumn(_PART, self._partition)
         parted.write.parquet(f"{self._path}/data/{write}", partitionBy=_PART)
         manifest = {
             "version": previous + 1,

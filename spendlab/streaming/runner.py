@@ -1,5 +1,6 @@
 """Reading a table as a stream, running a query, and keeping a stored table current."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,7 +13,9 @@ from spendlab.operators.merging import replace_keys
 from spendlab.sources import files
 from spendlab.sources.tables import InputTable
 from spendlab.sources.versioned import VersionedTable
-from spendlab.sources.workspace import materialize
+from spendlab.sources.workspace import cached
+
+logger = logging.getLogger(__name__)
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,7 +50,7 @@ def read_stream(spark: SparkSession, table: InputTable, data_dir: str, pace: Pac
     reader = spark.readStream.schema(table.schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path).select(table.schema.names)
 
 
 def for_each_batch(
@@ -55,12 +58,16 @@ def for_each_batch(
 ) -> None:
     """Run a stream, passing each batch's new or changed rows and its number to ``write``.
 
-    After a stop the last batch may come again, with the same rows and number. Each batch is
-    materialized first, because reading it twice would run its stateful steps twice.
+    After a stop the last batch may come again, with the same rows and number.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda batch, number: write(materialize(batch), number)
-    )
+
+    def write_cached(batch: DataFrame, number: int) -> None:
+        # Every read of an uncached batch would run its stateful steps again.
+        with cached(batch):
+            logger.info("batch %d of %s has %d rows", number, path, batch.count())
+            write(batch, number)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_cached)
     _run(stream.sparkSession, writer.option("checkpointLocation", f"{path}/checkpoint"), pace)
 
 
