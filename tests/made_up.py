@@ -17,7 +17,7 @@ _ODD_CODES = [None, "", "aa100", " AA100", 'A, "b" \\ é\r\nc', "Ａ", "\U0001f6
 _MONTHS = [f"{year}-{month:02d}" for year in range(2021, 2026) for month in (1, 2, 12)]
 _ODD_MONTHS = [
     *(None, "", "UNKNOWN", "2022", "2021-3", "2021/13/05", "2021-02-01", "03/2021"),
-    *(" 2020-06", "1900-01", "-021--1", "+202-+1", "1e10-1.", "2021-0x", "year-03"),
+    *(" 2020-06", "1900-01", "-021--1", "+202-+1", "20e1-1.", "2021-0x", "year-03"),
 ]
 _ODD_COUNTS = [None, 0, -3]
 _ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 0.0, -250.5, -9e6, 500.0]
@@ -88,4 +88,5 @@ def _random_entry(rng):
     run = rng.choice([1, 2, 3, None])
     usual = float(rng.randint(5, 8)) if run == 2 else rng.gauss(7, 1.5)
     prediction = _mostly(rng, usual, [None, math.nan, math.inf, 40.0, -30.0, 0.0, -0.0])
-    return (run, START + timedelta(hours=rng.randrange(72)), provider, code, month, paid, prediction)
+    scored_at = START + timedelta(hours=rng.randrange(72))
+    return (run, scored_at, provider, code, month, paid, prediction)

@@ -1,15 +1,18 @@
 """Writing test tables, querying them with DuckDB, and comparing rows."""
 
 import csv
+import importlib.util
 import math
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from spendlab.jobs import JOBS
 from spendlab.plans import common_sql
 from spendlab.sources.tables import DELIVERIES, PAYMENTS, PREDICTIONS, RUNS
 
@@ -50,6 +53,21 @@ def usable_frame(data_dir, table=common_sql.PAYMENTS):
     return query(data_dir, sql).to_pandas()
 
 
+def least_squares(inputs, labels):
+    """Return the intercept and coefficients of a dense fit."""
+    means = inputs.mean()
+    weights = np.linalg.lstsq(inputs - means, labels - labels.mean(), rcond=1e-12)[0]
+    return float(labels.mean() - means @ weights), weights
+
+
+def statement_of(job_name):
+    """Find the SQL that stands beside a job, if there is any."""
+    module = f"{JOBS[job_name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job_name.upper(), None)
+
+
 def assert_matches_sql(result, data_dir, sql):
     """Compare a DataFrame's names, types and rows with those of a query."""
     actual, expected = result.toArrow(), query(data_dir, sql)

@@ -1,20 +1,9 @@
 """Every job whose result SQL can state returns exactly that, on ordinary, odd and no rows."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from spendlab.jobs import JOBS
-from tests.support import assert_matches_sql
-
-
-def statement_of(name):
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
+from tests.support import assert_matches_sql, statement_of
 
 STATED = [name for name in JOBS if statement_of(name)]
 
