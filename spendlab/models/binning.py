@@ -34,6 +34,7 @@ class BinnedRows:
     blocks: DataFrame
     features: tuple[str, ...]
     edges: list[list[float]]
+    last_code: int
     mean_label: float
     label_range: tuple[float, float]
 
@@ -52,8 +53,8 @@ def binned(
     """
     if not 2 <= bins <= MAX_BINS:
         raise ValueError(f"bins must be from 2 to {MAX_BINS}, not {bins}")
-    labels = train.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL))
-    num_rows, mean, low, high = (figure or 0.0 for figure in labels.first())
+    summary = train.agg(F.count("*"), F.max(CODE_INDEX), F.avg(LABEL), F.min(LABEL), F.max(LABEL))
+    num_rows, last_code, mean, low, high = summary.fillna(0).first()
 
     # The edges come from a sample of fixed expected size. Being drawn by row id, it doesn't
     # depend on partitioning or on the order in which tasks finish, as a sketch would.
@@ -67,7 +68,7 @@ def binned(
     )
     with cached(blocks):
         logger.info("packed %d train rows into %d blocks", num_rows, blocks.count())
-        yield BinnedRows(blocks, tuple(features), edges, mean, (low, high))
+        yield BinnedRows(blocks, tuple(features), edges, last_code, mean, (low, high))
 
 
 def bin_edges(sample: np.ndarray, bins: int) -> list[float]:

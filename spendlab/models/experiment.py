@@ -27,7 +27,7 @@ from spendlab.functions.buckets import key_bucket
 from spendlab.functions.metrics import r_squared, rmse
 from spendlab.models.binning import BinnedRows, binned
 from spendlab.models.ensembles import fit_boosted, fit_forest, fit_tree
-from spendlab.models.linear import CodeLinearModel, fit_linear
+from spendlab.models.linear import CodeLinearModel, LinearModel, fit_linear
 from spendlab.models.trees import TreeEnsemble
 from spendlab.operators.encoding import CodeDictionary, Encoder
 from spendlab.operators.features import usable_features
@@ -40,7 +40,7 @@ _TREE_FITS = {"tree": fit_tree, "forest": fit_forest, "boosted": fit_boosted}
 TREE_MODELS = tuple(_TREE_FITS)
 MODELS = ("linear", *TREE_MODELS)
 
-Model = CodeLinearModel | TreeEnsemble
+Model = LinearModel | CodeLinearModel | TreeEnsemble
 FitOn = Literal["all", "train", "none"]
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from spendlab.functions.buckets import SEED
 from spendlab.models.binning import BinnedRows
@@ -21,20 +21,26 @@ from spendlab.models.trees import INDICATOR_THRESHOLD, ROOT, Node, Tree, TreeEns
 # Routes have an entry for every possible node, so they double in size with each level.
 MAX_DEPTH = 16
 
-# Slot 0 from bin 0 upwards is the whole node. Means closer than 1e-9 differ by rounding only, and
-# gains are ranked in single precision, so that the order of summing can't decide a tie.
+# The splits of one node are ranked in shards of about this many, however many codes there are.
+_SPLITS_PER_SHARD = 100_000
+
+# Slot 0 from bin 0 upwards is the whole node, which every shard needs. Means closer than 1e-9
+# differ by rounding only. Gains are ranked in single precision, then by slot and bin, so that the
+# order of summing can't decide a tie.
 _BEST_SPLITS = """
 WITH splits AS (
-    SELECT tree, node, slot, bin, sum(weight) AS right_weight, sum(total) AS right_total
+    SELECT tree, node, slot, bin, slot = 0 AND bin = 0 AS is_whole,
+        sum(weight) AS right_weight, sum(total) AS right_total
     FROM {totals}
+    WHERE slot = 0 AND bin = 0 OR pmod(xxhash64(:seed, tree, node, slot), 1000000) < :share * 1e6
     GROUP BY tree, node, slot, bin
 ), with_node AS (
     SELECT *,
-        max(right_weight) OVER whole_node AS weight,
-        max(if(slot = 0 AND bin = 0, right_total, NULL)) OVER whole_node AS total
+        max(if(is_whole, right_weight, NULL)) OVER node_shard AS weight,
+        max(if(is_whole, right_total, NULL)) OVER node_shard AS total
     FROM splits
-    WHERE slot = 0 AND bin = 0 OR pmod(xxhash64(:seed, tree, node, slot), 1000000) < :share * 1e6
-    WINDOW whole_node AS (PARTITION BY tree, node)
+    LATERAL VIEW explode(if(is_whole, sequence(0L, :shards - 1), array(slot % :shards))) AS shard
+    WINDOW node_shard AS (PARTITION BY tree, node, shard)
 ), with_gain AS (
     SELECT *,
         weight - right_weight AS left_weight,
@@ -48,7 +54,7 @@ SELECT tree, node, max(weight) AS weight, max(total / weight) AS mean,
         FILTER (WHERE least(left_weight, right_weight) >= :min_leaf
             AND abs(left_mean - right_mean) > 1e-9) AS best
 FROM with_gain
-GROUP BY tree, node
+GROUP BY tree, node, shard
 """
 
 
@@ -77,20 +83,34 @@ class Grower:
         trees = tuple({ROOT: Node(0, 0.0 if earlier else self.train.mean_label)} for _ in draws)
         # Left means come from a subtraction, whose rounding must not push them past the labels.
         bounds = (-math.inf, math.inf) if earlier else self.train.label_range
-        settings = {"seed": self.seed, "share": self.feature_share, "min_leaf": self.min_leaf}
 
         for _ in range(self.depth):
             routes = [self._routes(tree) for tree in trees]
             totals = self.train.blocks.mapInArrow(
                 partial(split_totals, trees=routes, draws=draws, boosted=earlier), TOTALS_SCHEMA
             )
-            leaves = totals.sparkSession.sql(_BEST_SPLITS, settings, totals=totals).collect()
+            leaves = self._best_splits(totals)
             for leaf in leaves:
                 trees[leaf.tree].update(self._nodes(leaf, bounds))
             if not any(leaf.best for leaf in leaves):
                 break
         return trees
 
+    def _best_splits(self, totals: DataFrame) -> list[Row]:
+        """Fetch each leaf's weight, mean and ``best`` split, which is null if none is allowed."""
+        settings = {
+            "seed": self.seed,
+            "share": self.feature_share,
+            "min_leaf": self.min_leaf,
+            "shards": 1 + self.train.last_code // _SPLITS_PER_SHARD,
+        }
+        leaves = {}
+        for shard in totals.sparkSession.sql(_BEST_SPLITS, settings, totals=totals).collect():
+            leader = leaves.setdefault((shard.tree, shard.node), shard).best
+            if shard.best and (leader is None or shard.best < leader):
+                leaves[shard.tree, shard.node] = shard
+        return list(leaves.values())
+
     def _nodes(self, leaf: Row, bounds: tuple[float, float]) -> Tree:
         """Return what a leaf becomes: itself, or a split with two new leaves."""
         rows, best, edges = round(leaf.weight), leaf.best, self.train.edges

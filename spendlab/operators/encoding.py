@@ -129,12 +129,8 @@ class Encoder:
 
         Slots are not centred, which keeps the vector sparse. One without deviation becomes 0.
         """
-        table = self.dictionary.table
-        unknown = table.where(F.isnull(CODE)).first()
-        codes = table.select(CODE, CODE_INDEX, "stddev").fillna({"stddev": 0.0})
-        indexed = lookup_join(usable, codes, [CODE], "left").fillna(
-            {CODE_INDEX: unknown[CODE_INDEX], "stddev": unknown["stddev"] or 0.0}
-        )
+        scales = self.dictionary.table.select(CODE_INDEX, "stddev")
+        indexed = lookup_join(self.dictionary.index(usable), scales, [CODE_INDEX], "left")
         vector = assemble_features(
             [F.col(name) / by if by else F.lit(0.0) for name, by in self.numeric_scales.items()],
             self.dictionary.indicator(safe_ratio(F.lit(1.0), F.col("stddev"))),

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlab.columns import CLAIM_MONTH, FIGURES, PAYMENT_KEY
+from spendlab.columns import CLAIM_MONTH, FIGURES, PAID, PAYMENT_KEY, PERIOD
+from spendlab.functions.amounts import finite
 from spendlab.functions.periods import split_period
+from spendlab.operators.features import with_period
 from spendlab.operators.joins import lookup_join
 from spendlab.sources.workspace import materialize
 
@@ -42,3 +44,21 @@ def apply_lines(stored: DataFrame, winners: DataFrame) -> DataFrame:
     earlier = stored.where(F.isnotnull("line_id"))
     rivals = lookup_join(earlier, winners.select(*PAYMENT_KEY), PAYMENT_KEY, "semi")
     return replace_keys(stored, materialize(latest_lines(winners.unionByName(rivals))), PAYMENT_KEY)
+
+
+def restatements(extract: DataFrame, winners: DataFrame) -> DataFrame:
+    """Give per claim month what merging the materialized winning lines would change."""
+    delivered = winners.select(*PAYMENT_KEY, F.lit(True).alias("replaced"))
+    old = lookup_join(extract.select(*PAYMENT_KEY, PAID), delivered, PAYMENT_KEY, "left")
+    both = old.unionByName(winners, allowMissingColumns=True)
+    amount = finite(F.col(PAID))
+    return (
+        with_period(both)
+        .groupBy(*PERIOD)
+        .agg(
+            F.count("line_id").alias("lines_applied"),
+            F.count("replaced").alias("records_replaced"),
+            F.zeroifnull(F.sum(F.when(F.isnull("line_id"), amount))).alias("paid_before"),
+            F.zeroifnull(F.sum(F.when(F.isnull("replaced"), amount))).alias("paid_after"),
+        )
+    )

@@ -34,6 +34,38 @@ def numeric_profile(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     return _row_per_summary(rows, [profile(name) for name in variables])
 
 
+def population_stability(old: DataFrame, new: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Compare each variable's distribution in two sets of rows; none of its values may be null.
+
+    ``psi`` is the population stability index over bins that double in width away from 0, which
+    suits long tails and needs no quantiles. Above 0.25 is commonly read as a real shift.
+    """
+    values = [F.col(name).cast("double").alias(name) for name in variables]
+    both = old.select(*values, F.lit("old").alias("set")).union(new.select(*values, F.lit("new")))
+    doubling_bin = F.signum("value") * F.length(F.bin(F.abs("value").try_cast("long")))
+    counts = (
+        both.unpivot("set", list(variables), "variable", "value")
+        .groupBy("variable", doubling_bin)
+        .agg(*(F.count_if(F.col("set") == name).alias(name) for name in ("old", "new")))
+    )
+
+    def share(name: str) -> Column:
+        # Half a row per bin keeps a bin that only one set has from making the index infinite.
+        smoothed = F.col(name) + 0.5
+        return smoothed / F.sum(smoothed).over(Window.partitionBy("variable"))
+
+    term = (share("new") - share("old")) * F.log(share("new") / share("old"))
+    return (
+        counts.withColumn("term", term)
+        .groupBy("variable")
+        .agg(
+            F.sum("old").alias("old_rows"),
+            F.sum("new").alias("new_rows"),
+            F.when(F.least(F.sum("old"), F.sum("new")) > 0, F.sum("term")).alias("psi"),
+        )
+    )
+
+
 def approx_cut_points(rows: DataFrame, features: Sequence[str], bins: int = 32) -> DataFrame:
     """Find the values that cut each feature into about equally filled bins."""
     shares = F.lit([cut / bins for cut in range(1, bins)])

@@ -1,17 +1,24 @@
-"""Bringing stored tables up to date with new, late and corrected lines.
+"""Checking new, late and corrected lines, and bringing stored tables up to date with them.
 
-Unlike other jobs, these build on what ``out_dir`` holds. Run them again with the same folder as
+The two jobs that write build on what ``out_dir`` holds. Run them again with the same folder as
 deliveries come in; lines may be repeated or out of order. A new extract needs a new folder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlab.columns import PAYMENT_COLUMNS, PAYMENT_KEY, PERIOD
+from spendlab.columns import NUMERIC_FEATURES, PAID, PAYMENT_COLUMNS, PAYMENT_KEY, PERIOD
 from spendlab.functions.periods import period_id
-from spendlab.operators.features import with_period
+from spendlab.operators.features import usable_features, with_period
 from spendlab.operators.joins import lookup_join
-from spendlab.operators.merging import apply_lines, claim_year_partition, latest_lines, replace_keys
+from spendlab.operators.merging import (
+    apply_lines,
+    claim_year_partition,
+    latest_lines,
+    replace_keys,
+    restatements,
+)
+from spendlab.operators.profiling import population_stability
 from spendlab.operators.volume import monthly_rollup, monthly_throughput
 from spendlab.sources.tables import DELIVERIES, PAYMENTS
 from spendlab.sources.versioned import VersionedTable
@@ -66,6 +73,19 @@ def refresh_monthly_throughput(
     return report.read()
 
 
+def delivery_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, before merging, how the deliveries would change each claim month's total payment."""
+    extract, lines = PAYMENTS.read(spark, data_dir), DELIVERIES.read(spark, data_dir)
+    return restatements(extract, materialize(latest_lines(lines)))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether the delivered figures still resemble those that the models learned from."""
+    extract, lines = PAYMENTS.read(spark, data_dir), DELIVERIES.read(spark, data_dir).distinct()
+    variables = [name for name in (*NUMERIC_FEATURES, PAID) if name not in PERIOD]
+    return population_stability(usable_features(extract), usable_features(lines), variables)
+
+
 def _in_months_of(lines: DataFrame) -> Column:
     """Test for a period that one of the lines has. Six characters allow only so many periods."""
     month = period_id(F.col("year"), F.col("month"))

@@ -1,6 +1,16 @@
 """The exact results of the jobs in ``deliveries``, in DuckDB's SQL."""
 
-from spendlab.plans.common_sql import COLUMNS, KEY, LINES, PAYMENTS, WINNERS, same, throughput
+from spendlab.plans.common_sql import (
+    COLUMNS,
+    FEATURES,
+    KEY,
+    LINES,
+    PAYMENTS,
+    WINNERS,
+    dated,
+    same,
+    throughput,
+)
 
 MERGE_DELIVERIES = f"""
 SELECT {COLUMNS}, line_id FROM {WINNERS}
@@ -17,3 +27,38 @@ SELECT *,
         AS refreshed
 FROM {throughput(f"({MERGE_DELIVERIES})")} AS months
 """
+
+DELIVERY_RESTATEMENTS = f"""
+SELECT year, month, count(line_id) AS lines_applied,
+    count(*) FILTER (NOT merged) - count(*) FILTER (merged AND line_id IS NULL) AS records_replaced,
+    coalesce(sum(amount) FILTER (NOT merged), 0) AS paid_before,
+    coalesce(sum(amount) FILTER (merged), 0) AS paid_after
+FROM (
+    SELECT year, month, amount, line_id, true AS merged FROM {dated(f"({MERGE_DELIVERIES})")}
+    UNION ALL SELECT year, month, amount, NULL, false FROM {PAYMENTS}
+)
+GROUP BY year, month
+"""
+
+_DRIFTING_VALUES = " UNION ALL ".join(
+    f"SELECT '{name}' AS variable, {name}::DOUBLE AS value, delivered FROM usable"
+    for name in (*FEATURES[2:], "total_paid")
+)
+
+DELIVERY_DRIFT = f"""
+WITH usable AS (
+    SELECT *, false AS delivered FROM {PAYMENTS} WHERE reason IS NULL
+    UNION ALL BY NAME SELECT *, true AS delivered FROM {LINES} WHERE reason IS NULL
+), bins AS (
+    SELECT variable, count(*) FILTER (NOT delivered) AS olds, count(*) FILTER (delivered) AS news
+    FROM ({_DRIFTING_VALUES})
+    GROUP BY variable, sign(value), floor(log2(greatest(floor(abs(value)), 1)))
+), shares AS (
+    SELECT *, (olds + 0.5) / sum(olds + 0.5) OVER (PARTITION BY variable) AS p,
+        (news + 0.5) / sum(news + 0.5) OVER (PARTITION BY variable) AS q
+    FROM bins
+)
+SELECT variable, sum(olds)::BIGINT AS old_rows, sum(news)::BIGINT AS new_rows,
+    CASE WHEN old_rows > 0 AND new_rows > 0 THEN sum((q - p) * ln(q / p)) END AS psi
+FROM shares GROUP BY variable
+"""

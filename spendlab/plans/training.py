@@ -77,9 +77,15 @@ def fit_linear_numeric(spark: SparkSession, data_dir: str, out_dir: str | None =
     return summary.select("train_rows", "test_rows", *names, "rmse", "r2")
 
 
-def numeric_forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well a forest does without the procedure code."""
-    settings = Settings(fit_on="none", models={"forest": {"subsample": 1.0, "feature_share": 1.0}})
+def numeric_forest_baseline(
+    spark: SparkSession, data_dir: str, sample_fraction: float | None = None
+) -> DataFrame:
+    """Measure how well a forest does without the procedure code.
+
+    Each tree makes a full-size draw and tries every feature at every node.
+    """
+    forest = {"subsample": 1.0, "feature_share": 1.0}
+    settings = Settings(fit_on="none", sample_fraction=sample_fraction, models={"forest": forest})
     with experiment(PAYMENTS.read_numbered(spark, data_dir), settings) as run:
         (test,) = evaluate(run.examples, [run.model("forest")], "test")
         return inline_table(spark, [(run.train_rows, *test)], TRIAL_SCHEMA)

@@ -34,6 +34,16 @@ def sample_size_curve(
     return _trial_table(spark, "sample_percent", validation.sample_size_curve(usable, percents))
 
 
+def mean_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the guesses that any model must beat: the mean label overall and per procedure code."""
+    with experiment(PAYMENTS.read_numbered(spark, data_dir), Settings(features=())) as run:
+        by_code = run.model("linear")
+        guesses = {"overall_mean": by_code.numeric, "code_mean": by_code}
+        tests = evaluate(run.examples, list(guesses.values()), "test")
+    rows = [(name, run.train_rows, *test) for name, test in zip(guesses, tests)]
+    return inline_table(spark, rows, f"model string, {validation.TRIAL_SCHEMA}")
+
+
 def leak_free_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the four models without the two ratios, and with codes known from train rows only."""
     settings = Settings(features=LEAK_FREE_FEATURES, fit_on="train")

@@ -1,13 +1,15 @@
-"""The six dashboard reports that need no model, each exported as one ordered CSV file."""
+"""The dashboard reports that need no model, each exported as one ordered CSV file."""
 
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlab.columns import PERIOD
+from spendlab.columns import PAYMENT_KEY, PERIOD
 from spendlab.functions.metrics import SIGMAS
 from spendlab.operators import volume
+from spendlab.operators.features import usable_features
+from spendlab.operators.sampling import on_side, split_rows
 from spendlab.sources.csv_files import export_report
 from spendlab.sources.tables import PAYMENTS
 from spendlab.sources.workspace import output_path
@@ -67,6 +69,16 @@ def seasonal_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _export(spark, data_dir, out_dir, "seasonal_cycle")
 
 
+def holdout_seasonal_cycle(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the seasonal cycle of the test set alone, to set beside the models' test reports."""
+    examples = split_rows(usable_features(PAYMENTS.read(spark, data_dir)), key=PAYMENT_KEY)
+    rollup = volume.monthly_rollup(on_side(examples, "test"))
+    path = output_path(spark, data_dir, out_dir, "holdout_seasonal_cycle")
+    return VOLUME_REPORTS["seasonal_cycle"].write(rollup, path)
+
+
 def _export(
     spark: SparkSession, data_dir: str, out_dir: str | None, name: str, **options: float
 ) -> DataFrame:

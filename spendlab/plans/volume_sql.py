@@ -1,6 +1,6 @@
 """The exact results of the jobs in ``volume``, in DuckDB's SQL."""
 
-from spendlab.plans.common_sql import IS_ANOMALY, PAYMENTS, TIME_ORDER, throughput
+from spendlab.plans.common_sql import IS_ANOMALY, PAYMENTS, SIDE, TIME_ORDER, throughput
 
 _MONTHS = throughput("provider_payments")
 
@@ -20,7 +20,10 @@ SELECT year, count(*) AS num_records, sum(amount) AS total_paid, avg(amount) AS
 FROM {PAYMENTS} GROUP BY year
 """
 
-SEASONAL_CYCLE = f"""
-SELECT month, avg(amount) AS avg_paid, avg(label) AS avg_log_actual, count(*) AS month_count
-FROM {PAYMENTS} GROUP BY month
+_CYCLE = "month, avg(amount) AS avg_paid, avg(label) AS avg_log_actual, count(*) AS month_count"
+
+SEASONAL_CYCLE = f"SELECT {_CYCLE} FROM {PAYMENTS} GROUP BY month"
+
+HOLDOUT_SEASONAL_CYCLE = f"""
+SELECT {_CYCLE} FROM {PAYMENTS} WHERE reason IS NULL AND {SIDE} = 'test' GROUP BY month
 """

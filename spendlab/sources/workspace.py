@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlab.sources import files
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Test for a session that runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that every machine of the cluster can reach: ``spark.checkpoint.dir``.
 
@@ -18,7 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spendlab-")
     if context.getCheckpointDir() is None:

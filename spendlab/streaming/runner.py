@@ -13,7 +13,7 @@ from spendlab.operators.merging import replace_keys
 from spendlab.sources import files
 from spendlab.sources.tables import InputTable
 from spendlab.sources.versioned import VersionedTable
-from spendlab.sources.workspace import cached
+from spendlab.sources.workspace import cached, is_single_machine
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +47,8 @@ def read_stream(spark: SparkSession, table: InputTable, data_dir: str, pace: Pac
         # The file source wants a folder or a pattern, and this pattern matches just the file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(table.schema)
+    # By default, a file that turns up with a time a week before the newest one would be skipped.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(path).select(table.schema.names)
@@ -92,6 +93,9 @@ def _run(spark: SparkSession, writer: DataStreamWriter, pace: Pace) -> None:
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     }
+    if is_single_machine(spark):
+        # Adaptive execution can't merge state partitions, and 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _unless_set(spark, defaults):
         query = writer.trigger(**trigger).start()
     try:

@@ -1,5 +1,6 @@
 """Jobs that build on stored results: batching, replays and stops must not change the outcome."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -44,9 +45,12 @@ def out_dir(tmp_path):
 
 
 def deliver(data_dir, half):
-    """Add every other row of the two growing tables as a new file."""
+    """Add every other row of the two growing tables as a new file, the second dated long ago."""
     for table, rows in ((DELIVERIES, ROWS["deliveries"]), (PREDICTIONS, ROWS["predictions"])):
-        write_parquet(f"{table.path(data_dir)}/{half}.parquet", table, rows[half::2])
+        path = f"{table.path(data_dir)}/{half}.parquet"
+        write_parquet(path, table, rows[half::2])
+        if half:
+            os.utime(path, (1e9, 1e9))
 
 
 def stop_after(monkeypatch, owner, name):

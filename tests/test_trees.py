@@ -6,6 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
+from spendlab.models import growing
 from spendlab.models.binning import bin_edges, binned
 from spendlab.models.ensembles import fit_boosted, fit_forest, fit_tree
 from spendlab.models.trees import ROOT
@@ -94,6 +95,12 @@ def test_forest_does_not_depend_on_partitioning(rows, forest):
         assert splits_of(fit_forest(reshuffled, trees=40, depth=2)) == splits_of(forest)
 
 
+def test_ranking_splits_in_shards_finds_the_same_tree(train, monkeypatch):
+    whole = fit_tree(train, depth=3)
+    monkeypatch.setattr(growing, "_SPLITS_PER_SHARD", 2)
+    assert splits_of(fit_tree(train, depth=3)) == splits_of(whole)
+
+
 def test_constant_label_is_never_split(rows):
     with binned(rows.withColumn("label", F.lit(0.1)), FEATURES) as flat:
         model = fit_tree(flat)
