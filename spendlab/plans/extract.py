@@ -98,7 +98,10 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the extract in time order with row positions, as files that sort by name."""
+    """Write the extract in time order with row positions, as files that sort by name.
+
+    Spark numbers files with five digits, so keep ``spark.sql.shuffle.partitions`` under 100,000.
+    """
     payments = with_period(PAYMENTS.read_numbered(spark, data_dir))
     order = [*PERIOD, *PAYMENT_COLUMNS]
     numbered = with_position(payments, [*order, SOURCE_ROW]).select("position", *order)

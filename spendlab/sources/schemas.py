@@ -1,7 +1,6 @@
 """Declared schemas of the input tables, and their validation."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -76,18 +75,17 @@ def conform(source: DataFrame, schema: StructType) -> DataFrame:
     columns, problems = [], []
     for wanted in schema:
         found = [field for field in source.schema if field.name.lower() == wanted.name.lower()]
+        wanted_type = wanted.dataType.simpleString()
         if len(found) != 1:
             problems.append(f"column {wanted.name} is {'ambiguous' if found else 'missing'}")
         elif not _serves_for(found[0].dataType, wanted.dataType):
-            problems.append(
-                f"column {wanted.name} must be {wanted.dataType.simpleString()}, "
-                f"but is stored as {found[0].simpleString()}"
-            )
+            stored = found[0].simpleString()
+            problems.append(f"column {wanted.name} must be {wanted_type}, but is {stored}")
         else:
-            columns.append(F.col(f"`{found[0].name}`").try_cast(wanted.dataType).alias(wanted.name))
+            columns.append(f"try_cast(`{found[0].name}` AS {wanted_type}) AS `{wanted.name}`")
     if problems:
         raise SchemaError("; ".join(problems))
-    return source.select(columns)
+    return source.selectExpr(*columns)
 
 
 def _serves_for(stored: DataType, wanted: DataType) -> bool:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,6 +21,9 @@ logger = logging.getLogger(__name__)
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Starting a query changes session settings for a moment, so queries start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -96,7 +100,7 @@ def _run(spark: SparkSession, writer: DataStreamWriter, pace: Pace) -> None:
     if is_single_machine(spark):
         # Adaptive execution can't merge state partitions, and 200 would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _unless_set(spark, defaults):
+    with _STARTING, _unless_set(spark, defaults):
         query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         # Far from UTC, to catch dates that follow the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
@@ -29,7 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.001"))
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from spendlab.concurrency import for_each
 from spendlab.jobs import JOBS
 from tests.support import assert_matches_sql, statement_of
 
@@ -10,6 +11,7 @@ STATED = [name for name in JOBS if statement_of(name)]
 JOINING = [
     "running_paid_total",
     "unit_price_outliers",
+    "repeated_keys",
     "sorted_payments",
     "delivery_feature_slots",
     "residual_boxplot",
@@ -19,11 +21,12 @@ JOINING = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(name))
+def test_job_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    def check(data_dir):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(name))
+
+    for_each(spark, [sample_dir, odd_dir, empty_dir], check)
 
 
 @pytest.mark.parametrize("name", JOINING)

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlab.columns import CODE, NUMERIC_FEATURES, PAYMENT_COLUMNS, PERIOD
+from spendlab.concurrency import for_each
+from spendlab.jobs import JOBS
 from spendlab.models.experiment import MODELS, TREE_MODELS, Settings, experiment
-from spendlab.plans import common_sql, diagnostics, model_input_sql, training, validation
+from spendlab.plans import common_sql, diagnostics, model_input_sql
 from spendlab.plans.exports import export_reports
 from spendlab.sources.tables import PAYMENTS
 from tests.support import assert_same_rows, query, read_single_csv, usable_frame
@@ -18,9 +20,22 @@ from tests.support import assert_same_rows, query, read_single_csv, usable_frame
 RATIOS = ["paid_per_claim", "paid_per_beneficiary"]
 NOTE = 'easy to read, "shallow"\nand quick'
 
-
-def frame_of(result):
-    return result.toArrow().to_pandas()
+ODD_JOBS = ["fit_linear", "residual_detail", "tree_rules", "score_deliveries"]
+SAMPLE_JOBS = [
+    *(f"fit_{name}" for name in MODELS),
+    "monthly_fit",
+    "monthly_error",
+    "monthly_spend_fit",
+    "importance_matrix",
+    "model_comparison",
+    "rank_importances",
+    "rank_coefficients",
+    "score_deliveries",
+    "numeric_forest_baseline",
+    "leak_free_comparison",
+    "boosting_round_errors",
+    "tune_tree_depth",
+]
 
 
 def rows_of(frame):
@@ -41,12 +56,28 @@ def out_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def scored(spark, sample_dir, out_dir):
+def results(spark, sample_dir, out_dir):
+    """The result of every job in ``SAMPLE_JOBS`` on the sample tables."""
+
+    def run(name):
+        arguments = [out_dir] if name.startswith("fit_") else []
+        return JOBS[name](spark, sample_dir, *arguments).toArrow().to_pandas()
+
+    return for_each(spark, SAMPLE_JOBS, run)
+
+
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_dir):
+    return for_each(spark, ODD_JOBS, lambda name: JOBS[name](spark, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def scored(sample_dir, results):
     """Give a model's scored rows on one side, with independently derived features."""
 
     @cache
     def fit(name):
-        result = frame_of(getattr(training, f"fit_{name}")(spark, sample_dir, out_dir))
+        result = results[f"fit_{name}"]
         usable = usable_frame(sample_dir)
         given = [*PAYMENT_COLUMNS, "side", "label"]
         assert_same_rows(rows_of(result[given]), rows_of(usable[given]))
@@ -82,33 +113,35 @@ def test_forest_stays_within_the_train_labels(scored):
     assert scored("forest").prediction.between(labels.min(), labels.max()).all()
 
 
-def test_comparison_measures_the_same_models(scored, report):
+def test_comparison_measures_the_same_models(results, scored, report):
     comparison = report("model_comparison").set_index("model")
     assert comparison.rmse.to_dict() == pytest.approx({n: rmse(scored(n)) for n in MODELS})
     assert comparison.rmse.idxmax() == "linear"
     assert set(comparison.train_rows) == {len(scored("tree", "train"))}
     assert comparison.notes.dropna().to_dict() == {"tree": NOTE}
+    assert results["model_comparison"].r2.tolist() == pytest.approx(comparison.r2.tolist())
 
 
-def test_monthly_reports_average_the_boosted_predictions(spark, sample_dir, scored, report):
+def test_monthly_reports_average_the_boosted_predictions(results, scored, report):
     means = scored("boosted").groupby(list(PERIOD), as_index=False)[["label", "prediction"]].mean()
     errors = means.assign(error_pct=100 * (means.prediction - means.label) / means.label)
     np.testing.assert_allclose(report("monthly_fit"), means)
     np.testing.assert_allclose(report("monthly_error"), errors)
-    assert_same_rows(diagnostics.monthly_error(spark, sample_dir).collect(), rows_of(errors))
+    np.testing.assert_allclose(results["monthly_fit"], means)
+    np.testing.assert_allclose(results["monthly_error"], errors)
 
 
-def test_spend_fit_converts_to_money_before_averaging(spark, sample_dir, scored):
+def test_spend_fit_converts_to_money_before_averaging(results, scored):
     months = scored("forest").eval("money = expm1(prediction)").groupby(list(PERIOD))
     expected = months.agg({"total_paid": "mean", "money": "mean", "label": "size"}).reset_index()
-    assert_same_rows(diagnostics.monthly_spend_fit(spark, sample_dir).collect(), rows_of(expected))
+    assert_same_rows(rows_of(results["monthly_spend_fit"]), rows_of(expected))
 
 
-def test_residuals_are_those_of_the_linear_model(spark, odd_dir, scored, report):
+def test_residuals_are_those_of_the_linear_model(odd_results, scored, report):
     assert rmse(report("residual_detail")) == pytest.approx(rmse(scored("linear")))
-    test = training.fit_linear(spark, odd_dir).where("side = 'test'")
+    test = odd_results["fit_linear"].where("side = 'test'")
     expected = test.selectExpr(CODE, "label", "prediction", "label - prediction").collect()
-    assert_same_rows(diagnostics.residual_detail(spark, odd_dir).drop(*PERIOD).collect(), expected)
+    assert_same_rows(odd_results["residual_detail"].drop(*PERIOD).collect(), expected)
 
 
 def test_importances_cover_every_slot_and_find_the_ratios(sample_dir, report):
@@ -121,21 +154,21 @@ def test_importances_cover_every_slot_and_find_the_ratios(sample_dir, report):
         assert matrix[name][RATIOS].sum() > least_share
 
 
-def test_rankings_are_the_top_of_the_matrix(spark, sample_dir, report):
+def test_rankings_are_the_top_of_the_matrix(results):
     def top_ten(column):
-        best = report("importance_matrix").sort_values([column, "slot"], ascending=[False, True])
+        best = results["importance_matrix"].sort_values([column, "slot"], ascending=[False, True])
         rows = rows_of(best[["slot", "feature", column]].head(10))
         return [(rank, *row) for rank, row in enumerate(rows, start=1)]
 
     expected = [(name, *row) for name in TREE_MODELS for row in top_ten(name)]
-    assert_same_rows(diagnostics.rank_importances(spark, sample_dir).collect(), expected)
-    coefficients = diagnostics.rank_coefficients(spark, sample_dir).drop("coefficient")
-    assert_same_rows(coefficients.collect(), top_ten("linear_abs_coef"))
+    assert_same_rows(rows_of(results["rank_importances"]), expected)
+    coefficients = results["rank_coefficients"].drop(columns="coefficient")
+    assert_same_rows(rows_of(coefficients), top_ten("linear_abs_coef"))
 
 
 def test_scaled_coefficients_reproduce_the_linear_predictions(spark, sample_dir, scored):
     scales = query(sample_dir, model_input_sql.FEATURE_SCALES).to_pandas().set_index("feature")
-    ranked = frame_of(diagnostics.rank_coefficients(spark, sample_dir, k=len(scales)))
+    ranked = diagnostics.rank_coefficients(spark, sample_dir, k=len(scales)).toPandas()
     per_unit = ranked.set_index("feature").coefficient / scales.stddev
     test, features = scored("linear"), list(NUMERIC_FEATURES)
     offsets = ("code:" + test[CODE]).fillna("code_unknown").map(per_unit)
@@ -143,8 +176,8 @@ def test_scaled_coefficients_reproduce_the_linear_predictions(spark, sample_dir,
     assert np.ptp(intercepts) < 1e-9
 
 
-def test_rules_describe_exactly_the_train_rows_reaching_each_node(spark, odd_dir):
-    nodes = {node.node_id: node for node in diagnostics.tree_rules(spark, odd_dir).collect()}
+def test_rules_describe_exactly_the_train_rows_reaching_each_node(odd_results, odd_dir):
+    nodes = {node.node_id: node for node in odd_results["tree_rules"].collect()}
     reaching = {1: usable_frame(odd_dir).query("side == 'train'")}
     for node_id, node in sorted(nodes.items()):
         rows = reaching[node_id]
@@ -158,52 +191,54 @@ def test_rules_describe_exactly_the_train_rows_reaching_each_node(spark, odd_dir
     assert 31 < max(nodes) < 64
 
 
-def test_reloaded_tree_scores_deliveries(spark, sample_dir, scored):
-    lines = frame_of(training.score_deliveries(spark, sample_dir)).dropna()
+def test_reloaded_tree_scores_deliveries(results, scored):
+    lines = results["score_deliveries"].dropna()
     assert set(lines.prediction) <= set(scored("tree", "train").prediction)
     assert r2(lines) >= 0.85
 
 
-def test_a_line_is_scored_exactly_if_it_has_every_feature(spark, odd_dir):
+def test_a_line_is_scored_exactly_if_it_has_every_feature(odd_results, odd_dir):
     sql = f"""
         SELECT line_id, coalesce(hcpcs_code IN (SELECT hcpcs_code FROM provider_payments), false),
             label, {" + ".join(NUMERIC_FEATURES)} IS NULL
         FROM {common_sql.LINES}"""
-    lines = training.score_deliveries(spark, odd_dir)
+    lines = odd_results["score_deliveries"]
     unscored = lines.withColumn("prediction", F.isnull("prediction")).collect()
     assert_same_rows(unscored, zip(*query(odd_dir, sql).to_pydict().values()))
 
 
-def test_forest_without_codes_is_accurate(spark, sample_dir, scored):
-    (result,) = training.numeric_forest_baseline(spark, sample_dir).collect()
+def test_forest_without_codes_is_accurate(results, scored):
+    (result,) = rows_of(results["numeric_forest_baseline"])
     assert result[:2] == (len(scored("tree", "train")), len(scored("tree")))
     assert 0.9 <= result.r2 < 1
 
 
-def test_without_the_ratios_no_model_looks_nearly_perfect(spark, sample_dir):
-    results = frame_of(validation.leak_free_comparison(spark, sample_dir)).set_index("model")
+def test_without_the_ratios_no_model_looks_nearly_perfect(results, sample_dir):
+    models = results["leak_free_comparison"].set_index("model")
     deviation = usable_frame(sample_dir).query("side == 'train'").label.std(ddof=0)
-    assert results.index.tolist() == list(MODELS)
-    assert results.r2.between(0, 0.8).all()
-    assert (results.train_rmse < deviation).all()
+    assert models.index.tolist() == list(MODELS)
+    assert models.r2.between(0, 0.8).all()
+    assert (models.train_rmse < deviation).all()
 
 
-def test_boosting_trace_ends_at_the_boosted_model(spark, sample_dir, scored):
-    trace = frame_of(validation.boosting_round_errors(spark, sample_dir)).set_index("round")
+def test_boosting_trace_ends_at_the_boosted_model(results, scored):
+    trace = results["boosting_round_errors"].set_index("round")
     assert trace.index.tolist() == [1, 2, 3, 4, 5]
     assert trace.test_rmse[5] == pytest.approx(rmse(scored("boosted")))
     assert trace.train_rmse[5] == pytest.approx(rmse(scored("boosted", "train")))
     assert trace.train_rmse[5] < trace.train_rmse[1]
+    assert trace.test_rmse.max() < 0.7 * scored("boosted").label.std()
 
 
-def test_only_the_best_validated_depth_is_tested(spark, sample_dir):
-    depths = frame_of(validation.tune_tree_depth(spark, sample_dir)).set_index("depth")
+def test_only_the_best_validated_depth_is_tested(results, sample_dir):
+    depths = results["tune_tree_depth"].set_index("depth")
     buckets = usable_frame(sample_dir).split_bucket
     best = depths.validation_rmse.idxmin()
     assert set(depths.train_rows) == {(buckets < 6400).sum()}
     assert set(depths.validation_rows) == {buckets.between(6400, 7999).sum()}
     assert depths.train_rmse.is_monotonic_decreasing
     assert depths.query("is_best").index.tolist() == depths.dropna().index.tolist() == [best]
+    assert depths.test_rmse[best] < usable_frame(sample_dir).label[buckets >= 8000].std() / 3
 
 
 def test_settings_restrict_rows_and_codes(spark, sample_dir):
@@ -220,5 +255,5 @@ def test_a_fit_is_unchanged_when_all_cached_rows_are_lost(spark, sample_dir, sco
         run.model("tree")
         for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
             stored.unpersist(True)
-        after_loss = frame_of(run.scored_test("forest"))
+        after_loss = run.scored_test("forest").toPandas()
     assert sorted(after_loss.prediction) == pytest.approx(sorted(scored("forest").prediction))
