@@ -108,21 +108,20 @@ def fit_linear(
 
     total, degrees = float(overall.count), max(overall.count - 1, 1)
     variances = np.maximum(overall.scatter.diagonal()[:-1], 0) / degrees
-    sums = F.col("products")
-    indicator_variance = sums[0] * (total - sums[0]) / (total * degrees)
-    per_code = per_code.withColumn("divisor", sums[0] + total * penalty * indicator_variance)
+    code_rows = F.col("products")[0]
+    indicator_variance = code_rows * (total - code_rows) / (total * degrees)
+    # An offset is its code's summed residual over this divisor: the row count, plus the penalty.
+    per_code = per_code.withColumn("divisor", code_rows + total * penalty * indicator_variance)
 
     mean = overall.mean
     if penalty and (code_means := _unabsorbed_code_means(per_code, overall)):
         mean, scatter = code_means.mean, scatter + code_means.scatter
-    numeric = _solve(mean, scatter + np.diag([*(total * penalty * variances), 0]), features)
+    ridge = np.diag([*(total * penalty * variances), 0])
+    numeric = _solve(mean, scatter + ridge, features)
 
-    slopes = np.array([*numeric.coefficients.values(), -1.0])
-    weights = [numeric.intercept + slopes @ origin, *slopes]
-    residual_sum = sum(sums[i] * -float(weight) for i, weight in enumerate(weights))
     offsets = per_code.select(
         code,
-        (residual_sum / F.col("divisor")).alias("offset"),
+        (_summed_residual(numeric, origin) / F.col("divisor")).alias("offset"),
         F.sqrt(indicator_variance).alias("stddev"),
     )
     return CodeLinearModel(numeric, code, offsets, dict(zip(features, np.sqrt(variances).tolist())))
@@ -154,7 +153,15 @@ def _unabsorbed_code_means(per_code: DataFrame, overall: Moments) -> Moments | N
     return replace(overall, products=products) if products[0, 0] > 0 else None
 
 
+def _summed_residual(model: LinearModel, origin: np.ndarray) -> Column:
+    """Get a code's total of label minus prediction from its row count and column sums."""
+    slopes = np.array([*(-weight for weight in model.coefficients.values()), 1.0])
+    weights = [slopes @ origin - model.intercept, *slopes]
+    return sum(F.col("products")[i] * float(weight) for i, weight in enumerate(weights))
+
+
 def _sum_entries(term: str, num_columns: int) -> Column:
+    """Sum a SQL template over the codes, for each ``entry`` and its factors ``i`` and ``j``."""
     pairs = enumerate(product_pairs(num_columns))
     return sql_array(f"sum({term.format(entry=entry, i=i, j=j)})" for entry, (i, j) in pairs)
 

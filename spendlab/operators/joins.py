@@ -11,10 +11,17 @@ from spendlab.functions.buckets import SEED, row_salt
 BROADCAST_LIMIT_SETTING = "spark.spendlab.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
-_SALT = "_lookup_salt"
+_SALTED_HASH = "_salted_hash"
+
+# What a field is taken to cost in a join's hash table, apart from the bytes of a text.
 _FIELD_BYTES = 16
-_HOT_KEY_SAMPLE = 0.01
+
+# Beyond the commonest 200, a key holds at most a 200th of the rows.
 _HOT_KEYS = 200
+_HOT_KEY_SAMPLE = 0.01
+
+# Salts fall on tasks at random, so it takes several per task to load the tasks evenly.
+_SALTS_PER_TASK = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -34,14 +41,21 @@ def lookup_join(
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if _size_in_bytes(lookup) <= limit:
+    size, partitions = _size_in_bytes(lookup), shuffle_partitions(spark)
+    if size <= limit:
         return _join(rows, F.broadcast(lookup), keys, how)
 
-    is_hot = F.xxhash64(*keys).isin(_commonest_key_hashes(rows, keys))
-    salts = F.when(is_hot, shuffle_partitions(spark)).otherwise(1)
-    salted = rows.withColumn(_SALT, row_salt(rows.columns, salts))
-    replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(salted, replicated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    key_hash = F.xxhash64(*keys)
+    is_hot = key_hash.isin(_commonest_key_hashes(rows, keys))
+    salts = F.when(is_hot, _SALTS_PER_TASK * partitions).otherwise(1)
+    salted = rows.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(row_salt(rows.columns, salts)))
+    replicated = lookup.withColumn(_SALTED_HASH, F.explode(F.sequence(F.lit(0), salts - 1)))
+    replicated = replicated.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(F.col(_SALTED_HASH)))
+    # The rows need no sorting if each task's part of the lookup fits in memory. If they do, the
+    # leading hash settles nearly every comparison without touching the keys.
+    strategy = "shuffle_hash" if size <= limit * partitions else "merge"
+    joined = _join(salted, replicated.hint(strategy), [_SALTED_HASH, *keys], how)
+    return joined.drop(_SALTED_HASH)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

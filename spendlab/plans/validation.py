@@ -88,9 +88,9 @@ def tune_tree_depth(spark: SparkSession, data_dir: str, max_depth: int = 8) -> D
         trains, checks = (evaluate(run.examples, trees, side) for side in ("train", "validation"))
         _, best = min(zip((check.rmse or 0.0 for check in checks), depths))
         (test,) = evaluate(run.examples, [trees[best - 1]], "test")
+    tested = {best: test.rmse}
     rows = [
-        (depth, train.rows, check.rows, train.rmse, check.rmse)
-        + ((True, test.rmse) if depth == best else (False, None))
+        (depth, train.rows, check.rows, train.rmse, check.rmse, depth == best, tested.get(depth))
         for depth, train, check in zip(depths, trains, checks)
     ]
     schema = (

@@ -34,9 +34,12 @@ def largest_partition_share(result):
     return max(sizes.values()) / sizes.total()
 
 
-@pytest.mark.parametrize("limit", ["1000000", "10"], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    ("limit", "strategy"),
+    [("1000", "BroadcastHashJoin"), ("100", "ShuffledHashJoin"), ("10", "SortMergeJoin")],
+)
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_lookup_join_matches_a_dictionary(spark, rows, values, how, limit):
+def test_lookup_join_matches_a_dictionary(spark, rows, values, how, limit, strategy):
     names = {None: "null", "hot": "common", "k1": "one", "absent": "unused"}
     expected = {
         "inner": [(*row, names[row[1]]) for row in values if row[1] in names],
@@ -47,7 +50,7 @@ def test_lookup_join_matches_a_dictionary(spark, rows, values, how, limit):
     lookup = inline_table(spark, names.items(), "key string, name string")
     with setting(spark, BROADCAST_LIMIT_SETTING, limit):
         joined = lookup_join(rows, lookup, ["key"], how)
-    assert ("BroadcastHashJoin" in physical_plan(joined)) == (limit == "1000000")
+    assert strategy in physical_plan(joined)
     assert Counter(map(tuple, joined.collect())) == Counter(expected[how])
 
 
