@@ -39,6 +39,8 @@ def lookup_join(
     ``spark.spendlab.maxBroadcastBytes``. Otherwise both sides are shuffled, and the rows of the
     commonest keys are spread over many tasks.
     """
+    if unlike := [key for key in keys if rows.schema[key].dataType != lookup.schema[key].dataType]:
+        raise TypeError(f"keys are hashed, so both sides need the same type for {unlike}")
     spark = rows.sparkSession
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     size, partitions = _size_in_bytes(lookup), shuffle_partitions(spark)

@@ -20,10 +20,12 @@ TABLES = {"payments": PAYMENTS, "deliveries": DELIVERIES, "predictions": PREDICT
 
 
 def write_parquet(path, table, rows):
-    """Write tuples in an input table's schema."""
-    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    """Write tuples in an input table's schema, hidden from a running stream until complete."""
+    draft = Path(path).with_name("_draft")
+    draft.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(table.schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), path)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), draft)
+    draft.replace(path)
 
 
 def write_tables(folder, **rows_by_table):

@@ -57,6 +57,11 @@ def test_accepted_and_rejected_rows_are_the_input_also_after_a_rerun(spark, odd_
     assert_same_rows(accepted.union(rejected).collect(), made_up.tables()["payments"])
 
 
+def test_a_report_without_rows_still_has_its_header(spark, empty_dir, tmp_path):
+    volume.monthly_volume(spark, empty_dir, tmp_path)
+    assert read_single_csv(tmp_path / "monthly_volume") == [["year", "month", "num_records"]]
+
+
 def test_a_report_is_one_file_in_time_order_with_nulls_first(spark, odd_dir, tmp_path):
     report = volume.cumulative_volume(spark, odd_dir, tmp_path)
     header, *lines = read_single_csv(tmp_path / "cumulative_volume")

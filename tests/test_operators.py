@@ -54,6 +54,11 @@ def test_lookup_join_matches_a_dictionary(spark, rows, values, how, limit, strat
     assert Counter(map(tuple, joined.collect())) == Counter(expected[how])
 
 
+def test_lookup_join_refuses_keys_that_would_hash_differently(rows):
+    with pytest.raises(TypeError, match="id"):
+        lookup_join(rows, rows.select(F.col("id").cast("int")), ["id"])
+
+
 def test_shuffled_lookup_join_spreads_a_hot_key(rows, as_if_large):
     lookup = rows.groupBy("key").count().checkpoint()
     assert largest_partition_share(lookup_join(rows, lookup, ["key"])) < 0.25

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -17,7 +19,7 @@ from spendlab.sources.tables import DELIVERIES, PAYMENTS, PREDICTIONS
 from spendlab.sources.versioned import VersionedTable
 from spendlab.streaming.appended import AppendedTable
 from spendlab.streaming.ingestion import stream_delivery_features, stream_score_deliveries
-from spendlab.streaming.monitors import stream_volume_anomalies
+from spendlab.streaming.monitors import stream_run_error, stream_volume_anomalies
 from spendlab.streaming.runner import Pace
 from tests import made_up
 from tests.made_up import line, payment
@@ -108,6 +110,24 @@ def test_stream_routes_lines_batch_by_batch(spark, data_dir, out_dir):
     assert len(list(folder.glob("features/batch=*"))) == 2
 
 
+def test_a_stream_with_an_interval_takes_up_files_while_it_runs(spark, data_dir, out_dir):
+    settings_before = spark.conf.getAll
+    deliver(data_dir, 0)
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(stream_run_error, spark, data_dir, out_dir, Pace(interval="1 second"))
+        while not (spark.streams.active or result.done()):
+            time.sleep(0.1)
+        (running,) = spark.streams.active
+        try:
+            running.processAllAvailable()
+            deliver(data_dir, 1)
+            running.processAllAvailable()
+        finally:
+            running.stop()
+    assert_matches_sql(result.result(), data_dir, statement_of("stream_run_error"))
+    assert spark.conf.getAll == settings_before
+
+
 def test_stream_refuses_files_of_another_schema(spark, data_dir):
     shutil.copyfile(PAYMENTS.path(data_dir), DELIVERIES.path(data_dir))
     with pytest.raises(SchemaError, match="line_id is missing"):

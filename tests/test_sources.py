@@ -120,6 +120,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_dir(cluster)
 
 
+def test_a_single_machine_gets_a_temporary_shared_folder():
+    laptop = Mock()
+    laptop.conf.get.return_value = laptop.sparkContext.getCheckpointDir.return_value = None
+    laptop.sparkContext.master = "local[2]"
+    folder = shared_dir(laptop)
+    laptop.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
 def test_a_document_is_never_overwritten(spark, tmp_path):
     path = f"{tmp_path}/note.json"
     files.create_json(spark, path, {"é": 0.1})
