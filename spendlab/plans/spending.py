@@ -1,32 +1,22 @@
 """Where the money goes: by record, by provider and by procedure code."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spendlab.columns import PAID, PAYMENT_COLUMNS, PAYMENT_KEY, SOURCE_ROW
-from spendlab.functions.amounts import is_finite
+from spendlab.columns import PAID, PAYMENT_KEY, SOURCE_ROW
 from spendlab.functions.metrics import SIGMAS
-from spendlab.operators import codes, providers
-from spendlab.operators.distribution import running_total
-from spendlab.operators.ranking import top_k
+from spendlab.operators import codes, providers, records
 from spendlab.sources.tables import PAYMENTS
 
 
 def top_payments(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Rank the largest records by value and, so that large reversals show too, by magnitude."""
-    payments = _with_amounts(spark, data_dir)
-    by_value, by_magnitude = (
-        top_k(payments, [size.desc(), *PAYMENT_COLUMNS], k).withColumn("ranking", F.lit(ranking))
-        for ranking, size in (("value", F.col(PAID)), ("magnitude", F.abs(PAID)))
-    )
-    return by_value.union(by_magnitude).select("ranking", "rank", *PAYMENT_COLUMNS)
+    return records.top_payments(PAYMENTS.read(spark, data_dir), k)
 
 
 def running_paid_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate spending from the largest payment down, to show how few records hold most."""
-    payments = _with_amounts(spark, data_dir).select(*PAYMENT_KEY, PAID, SOURCE_ROW)
-    terms = {"cumulative_records": F.lit(1), "cumulative_paid": F.col(PAID)}
-    return running_total(payments, -F.col(PAID), terms).drop(SOURCE_ROW)
+    payments = PAYMENTS.read_numbered(spark, data_dir).select(*PAYMENT_KEY, PAID, SOURCE_ROW)
+    return records.running_paid_total(payments).drop(SOURCE_ROW)
 
 
 def provider_volume_anomalies(
@@ -59,7 +49,3 @@ def unit_price_outliers(spark: SparkSession, data_dir: str, sigmas: float = SIGM
 def code_regressions(spark: SparkSession, data_dir: str, min_records: int = 30) -> DataFrame:
     """Fit a line per procedure code, showing how its payments grow with the claims."""
     return codes.code_regressions(PAYMENTS.read(spark, data_dir), min_records)
-
-
-def _with_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PAYMENTS.read_numbered(spark, data_dir).where(is_finite(F.col(PAID)))

@@ -18,8 +18,14 @@ from spendlab.sources.workspace import cached, is_single_machine
 
 logger = logging.getLogger(__name__)
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# State only grows, so it is kept off the heap, and a batch uploads just what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # Starting a query changes session settings for a moment, so queries start one at a time.
 _STARTING = Lock()
@@ -92,15 +98,7 @@ def keep_current(
 
 def _run(spark: SparkSession, writer: DataStreamWriter, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    defaults = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    }
-    if is_single_machine(spark):
-        # Adaptive execution can't merge state partitions, and 200 would swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _STARTING, _unless_set(spark, defaults):
+    with _STARTING, _unless_set(spark, _STATE_SETTINGS | _single_machine_settings(spark)):
         query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -108,6 +106,19 @@ def _run(spark: SparkSession, writer: DataStreamWriter, pace: Pace) -> None:
         query.stop()
 
 
+def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_single_machine(spark):
+        return {}
+    return {
+        # Adaptive execution can't merge state partitions, and 200 would swamp one machine.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # On a local disk, the default manager starts several processes per checkpoint file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the caller left open. A query keeps those that it started with."""

@@ -6,10 +6,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from spendlab.plans import extract, quality, volume
+from spendlab.plans import extract, quality, spending, spending_sql, volume
 from spendlab.sources.tables import PAYMENTS
 from tests import made_up
-from tests.support import assert_same_rows, read_single_csv
+from tests.support import assert_matches_sql, assert_same_rows, read_single_csv, write_tables
 
 
 def tally(rows):
@@ -57,6 +57,12 @@ def test_accepted_and_rejected_rows_are_the_input_also_after_a_rerun(spark, odd_
     assert_same_rows(accepted.union(rejected).collect(), made_up.tables()["payments"])
 
 
+@pytest.mark.parametrize("amounts", [[5.0, -7.0], [-float(n) for n in range(30)], [1.0] * 12])
+def test_top_payments_among_few_negative_or_tied_amounts(spark, tmp_path, amounts):
+    data_dir = write_tables(tmp_path, payments=[made_up.payment(paid=paid) for paid in amounts])
+    assert_matches_sql(spending.top_payments(spark, data_dir), data_dir, spending_sql.TOP_PAYMENTS)
+
+
 def test_a_report_without_rows_still_has_its_header(spark, empty_dir, tmp_path):
     volume.monthly_volume(spark, empty_dir, tmp_path)
     assert read_single_csv(tmp_path / "monthly_volume") == [["year", "month", "num_records"]]
