@@ -18,7 +18,7 @@ from spendlab.operators.joins import lookup_join, shuffle_partitions
 from spendlab.sources.workspace import materialize
 
 _CUT_POINT_SAMPLE = 0.01
-_MIN_RANGES = 256
+_MIN_RANGES = 128
 _RANGES_PER_TASK = 4
 
 

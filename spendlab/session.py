@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Tables are partitioned by side or year, so a task can keep a file open for each, not sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.ui.enabled": "false",
 }
 
