@@ -1,0 +1,52 @@
+"""A stored table with one row per key, which a stream upserts into batch after batch."""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from spendlab.operators.merging import replace_keys
+from spendlab.sources.versioned import VersionedTable
+
+# Up to this size, a table is simply rewritten for every batch.
+_SMALL_TABLE_ROWS = 1_000_000
+
+
+class KeyedTable:
+    """Rewriting a large table for every small batch would cost more the longer a stream runs.
+
+    So changes to a large table gather in ``recent``, which overrides ``main`` when the table is
+    read, and are moved over from time to time. Every step can safely be repeated after a stop.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], partition: Column | None = None
+    ) -> None:
+        self.main = VersionedTable(spark, f"{path}/main", partition)
+        self.recent = VersionedTable(spark, f"{path}/recent")
+        self._merge = partial(replace_keys, keys=keys)
+
+    def exists(self) -> bool:
+        """Test whether a batch was ever stored."""
+        return self.main.exists()
+
+    def read(self) -> DataFrame:
+        """Read the latest row of every key."""
+        if not self.recent.exists():
+            return self.main.read()
+        # Opened in this order, rows that a running stream is moving over can't be missed.
+        recent = self.recent.read()
+        return self._merge(self.main.read(), recent)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Store cached rows, one per key, in place of the earlier rows of their keys."""
+        main_rows = self.main.read().count() if self.exists() else 0
+        if main_rows <= _SMALL_TABLE_ROWS:
+            self.main.upsert(changes, self._merge)
+            return
+        self.recent.upsert(changes, self._merge)
+        recent = self.recent.read()
+        # Growing ``recent`` batch by batch has by now cost as much as one rewrite of ``main``.
+        if recent.count() ** 2 > 2 * changes.count() * main_rows > 0:
+            self.main.upsert(recent, self._merge)
+            self.recent.replace(recent.limit(0))

@@ -13,10 +13,10 @@ from spendlab.operators.joins import lookup_join
 from spendlab.operators.residuals import scored_entries
 from spendlab.operators.volume import flag_high_volume, monthly_rollup, monthly_volume
 from spendlab.sources.tables import DELIVERIES, PAYMENTS, PREDICTIONS
-from spendlab.sources.versioned import VersionedTable
 from spendlab.sources.workspace import materialize, output_path
 from spendlab.streaming.appended import AppendedTable
 from spendlab.streaming.dedup import first_arrivals
+from spendlab.streaming.keyed import KeyedTable
 from spendlab.streaming.runner import CATCH_UP, Pace, for_each_batch, keep_current, read_stream
 
 # A line is backdated if its claim month lies more than this many months before it was sent.
@@ -84,11 +84,11 @@ def stream_volume_anomalies(
     history = materialize(monthly_volume(monthly_rollup(extract)))
     added_schema = StructType.fromDDL("year int, month int, added_records long")
     added = AppendedTable(spark, f"{path}/added", added_schema)
-    report = VersionedTable(spark, f"{path}/table")
+    report = KeyedTable(spark, f"{path}/table", PERIOD)
 
     def update(keys: DataFrame, number: int) -> None:
         added.append(_count_absent_keys(keys, extract), number)
-        report.replace(_flag_months(history, added.read()))
+        report.main.replace(_flag_months(history, added.read()))
 
     for_each_batch(first_arrivals(delivered_keys, PAYMENT_KEY), update, path, pace)
     return report.read() if report.exists() else _flag_months(history, added.read())

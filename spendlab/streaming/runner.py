@@ -4,17 +4,15 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from spendlab.operators.merging import replace_keys
 from spendlab.sources import files
 from spendlab.sources.tables import InputTable
-from spendlab.sources.versioned import VersionedTable
 from spendlab.sources.workspace import cached, is_single_machine
+from spendlab.streaming.keyed import KeyedTable
 
 logger = logging.getLogger(__name__)
 
@@ -90,9 +88,8 @@ def keep_current(
     The rows are totals, not differences, so storing a batch twice does no harm.
     """
     spark = totals.sparkSession
-    table = VersionedTable(spark, f"{path}/table", partition)
-    merge = partial(replace_keys, keys=keys)
-    for_each_batch(totals, lambda changes, _: table.upsert(changes, merge), path, pace)
+    table = KeyedTable(spark, f"{path}/table", keys, partition)
+    for_each_batch(totals, lambda changes, _: table.upsert(changes), path, pace)
     return table.read() if table.exists() else spark.createDataFrame([], totals.schema)
 
 

@@ -15,8 +15,9 @@ from spendlab.plans import common_sql
 from spendlab.plans.exports import export_volume_reports
 from spendlab.sources import files
 from spendlab.sources.schemas import SchemaError
-from spendlab.sources.tables import DELIVERIES, PAYMENTS, PREDICTIONS
+from spendlab.sources.tables import DELIVERIES, PAYMENTS, PREDICTIONS, inline_table
 from spendlab.sources.versioned import VersionedTable
+from spendlab.streaming import keyed
 from spendlab.streaming.appended import AppendedTable
 from spendlab.streaming.ingestion import stream_delivery_features, stream_score_deliveries
 from spendlab.streaming.monitors import stream_run_error, stream_volume_anomalies
@@ -159,6 +160,20 @@ def test_overlapping_batches_equal_a_single_merge(spark, data_dir, out_dir, odd_
     assert_matches_sql(JOBS[name](spark, data_dir, out_dir), odd_dir, statement_of(name))
 
 
+def test_a_large_keyed_table_is_not_rewritten_for_every_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "_SMALL_TABLE_ROWS", 5)
+    table = keyed.KeyedTable(spark, str(tmp_path), ["id"])
+    expected, main_versions = {}, set()
+    batches = [range(8), [0, None], [8, None], [1, 9], [1, 2], [1, 2]]
+    for number, ids in enumerate(batches):
+        changes = dict.fromkeys(ids, number)
+        table.upsert(inline_table(spark, changes.items(), "id int, batch int"))
+        expected |= changes
+        assert_same_rows(table.read().collect(), expected.items())
+        main_versions.add(frozenset(table.main.read().inputFiles()))
+    assert len(main_versions) == 2
+
+
 def test_volume_export_redoes_only_unfinished_or_outdated_reports(spark, data_dir, out_dir):
     def run():
         summary = export_volume_reports(spark, data_dir, out_dir)
