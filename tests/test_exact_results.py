@@ -1,8 +1,9 @@
 """Every job whose result SQL can state returns exactly that, on ordinary, odd and no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from spendlab.concurrency import for_each
 from spendlab.jobs import JOBS
 from tests.support import assert_matches_sql, statement_of
 
@@ -21,14 +22,28 @@ JOINING = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
-    def check(data_dir):
-        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(name))
+def compare(spark, name, data_dir):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(name))
+
 
-    for_each(spark, [sample_dir, odd_dir, empty_dir], check)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected comparisons side by side, since jobs this small mostly wait."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    with ThreadPoolExecutor(8) as pool:
+        return {
+            (name, folder): pool.submit(compare, spark, name, request.getfixturevalue(folder))
+            for name, folder in cases
+        }
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", JOINING)
 def test_job_matches_its_sql_without_broadcasts(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, statement_of(name))
+    compare(spark, name, odd_dir)

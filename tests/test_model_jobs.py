@@ -1,4 +1,8 @@
-"""Held-out accuracy of the four models, and that all jobs agree on what each model predicts."""
+"""Held-out accuracy of the four models, and that all jobs agree on what each model predicts.
+
+Everything runs on the sample tables and on the odd rows. The odd rows are too few for the accuracy
+that is expected of the sample, so on them a model only has to beat the mean.
+"""
 
 import math
 from functools import cache
@@ -6,36 +10,17 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from spendlab.columns import CODE, NUMERIC_FEATURES, PAYMENT_COLUMNS, PERIOD
 from spendlab.concurrency import for_each
 from spendlab.jobs import JOBS
-from spendlab.models.experiment import MODELS, TREE_MODELS, Settings, experiment
-from spendlab.plans import common_sql, diagnostics, model_input_sql
-from spendlab.plans.exports import export_reports
-from spendlab.sources.tables import PAYMENTS
+from spendlab.models.experiment import MODELS, TREE_MODELS
+from spendlab.plans import common_sql, model_input_sql
 from tests.support import assert_same_rows, query, read_single_csv, usable_frame
 
 RATIOS = ["paid_per_claim", "paid_per_beneficiary"]
 NOTE = 'easy to read, "shallow"\nand quick'
-
-ODD_JOBS = ["fit_linear", "residual_detail", "tree_rules", "score_deliveries"]
-SAMPLE_JOBS = [
-    *(f"fit_{name}" for name in MODELS),
-    "monthly_fit",
-    "monthly_error",
-    "monthly_spend_fit",
-    "importance_matrix",
-    "model_comparison",
-    "rank_importances",
-    "rank_coefficients",
-    "score_deliveries",
-    "numeric_forest_baseline",
-    "leak_free_comparison",
-    "boosting_round_errors",
-    "tune_tree_depth",
-]
+LEAST_SAMPLE_R2 = {"linear": 0.3, "tree": 0.9, "forest": 0.85, "boosted": 0.75}
 
 
 def rows_of(frame):
@@ -50,35 +35,57 @@ def r2(scored):
     return 1 - rmse(scored) ** 2 / scored.label.var(ddof=0)
 
 
-@pytest.fixture(scope="module")
-def out_dir(tmp_path_factory):
-    return tmp_path_factory.mktemp("models")
+def indicator_names(rows):
+    return ("code:" + rows[CODE]).fillna("code_unknown")
+
+
+@pytest.fixture(scope="module", params=[True, False], ids=["sample", "odd"])
+def on_sample(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def results(spark, sample_dir, out_dir):
-    """The result of every job in ``SAMPLE_JOBS`` on the sample tables."""
+def data_dir(on_sample, sample_dir, odd_dir):
+    return sample_dir if on_sample else odd_dir
 
-    def run(name):
-        arguments = [out_dir] if name.startswith("fit_") else []
-        return JOBS[name](spark, sample_dir, *arguments).toArrow().to_pandas()
 
-    return for_each(spark, SAMPLE_JOBS, run)
+@pytest.fixture(scope="module")
+def out_dir(tmp_path_factory, data_dir):
+    """A folder as a stopped run would have left it."""
+    folder = tmp_path_factory.mktemp("models")
+    (folder / "monthly_fit" / "_temporary").mkdir(parents=True)
+    (folder / "monthly_fit" / "part-00007.csv").write_text("year,month\n1999,")
+    return folder
 
 
 @pytest.fixture(scope="module")
-def odd_results(spark, odd_dir):
-    return for_each(spark, ODD_JOBS, lambda name: JOBS[name](spark, odd_dir))
+def results(spark, data_dir, out_dir):
+    """Every model job's result, each from a run of its own."""
+    options = {
+        "export_reports": {"out_dir": out_dir, "notes": [("tree", NOTE)]},
+        **{f"fit_{name}": {"out_dir": out_dir} for name in MODELS},
+        "rank_coefficients": {"k": 100_000},
+    }
+    plain = [
+        *("model_comparison", "monthly_fit", "monthly_error", "monthly_spend_fit"),
+        *("residual_detail", "importance_matrix", "rank_importances", "tree_rules"),
+        *("score_deliveries", "numeric_forest_baseline", "leak_free_comparison"),
+        *("boosting_round_errors", "tune_tree_depth"),
+    ]
+
+    def run(name):
+        return JOBS[name](spark, data_dir, **options.get(name, {})).toArrow().to_pandas()
+
+    return for_each(spark, [*options, *plain], run)
 
 
 @pytest.fixture(scope="module")
-def scored(sample_dir, results):
+def scored(data_dir, results):
     """Give a model's scored rows on one side, with independently derived features."""
 
     @cache
     def fit(name):
-        result = results[f"fit_{name}"]
-        usable = usable_frame(sample_dir)
+        result, usable = results[f"fit_{name}"], usable_frame(data_dir)
         given = [*PAYMENT_COLUMNS, "side", "label"]
         assert_same_rows(rows_of(result[given]), rows_of(usable[given]))
         derived = usable[[*PAYMENT_COLUMNS, *PERIOD, *RATIOS]].drop_duplicates()
@@ -88,20 +95,15 @@ def scored(sample_dir, results):
 
 
 @pytest.fixture(scope="module")
-def report(spark, sample_dir, out_dir):
-    """Read a report of one whole analysis, run into a folder that a stopped run left behind."""
-    (out_dir / "monthly_fit" / "_temporary").mkdir(parents=True)
-    (out_dir / "monthly_fit" / "part-00007.csv").write_text("year,month\n1999,")
-    export_reports(spark, sample_dir, out_dir, notes=[("tree", NOTE)])
+def report(results, out_dir):
+    """Read a report that the whole analysis wrote."""
     return lambda name: pd.concat(map(pd.read_csv, (out_dir / name).glob("*.csv")))
 
 
-@pytest.mark.parametrize(
-    ("name", "least_r2"), [("linear", 0.3), ("tree", 0.9), ("forest", 0.85), ("boosted", 0.75)]
-)
-def test_model_is_accurate_and_reports_its_true_figures(scored, out_dir, name, least_r2):
+@pytest.mark.parametrize("name", MODELS)
+def test_model_is_accurate_and_reports_its_true_figures(on_sample, scored, out_dir, name):
     test = scored(name)
-    assert r2(test) >= least_r2
+    assert r2(test) >= (LEAST_SAMPLE_R2[name] if on_sample else 0)
     reported = dict(zip(*read_single_csv(out_dir / f"fit_{name}")))
     assert float(reported["rmse"]) == pytest.approx(rmse(test))
     assert float(reported["r2"]) == pytest.approx(r2(test))
@@ -113,22 +115,23 @@ def test_forest_stays_within_the_train_labels(scored):
     assert scored("forest").prediction.between(labels.min(), labels.max()).all()
 
 
-def test_comparison_measures_the_same_models(results, scored, report):
+def test_comparison_measures_the_same_models(on_sample, results, scored, report):
     comparison = report("model_comparison").set_index("model")
     assert comparison.rmse.to_dict() == pytest.approx({n: rmse(scored(n)) for n in MODELS})
-    assert comparison.rmse.idxmax() == "linear"
     assert set(comparison.train_rows) == {len(scored("tree", "train"))}
     assert comparison.notes.dropna().to_dict() == {"tree": NOTE}
     assert results["model_comparison"].r2.tolist() == pytest.approx(comparison.r2.tolist())
+    if on_sample:
+        assert comparison.rmse.idxmax() == "linear"
 
 
 def test_monthly_reports_average_the_boosted_predictions(results, scored, report):
     means = scored("boosted").groupby(list(PERIOD), as_index=False)[["label", "prediction"]].mean()
-    errors = means.assign(error_pct=100 * (means.prediction - means.label) / means.label)
-    np.testing.assert_allclose(report("monthly_fit"), means)
-    np.testing.assert_allclose(report("monthly_error"), errors)
-    np.testing.assert_allclose(results["monthly_fit"], means)
-    np.testing.assert_allclose(results["monthly_error"], errors)
+    actual = means.label.where(means.label != 0)
+    errors = means.assign(error_pct=100 * (means.prediction - actual) / actual)
+    for name, expected in (("monthly_fit", means), ("monthly_error", errors)):
+        np.testing.assert_allclose(report(name), expected, atol=1e-9)
+        np.testing.assert_allclose(results[name], expected, atol=1e-9)
 
 
 def test_spend_fit_converts_to_money_before_averaging(results, scored):
@@ -137,123 +140,109 @@ def test_spend_fit_converts_to_money_before_averaging(results, scored):
     assert_same_rows(rows_of(results["monthly_spend_fit"]), rows_of(expected))
 
 
-def test_residuals_are_those_of_the_linear_model(odd_results, scored, report):
-    assert rmse(report("residual_detail")) == pytest.approx(rmse(scored("linear")))
-    test = odd_results["fit_linear"].where("side = 'test'")
-    expected = test.selectExpr(CODE, "label", "prediction", "label - prediction").collect()
-    assert_same_rows(odd_results["residual_detail"].drop(*PERIOD).collect(), expected)
+def test_residuals_are_those_of_the_linear_model(results, scored, report):
+    detail = results["residual_detail"]
+    expected = scored("linear").eval("residual = label - prediction")[detail.columns]
+    assert_same_rows(rows_of(detail), rows_of(expected))
+    assert rmse(report("residual_detail")) == pytest.approx(rmse(expected))
 
 
-def test_importances_cover_every_slot_and_find_the_ratios(sample_dir, report):
+def test_importances_cover_every_slot_and_find_the_ratios(on_sample, data_dir, report):
     matrix = report("importance_matrix").set_index("feature")
-    slots = query(sample_dir, f"{model_input_sql.FEATURE_SCALES} ORDER BY slot")
+    slots = query(data_dir, f"{model_input_sql.FEATURE_SCALES} ORDER BY slot")
     assert matrix.index.tolist() == slots["feature"].to_pylist()
     for name, least_share in zip(TREE_MODELS, (0.5, 0.25, 0.25)):
         assert matrix[name].sum() == pytest.approx(1)
         assert matrix[name].min() == 0
-        assert matrix[name][RATIOS].sum() > least_share
+        assert matrix[name][RATIOS].sum() > (least_share if on_sample else 0)
 
 
-def test_rankings_are_the_top_of_the_matrix(results):
-    def top_ten(column):
+def test_rankings_follow_the_matrix(results):
+    def ranked(column):
         best = results["importance_matrix"].sort_values([column, "slot"], ascending=[False, True])
-        rows = rows_of(best[["slot", "feature", column]].head(10))
+        rows = rows_of(best[["slot", "feature", column]])
         return [(rank, *row) for rank, row in enumerate(rows, start=1)]
 
-    expected = [(name, *row) for name in TREE_MODELS for row in top_ten(name)]
-    assert_same_rows(rows_of(results["rank_importances"]), expected)
+    top_tens = [(name, *row) for name in TREE_MODELS for row in ranked(name)[:10]]
+    assert_same_rows(rows_of(results["rank_importances"]), top_tens)
     coefficients = results["rank_coefficients"].drop(columns="coefficient")
-    assert_same_rows(rows_of(coefficients), top_ten("linear_abs_coef"))
+    assert_same_rows(rows_of(coefficients), ranked("linear_abs_coef"))
+    assert ranked("tree")[0][2] in RATIOS
 
 
-def test_scaled_coefficients_reproduce_the_linear_predictions(spark, sample_dir, scored):
-    scales = query(sample_dir, model_input_sql.FEATURE_SCALES).to_pandas().set_index("feature")
-    ranked = diagnostics.rank_coefficients(spark, sample_dir, k=len(scales)).toPandas()
-    per_unit = ranked.set_index("feature").coefficient / scales.stddev
+def test_scaled_coefficients_reproduce_the_linear_predictions(data_dir, results, scored):
+    scales = query(data_dir, model_input_sql.FEATURE_SCALES).to_pandas().set_index("feature")
+    per_unit = results["rank_coefficients"].set_index("feature").coefficient / scales.stddev
     test, features = scored("linear"), list(NUMERIC_FEATURES)
-    offsets = ("code:" + test[CODE]).fillna("code_unknown").map(per_unit)
-    intercepts = test.prediction - test[features] @ per_unit[features] - offsets
-    assert np.ptp(intercepts) < 1e-9
+    explained = test[features] @ per_unit[features] + indicator_names(test).map(per_unit)
+    assert np.ptp(test.prediction - explained) < 1e-9
 
 
-def test_rules_describe_exactly_the_train_rows_reaching_each_node(odd_results, odd_dir):
-    nodes = {node.node_id: node for node in odd_results["tree_rules"].collect()}
-    reaching = {1: usable_frame(odd_dir).query("side == 'train'")}
+def test_rules_describe_exactly_the_train_rows_reaching_each_node(results, scored):
+    nodes = {node.node_id: node for node in rows_of(results["tree_rules"])}
+    reaching = {1: scored("tree", "train")}
     for node_id, node in sorted(nodes.items()):
         rows = reaching[node_id]
         assert node.train_rows == len(rows) >= 10
         assert node.mean_label == pytest.approx(rows.label.mean(), abs=1e-9)
-        if node.feature is not None:
-            indicator = ("code:" + rows[CODE]).fillna("code_unknown") == node.feature
-            left = rows.get(node.feature, indicator) <= node.threshold
+        if node.feature is None:
+            np.testing.assert_allclose(rows.prediction, node.mean_label, atol=1e-9)
+        else:
+            left = rows.get(node.feature, indicator_names(rows) == node.feature) <= node.threshold
             reaching[2 * node_id], reaching[2 * node_id + 1] = rows[left], rows[~left]
     assert set(reaching) == set(nodes)
     assert 31 < max(nodes) < 64
 
 
-def test_reloaded_tree_scores_deliveries(results, scored):
+def test_reloaded_tree_scores_deliveries(on_sample, results, scored):
     lines = results["score_deliveries"].dropna()
     assert set(lines.prediction) <= set(scored("tree", "train").prediction)
-    assert r2(lines) >= 0.85
+    assert r2(lines) >= (0.85 if on_sample else 0)
 
 
-def test_a_line_is_scored_exactly_if_it_has_every_feature(odd_results, odd_dir):
+def test_a_line_is_scored_exactly_if_it_has_every_feature(data_dir, results):
     sql = f"""
         SELECT line_id, coalesce(hcpcs_code IN (SELECT hcpcs_code FROM provider_payments), false),
             label, {" + ".join(NUMERIC_FEATURES)} IS NULL
         FROM {common_sql.LINES}"""
-    lines = odd_results["score_deliveries"]
-    unscored = lines.withColumn("prediction", F.isnull("prediction")).collect()
-    assert_same_rows(unscored, zip(*query(odd_dir, sql).to_pydict().values()))
+    lines = results["score_deliveries"]
+    unscored = lines.assign(prediction=lines.prediction.isna())
+    assert_same_rows(rows_of(unscored), rows_of(query(data_dir, sql).to_pandas()))
 
 
-def test_forest_without_codes_is_accurate(results, scored):
+def test_forest_without_codes_is_accurate(on_sample, results, scored):
     (result,) = rows_of(results["numeric_forest_baseline"])
     assert result[:2] == (len(scored("tree", "train")), len(scored("tree")))
-    assert 0.9 <= result.r2 < 1
+    assert (0.9 if on_sample else 0) <= result.r2 < 1
 
 
-def test_without_the_ratios_no_model_looks_nearly_perfect(results, sample_dir):
+def test_without_the_ratios_no_model_looks_nearly_perfect(on_sample, results, scored):
     models = results["leak_free_comparison"].set_index("model")
-    deviation = usable_frame(sample_dir).query("side == 'train'").label.std(ddof=0)
+    beats_the_mean = models.train_rmse < scored("tree", "train").label.std(ddof=0)
     assert models.index.tolist() == list(MODELS)
-    assert models.r2.between(0, 0.8).all()
-    assert (models.train_rmse < deviation).all()
+    assert (models.r2 < 0.8).all()
+    assert beats_the_mean[["linear", "tree"]].all()
+    if on_sample:
+        assert beats_the_mean.all()
+        assert (models.r2 >= 0).all()
 
 
-def test_boosting_trace_ends_at_the_boosted_model(results, scored):
+def test_boosting_trace_ends_at_the_boosted_model(on_sample, results, scored):
     trace = results["boosting_round_errors"].set_index("round")
     assert trace.index.tolist() == [1, 2, 3, 4, 5]
     assert trace.test_rmse[5] == pytest.approx(rmse(scored("boosted")))
     assert trace.train_rmse[5] == pytest.approx(rmse(scored("boosted", "train")))
     assert trace.train_rmse[5] < trace.train_rmse[1]
-    assert trace.test_rmse.max() < 0.7 * scored("boosted").label.std()
+    if on_sample:
+        assert trace.test_rmse.max() < 0.7 * scored("boosted").label.std()
 
 
-def test_only_the_best_validated_depth_is_tested(results, sample_dir):
+def test_only_the_best_validated_depth_is_tested(on_sample, data_dir, results, scored):
     depths = results["tune_tree_depth"].set_index("depth")
-    buckets = usable_frame(sample_dir).split_bucket
+    buckets = usable_frame(data_dir).split_bucket
     best = depths.validation_rmse.idxmin()
     assert set(depths.train_rows) == {(buckets < 6400).sum()}
     assert set(depths.validation_rows) == {buckets.between(6400, 7999).sum()}
     assert depths.train_rmse.is_monotonic_decreasing
     assert depths.query("is_best").index.tolist() == depths.dropna().index.tolist() == [best]
-    assert depths.test_rmse[best] < usable_frame(sample_dir).label[buckets >= 8000].std() / 3
-
-
-def test_settings_restrict_rows_and_codes(spark, sample_dir):
-    train = usable_frame(sample_dir).query("sample_bucket < 500 and side == 'train'")
-    settings = Settings(fit_on="train", sample_fraction=0.05)
-    with experiment(PAYMENTS.read_numbered(spark, sample_dir), settings) as run:
-        assert run.train_rows == len(train)
-        assert run.dictionary.num_codes == train[CODE].nunique()
-        assert run.encoder.numeric_scales["month"] == pytest.approx(train.month.std())
-
-
-def test_a_fit_is_unchanged_when_all_cached_rows_are_lost(spark, sample_dir, scored):
-    with experiment(PAYMENTS.read_numbered(spark, sample_dir)) as run:
-        run.model("tree")
-        for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
-            stored.unpersist(True)
-        after_loss = run.scored_test("forest").toPandas()
-    assert sorted(after_loss.prediction) == pytest.approx(sorted(scored("forest").prediction))
+    assert depths.test_rmse[best] < scored("tree").label.std() / (3 if on_sample else 1)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendlab.columns import NUMERIC_FEATURES
+from spendlab.concurrency import for_each
 from spendlab.jobs import JOBS
 from spendlab.plans import common_sql
 from spendlab.plans.exports import export_volume_reports
@@ -35,6 +36,7 @@ from tests.support import (
 )
 
 ROWS = made_up.tables()
+STATED_STREAMS = [name for name in JOBS if name.startswith("stream_") and statement_of(name)]
 
 
 @pytest.fixture
@@ -67,17 +69,22 @@ def stop_after(monkeypatch, owner, name):
     monkeypatch.setattr(owner, name, stopping)
 
 
-@pytest.mark.parametrize("name", [n for n in JOBS if n.startswith("stream_") and statement_of(n)])
-def test_stream_resumes_after_a_stop_between_storing_and_committing(spark, data_dir, out_dir, name):
+def test_streams_resume_after_a_stop_between_storing_and_committing(spark, data_dir, out_dir):
+    def run(name):
+        assert_matches_sql(JOBS[name](spark, data_dir, out_dir), data_dir, statement_of(name))
+
+    def run_until_stopped(name):
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            run(name)
+
     deliver(data_dir, 0)
-    JOBS[name](spark, data_dir, out_dir)
+    for_each(spark, STATED_STREAMS, run)
     deliver(data_dir, 1)
     with pytest.MonkeyPatch.context() as patch:
         stop_after(patch, files, "create_json")
         stop_after(patch, AppendedTable, "append")
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            JOBS[name](spark, data_dir, out_dir)
-    assert_matches_sql(JOBS[name](spark, data_dir, out_dir), data_dir, statement_of(name))
+        for_each(spark, STATED_STREAMS, run_until_stopped)
+    for_each(spark, STATED_STREAMS, run)
 
 
 def test_scoring_stream_keeps_its_model_and_scores_each_line_once(spark, data_dir, out_dir):
