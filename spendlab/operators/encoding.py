@@ -16,7 +16,7 @@ from spendlab.functions.amounts import safe_ratio
 from spendlab.functions.metrics import varies
 from spendlab.functions.vectors import assemble_features, one_hot, vector_entries
 from spendlab.operators.features import usable_features
-from spendlab.operators.joins import lookup_join
+from spendlab.operators.joins import lookup_join, measure
 from spendlab.operators.ranking import with_position
 from spendlab.sources import files
 from spendlab.sources.parquet import store_parquet
@@ -38,11 +38,19 @@ class CodeDictionary:
     """Numbers the K known codes from 0 by falling frequency, ties by code point.
 
     ``table`` has ``code_index``, the code and ``num_records``. Its last row, with a null code and
-    index K, stands for null and unseen codes.
+    index K, stands for null and unseen codes. ``size`` is the table's measured bytes, which also
+    bound the narrower per-code lookups made from it.
     """
 
     table: DataFrame
     num_codes: int
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Self:
+        """Wrap a stored or materialized dictionary table."""
+        num_rows, size = measure(table)
+        return cls(table, num_rows - 1, size)
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Self:
@@ -52,11 +60,11 @@ class CodeDictionary:
         counts = ones.groupBy(CODE).agg(F.sum("record").alias("num_records"))
         ranked = with_position(counts, [F.isnull(CODE), F.desc("num_records"), CODE])
         index = (F.col("position") - 1).cast("int").alias(CODE_INDEX)
-        return cls(ranked.select(index, *counts.columns), ranked.count() - 1)
+        return cls.of(ranked.select(index, *counts.columns))
 
     def index(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``code_index``."""
-        joined = lookup_join(rows, self.table.select(CODE, CODE_INDEX), [CODE], "left")
+        joined = lookup_join(rows, self.table.select(CODE, CODE_INDEX), [CODE], "left", self.size)
         return joined.withColumn(CODE_INDEX, F.coalesce(CODE_INDEX, F.lit(self.num_codes)))
 
     def is_known(self) -> Column:
@@ -129,30 +137,29 @@ class Encoder:
 
         Slots are not centred, which keeps the vector sparse. One without deviation becomes 0.
         """
-        scales = self.dictionary.table.select(CODE_INDEX, "stddev")
-        indexed = lookup_join(self.dictionary.index(usable), scales, [CODE_INDEX], "left")
+        dictionary = self.dictionary
+        scales = dictionary.table.select(CODE_INDEX, "stddev")
+        rows = lookup_join(dictionary.index(usable), scales, [CODE_INDEX], "left", dictionary.size)
         vector = assemble_features(
             [F.col(name) / by if by else F.lit(0.0) for name, by in self.numeric_scales.items()],
-            self.dictionary.indicator(safe_ratio(F.lit(1.0), F.col("stddev"))),
+            dictionary.indicator(safe_ratio(F.lit(1.0), F.col("stddev"))),
         )
-        return indexed.select(*usable.columns, vector.alias("features"))
+        return rows.select(*usable.columns, vector.alias("features"))
 
     def feature_slots(self, encoded: DataFrame, id_column: str) -> DataFrame:
         """Unpack ``features`` into one named row per non-zero slot."""
-        entries = encoded.select(id_column, vector_entries(F.col("features")))
+        entries = encoded.select(id_column, vector_entries(F.col("features"))).where("value != 0")
         names = self.slots().select("slot", "feature")
-        named = lookup_join(entries.where(F.col("value") != 0), names, ["slot"])
+        named = lookup_join(entries, names, ["slot"], size=self.dictionary.size)
         return named.select(id_column, "slot", "feature", "value")
 
     def save(self, path: str) -> None:
         """Store the encoder, replacing an earlier one."""
         table = store_parquet(self.dictionary.table, path)
-        document = {"num_codes": self.dictionary.num_codes, "scales": self.numeric_scales}
-        files.create_json(table.sparkSession, f"{path}/{_SCALES_FILE}", document)
+        files.create_json(table.sparkSession, f"{path}/{_SCALES_FILE}", self.numeric_scales)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a stored encoder."""
-        document = files.read_json(spark, f"{path}/{_SCALES_FILE}")
-        dictionary = CodeDictionary(spark.read.parquet(path), document["num_codes"])
-        return cls(dictionary, document["scales"])
+        scales = files.read_json(spark, f"{path}/{_SCALES_FILE}")
+        return cls(CodeDictionary.of(spark.read.parquet(path)), scales)

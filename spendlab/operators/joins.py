@@ -29,25 +29,39 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def measure(table: DataFrame) -> tuple[int, int]:
+    """Return the number of rows of a flat table, and about how many bytes they take in a join."""
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    num_rows, text_bytes = table.agg(
+        F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))
+    ).first()
+    return num_rows, (text_bytes or 0) + num_rows * len(table.columns) * _FIELD_BYTES
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has at most one row per key. Null matches null.
 
-    ``how`` is 'inner', 'left', 'semi' or 'anti'. The lookup is measured first, so it should be
-    stored, cached or materialized. It is broadcast if it is under the session's
-    ``spark.spendlab.maxBroadcastBytes``. Otherwise both sides are shuffled, and the rows of the
-    commonest keys are spread over many tasks.
+    ``how`` is 'inner', 'left', 'semi' or 'anti'. Unless an earlier ``measure`` bounds its ``size``,
+    the lookup is measured first, so it should be stored, cached or materialized. It is broadcast
+    if it is under the session's ``spark.spendlab.maxBroadcastBytes``. Otherwise both sides are
+    shuffled, and the rows of the commonest keys are spread over many tasks.
     """
     if unlike := [key for key in keys if rows.schema[key].dataType != lookup.schema[key].dataType]:
         raise TypeError(f"keys are hashed, so both sides need the same type for {unlike}")
     spark = rows.sparkSession
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size, partitions = _size_in_bytes(lookup), shuffle_partitions(spark)
+    if size is None:
+        _, size = measure(lookup)
     if size <= limit:
         return _join(rows, F.broadcast(lookup), keys, how)
 
-    key_hash = F.xxhash64(*keys)
+    key_hash, partitions = F.xxhash64(*keys), shuffle_partitions(spark)
     is_hot = key_hash.isin(_commonest_key_hashes(rows, keys))
     salts = F.when(is_hot, _SALTS_PER_TASK * partitions).otherwise(1)
     salted = rows.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(row_salt(rows.columns, salts)))
@@ -66,12 +80,6 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(table.columns)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def _commonest_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Estimate from a sample which keys to spread. A wrong guess never changes the result."""
     counts = rows.sample(_HOT_KEY_SAMPLE, SEED).groupBy(F.xxhash64(*keys)).count()
