@@ -28,6 +28,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """Spell a path as a URI, with special characters escaped, for readers other than Spark."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """Map the names in a folder to their sizes in bytes. A missing folder holds nothing."""
     system, location = _locate(spark, folder)

@@ -12,7 +12,7 @@ from spendlab.sources import files
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Test for a session that runs without a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -55,6 +55,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and read back by column and with its size."""
+    path = new_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block runs. Lost parts are recomputed."""
