@@ -4,8 +4,8 @@ Rows of unequal length are held as one flat array and their ``bounds``: row i is
 ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 # Working arrays take about twenty times the text that they describe.
 SLICE_BYTES = 1 << 19
+_PYTHON_ROWS = 128
 
 
 def bounded_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -23,6 +24,19 @@ def bounded_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[sl
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Yield rows as Python objects, converting only a few at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), _PYTHON_ROWS):
+            yield from batch.slice(first, _PYTHON_ROWS).to_pylist()
+
+
+def batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into small batches."""
+    while some := list(islice(rows, _PYTHON_ROWS)):
+        yield pa.record_batch(list(zip(*some)), schema=schema)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of all texts and their bounds. Null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -1,12 +1,69 @@
 """The corpus operators as jobs: functions of a session and a folder of input tables."""
 
+import logging
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlab.llm import jaccard, packing, records
-from spendlab.llm.tables import DOCUMENTS
+from spendlab.llm import chat, classifier, fingerprints, jaccard, mixing, packing, records
+from spendlab.llm.pii import pseudonymize
+from spendlab.llm.quality_rules import QualityRules, judge_quality
+from spendlab.llm.tables import CONVERSATIONS, DOCUMENTS, LABELS, PAGES
+from spendlab.llm.urls import judge_urls
+from spendlab.sources.tables import inline_table
 from spendlab.sources.workspace import output_path
 
+logger = logging.getLogger(__name__)
+
+# Spark hides the value of a setting with "secret" in its name from its logs.
+PSEUDONYM_KEY_SETTING = "spark.spendlab.pseudonyms.secret"
+_TRIAL_KEY = "public key for trial runs"
+
+# Host, path and verdict of the rules that apply where the caller gives none.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def formatted_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    template: chat.ChatTemplate = chat.ChatTemplate(),
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Render and tokenize all conversations, with a loss mask over what the assistant says."""
+    return chat.format_conversations(CONVERSATIONS.read(spark, data_dir), template, tokenizer_path)
+
+
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Mapping[str, float] | None = None,
+    mix: mixing.Mix = mixing.Mix(),
+) -> DataFrame:
+    """Plan how often a mix of the sources takes each document.
+
+    Without weights, the sources weigh 1, 2, 3, 1, 2, 3 and so on, in the order of their names.
+    """
+    docs = DOCUMENTS.read(spark, data_dir)
+    if weights is None:
+        return mixing.plan_repeats(docs, mixing.cycling_weights(docs), mix)
+    table = inline_table(spark, weights.items(), "source string, weight double")
+    return mixing.plan_repeats(docs, table, mix)
+
+
+def document_fingerprints(
+    spark: SparkSession, data_dir: str, minhash: fingerprints.MinHash = fingerprints.MinHash()
+) -> DataFrame:
+    """Give each document a compact MinHash fingerprint."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    return fingerprints.with_fingerprints(docs, minhash).select("doc_id", "fingerprint")
+
 
 def similar_documents(
     spark: SparkSession,
@@ -17,6 +74,15 @@ def similar_documents(
     return jaccard.jaccard_components(DOCUMENTS.read(spark, data_dir), join).drop("n_rows")
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in all documents by pseudonyms of the same format.
+
+    The key is the session's spark.spendlab.pseudonyms.secret.
+    """
+    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+    return pseudonymize(docs, pseudonym_key(spark)).withColumn("n_pii", F.size("pii_spans"))
+
+
 def packed_pieces(
     spark: SparkSession,
     data_dir: str,
@@ -26,7 +92,38 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into sequences, and list each piece's place and checksum."""
     docs = DOCUMENTS.read(spark, data_dir)
-    return with_checksum(packing.pack_documents(docs, capacity, end_id, tokenizer_path))
+    return _with_checksum(packing.pack_documents(docs, capacity, end_id, tokenizer_path))
+
+
+def packed_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Pack all documents into sequences, and return the token ids of each sequence."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    pieces = packing.pack_documents(docs, capacity, end_id, tokenizer_path)
+    return packing.assemble_sequences(pieces)
+
+
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[Sequence[str]] = URL_RULES,
+    default: str = "allow",
+) -> DataFrame:
+    """Allow or block every page by the longest rule of host, path and verdict that fits it."""
+    table = inline_table(spark, rules, "host string, path string, verdict string")
+    return judge_urls(PAGES.read(spark, data_dir), table, default).drop("url")
+
+
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """Keep or reject every document by how far its statistics lie from its peers'."""
+    return judge_quality(DOCUMENTS.read(spark, data_dir), rules)
 
 
 def token_records(
@@ -39,9 +136,30 @@ def token_records(
     """Write all documents as binary token records, and list what reading them back finds."""
     path = output_path(spark, data_dir, out_dir, "token_records")
     records.write_records(DOCUMENTS.read(spark, data_dir), path, end_id, tokenizer_path)
-    return with_checksum(records.read_records(spark, path))
+    return _with_checksum(records.read_records(spark, path))
+
+
+def quality_scores(
+    spark: SparkSession, data_dir: str, training: classifier.Training = classifier.Training()
+) -> DataFrame:
+    """Learn quality from two thirds of the labels, and score every document."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    labels = classifier.training_labels(LABELS.read(spark, data_dir))
+    return classifier.with_scores(docs, classifier.fit_classifier(docs, labels, training)).select(
+        "doc_id",
+        classifier.is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= classifier.ACCEPT_FROM).cast("int").alias("predicted"),
+    )
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """Read the key for pseudonyms from the session, or warn and use a public one."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key:
+        logger.warning("%s is not set: anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return (key or _TRIAL_KEY).encode()
 
 
-def with_checksum(tokenized: DataFrame) -> DataFrame:
-    """Replace the binary ``ids`` by their CRC-32, ``ids_crc32``."""
+def _with_checksum(tokenized: DataFrame) -> DataFrame:
     return tokenized.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

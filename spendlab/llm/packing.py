@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from spendlab.llm.batches import batches_of
 from spendlab.llm.complements import pack_lengths
 from spendlab.llm.tokenizing import share_encoder
 from spendlab.operators.joins import shuffle_partitions
@@ -30,7 +30,6 @@ _PIECE_SCHEMA = pa.schema(
 
 # A sequence id is its task's number above a counter of this many bits.
 _COUNTER_BITS = 36
-_SEQUENCES_PER_BATCH = 256
 # A low guess, used only to choose the number of tasks.
 _TEXT_BYTES_PER_TOKEN = 2
 
@@ -67,11 +66,14 @@ def pack_documents(
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << _COUNTER_BITS)
-        for pool in _pools(encoder.value.documents(batches, end_id), capacity, pool_tokens):
-            bins = pack_lengths([len(piece.ids) for piece in pool], capacity)
-            for first in range(0, len(bins), _SEQUENCES_PER_BATCH):
-                yield _placed(pool, zip(bins[first : first + _SEQUENCES_PER_BATCH], numbers))
+        pools = _pools(encoder.value.documents(batches, end_id), capacity, pool_tokens)
+        sequences = (
+            [pool[item] for item in items]
+            for pool in pools
+            for items in pack_lengths([len(piece.ids) for piece in pool], capacity)
+        )
+        first_id = TaskContext.get().partitionId() << _COUNTER_BITS
+        return batches_of(_piece_rows(sequences, first_id), _PIECE_SCHEMA)
 
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     pools = math.ceil(text_bytes / (pool_tokens * _TEXT_BYTES_PER_TOKEN))
@@ -111,12 +113,9 @@ def _pools(
         yield pool
 
 
-def _placed(pool: list[_Piece], sequences: Iterable[tuple[list[int], int]]) -> pa.RecordBatch:
-    rows = []
-    for items, sequence_id in sequences:
+def _piece_rows(sequences: Iterable[list[_Piece]], first_id: int) -> Iterator[tuple]:
+    for sequence_id, pieces in enumerate(sequences, first_id):
         offset = 0
-        for doc_id, number, start, ids in (pool[item] for item in items):
-            packed = ids.astype("<u4", copy=False).tobytes()
-            rows.append((doc_id, number, start, len(ids), packed, sequence_id, offset))
+        for doc_id, number, start, ids in pieces:
+            yield doc_id, number, start, len(ids), ids.astype("<u4").tobytes(), sequence_id, offset
             offset += len(ids)
-    return pa.record_batch(list(zip(*rows)), schema=_PIECE_SCHEMA)

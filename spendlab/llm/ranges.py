@@ -1,0 +1,37 @@
+"""Cutting an order into ranges whose bounds are known, so rows can be sent to several ranges.
+
+``repartitionByRange`` hides its bounds. The cuts here balance work and never affect a result.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spendlab.operators.joins import shuffle_partitions
+
+# Ranges fall on tasks by hash, so it takes several per task to load the tasks evenly.
+_RANGES_PER_TASK = 8
+_SAMPLED_KEYS_PER_RANGE = 8
+
+
+def cut_points(keys: DataFrame) -> list:
+    """Pick ascending values of a one-column table that cut it into ranges of like size."""
+    ranges = _RANGES_PER_TASK * shuffle_partitions(keys.sparkSession)
+    keys = keys.toDF("key").dropna()
+    stride = 1 + keys.count() // (ranges * _SAMPLED_KEYS_PER_RANGE)
+    sample = keys.where(F.pmod(F.xxhash64("key"), F.lit(stride)) == 0).distinct().toArrow()
+    return sorted(sample["key"].to_pylist())[:: max(1, len(sample) // ranges)]
+
+
+def range_of(key: Column, cuts: Sequence) -> Column:
+    """Count the cuts at or below a key, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    table = F.lit(list(cuts))
+    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendlab.llm.batches import bounds_of
+from spendlab.llm.batches import bounds_of, rows_of
 from spendlab.llm.tokenizing import share_encoder
 from spendlab.operators.joins import shuffle_partitions
 from spendlab.sources import files
@@ -91,7 +91,7 @@ def read_records(spark: SparkSession, path: str, shuffle_seed: int | None = None
     folder = files.uri(spark, f"{path}/shards")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
+        for entry in rows_of(batches):
             with Shard(f"{folder}/{entry['name']}") as shard:
                 numbers = np.arange(len(shard))
                 if shuffle_seed is not None:
