@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from spendlab.jobs import JOBS
@@ -15,28 +15,33 @@ from spendlab.sources.schemas import SchemaError
 _SHOWN_ROWS = 100
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "spendlab",
+    purpose: str = "Analyse provider payments.",
+) -> None:
     """Run one job, and show the start of its result or save all of it."""
-    parser = _build_parser()
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
+    _add_commands(parser, jobs)
     options = vars(parser.parse_args(argv))
     name, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spendlab").setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(f"spendlab {name}"), **options)
+        result = jobs[name](build_session(f"{program} {name}"), **options)
     except SchemaError as error:
-        parser.exit(1, f"spendlab: {error}\n")
+        parser.exit(1, f"{program}: {error}\n")
     if save:
         result.write.parquet(save)
     else:
         result.show(_SHOWN_ROWS, truncate=40)
 
 
-def _build_parser() -> argparse.ArgumentParser:
+def _add_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> None:
     """Make a subcommand of each job, and an option of each of its keyword parameters."""
-    parser = argparse.ArgumentParser(prog="spendlab", description="Analyse provider payments.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -49,11 +54,10 @@ def _build_parser() -> argparse.ArgumentParser:
                 default=argparse.SUPPRESS,
                 help=f"default: {_as_json(parameter.default)}",
             )
-    return parser
 
 
 def _converter(parameter: inspect.Parameter) -> Callable[[str], Any]:
-    """Take folders as they are and all else as JSON, with objects filling a settings class."""
+    """Take texts as they are and all else as JSON, with objects filling a settings class."""
 
     def json_value(text: str) -> Any:
         value = json.loads(text)
@@ -61,7 +65,7 @@ def _converter(parameter: inspect.Parameter) -> Callable[[str], Any]:
             return dataclasses.replace(parameter.default, **value)
         return value
 
-    return str if parameter.name == "out_dir" else json_value
+    return str if parameter.annotation in (str, str | None) else json_value
 
 
 def _as_json(value: Any) -> str:

@@ -1,7 +1,8 @@
 """All batch and streaming jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,13 +37,18 @@ _MODULES = (
     monitors,
 )
 
-# A job is a public function of these modules that starts with the parameters (spark, data_dir).
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def find_jobs(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """Name the public functions of the modules that start with the parameters (spark, data_dir)."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = find_jobs(_MODULES)
