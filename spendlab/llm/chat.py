@@ -54,8 +54,9 @@ class ChatTemplate:
     learn_turn_end: bool = False
 
     def __post_init__(self):
-        if len(set(self.markers)) < 3 or any(len(m) < 2 or "\\" in m for m in self.markers):
-            raise ValueError("markers must differ, have two characters or more, and no backslash")
+        # Markers of this form can't overlap, so no text can complete one that stands beside it.
+        if len({marker for marker in self.markers if re.fullmatch(r"<[^<>\\]+>", marker)}) < 3:
+            raise ValueError("markers must be three different names in angle brackets")
 
     @property
     def markers(self) -> list[str]:

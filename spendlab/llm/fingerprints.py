@@ -53,15 +53,14 @@ class MinHash:
         """
         lowest_bits = sum(1 << at for at in range(0, _WORD_BITS, self.bits))
 
-        def add_differences(total: Column, number: Column) -> Column:
-            flips = _word(first, number).bitwiseXOR(_word(second, number))
-            return total + _bind(flips, lambda f: F.bit_count(any_flip(f).bitwiseAND(lowest_bits)))
-
-        def any_flip(flips: Column) -> Column:
+        def add_differing_bins(total: Column, flips: Column) -> Column:
             shifted = (F.shiftright(flips, by) for by in range(self.bits))
-            return reduce(lambda left, right: left.bitwiseOR(right), shifted)
+            any_flip = reduce(lambda left, right: left.bitwiseOR(right), shifted)
+            return total + F.bit_count(any_flip.bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(self._word_numbers(), F.lit(0), add_differences)
+        words = (_bind(fingerprint, self._unpacked) for fingerprint in (first, second))
+        flipped = F.zip_with(*words, lambda left, right: left.bitwiseXOR(right))
+        differing = F.aggregate(flipped, F.lit(0), add_differing_bins)
         estimate = 1 - differing / (self.bins * (1 - 2.0**-self.bits))
         return _bind(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
@@ -114,6 +113,15 @@ class MinHash:
 
         return F.unhex(F.array_join(F.transform(self._word_numbers(), hex_word), ""))
 
+    def _unpacked(self, fingerprint: Column) -> Column:
+        size = _WORD_BITS // 8
+
+        def word(number: Column) -> Column:
+            digits = F.hex(F.substring(fingerprint, number * size + 1, size))
+            return F.conv(digits, 16, 10).cast("long")
+
+        return F.transform(self._word_numbers(), word)
+
     def _word_numbers(self) -> Column:
         return F.sequence(F.lit(0), F.lit(self.bins * self.bits // _WORD_BITS - 1))
 
@@ -126,11 +134,6 @@ def with_fingerprints(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFram
     return docs.withColumn("fingerprint", minhash.fingerprint(F.col("text")))
 
 
-def _word(fingerprint: Column, number: Column) -> Column:
-    size = _WORD_BITS // 8
-    return F.conv(F.hex(F.substring(fingerprint, number * size + 1, size)), 16, 10).cast("long")
-
-
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once. Inside an array function Spark would do so for every element."""
     return F.transform(F.array(value), use)[0]

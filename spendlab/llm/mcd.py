@@ -85,9 +85,10 @@ def fit_mcd(
 def squared_distance(features: Sequence[str]) -> Column:
     """Give a row's squared Mahalanobis distance under the model columns beside it."""
     offsets = [f"(`{name}` - center[{at}])" for at, name in enumerate(features)]
+    size = len(features)
     whitened = (
-        " + ".join(f"whitening[{row * len(features) + at}] * {offsets[at]}" for at in range(row + 1))
-        for row in range(len(features))
+        " + ".join(f"whitening[{row * size + at}] * {offsets[at]}" for at in range(row + 1))
+        for row in range(size)
     )
     return reduce(add, (F.expr(coordinate) ** 2 for coordinate in whitened))
 

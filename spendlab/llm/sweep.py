@@ -19,7 +19,8 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     in order, an interval's start pushes its value and its end pops it. The order is cut into
     ranges that are swept in parallel, each with a copy of the intervals that reach into it.
     """
-    points, prefixes = (t.withColumn("key", F.col("key").cast("binary")) for t in (points, prefixes))
+    as_bytes = F.col("key").cast("binary")
+    points, prefixes = points.withColumn("key", as_bytes), prefixes.withColumn("key", as_bytes)
     cuts = cut_points(points.select("key").union(prefixes.select("key")))
     key, end = F.col("key"), F.concat("key", F.lit(_AFTER_ALL))
     own_range = range_of(key, cuts)

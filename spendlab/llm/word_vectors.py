@@ -41,7 +41,7 @@ _SHAPES = math.prod(_SHAPE_FIELDS)
 
 @dataclass(frozen=True)
 class WordVectors:
-    """One row per term, shapes first: its index vector plus its context vector, both of length 1."""
+    """One row per term, shapes first: its index vector plus its context vector, each of norm 1."""
 
     table: np.ndarray
 
@@ -73,7 +73,7 @@ class WordVectors:
         return 2 * self.table.shape[1]
 
     def pool(self, words: Words) -> np.ndarray:
-        """Give each text the mean vectors of its shapes and of its spellings; zeros without words."""
+        """Give each text the mean vectors of its shapes and spellings; zeros without words."""
         pooled = np.zeros((len(words.counts), 2, self.table.shape[1]))
         for kind, terms in enumerate(_terms(words, len(self.table) - _SHAPES)):
             for number, own in enumerate(split_rows(terms, words.bounds)):
