@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -16,8 +16,6 @@ _SALTED_HASH = "_salted_hash"
 # What a field is taken to cost in a join's hash table, apart from the bytes of a text.
 _FIELD_BYTES = 16
 
-# Beyond the commonest 200, a key holds at most a 200th of the rows.
-_HOT_KEYS = 200
 _HOT_KEY_SAMPLE = 0.01
 
 # Salts fall on tasks at random, so it takes several per task to load the tasks evenly.
@@ -29,6 +27,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the most bytes, as ``measure`` counts them, that a lookup is broadcast at."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def measure(table: DataFrame) -> tuple[int, int]:
     """Return the number of rows of a flat table, and about how many bytes they take in a join."""
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
@@ -50,20 +53,19 @@ def lookup_join(
     ``how`` is 'inner', 'left', 'semi' or 'anti'. Unless an earlier ``measure`` bounds its ``size``,
     the lookup is measured first, so it should be stored, cached or materialized. It is broadcast
     if it is under the session's ``spark.spendlab.maxBroadcastBytes``. Otherwise both sides are
-    shuffled, and the rows of the commonest keys are spread over many tasks.
+    shuffled, and the rows of every common key are spread over as many tasks as they would fill.
     """
     if unlike := [key for key in keys if rows.schema[key].dataType != lookup.schema[key].dataType]:
         raise TypeError(f"keys are hashed, so both sides need the same type for {unlike}")
     spark = rows.sparkSession
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(spark)
     if size is None:
         _, size = measure(lookup)
     if size <= limit:
         return _join(rows, F.broadcast(lookup), keys, how)
 
     key_hash, partitions = F.xxhash64(*keys), shuffle_partitions(spark)
-    is_hot = key_hash.isin(_commonest_key_hashes(rows, keys))
-    salts = F.when(is_hot, _SALTS_PER_TASK * partitions).otherwise(1)
+    salts = count_salts(rows, key_hash)
     salted = rows.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(row_salt(rows.columns, salts)))
     replicated = lookup.withColumn(_SALTED_HASH, F.explode(F.sequence(F.lit(0), salts - 1)))
     replicated = replicated.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(F.col(_SALTED_HASH)))
@@ -80,8 +82,16 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _commonest_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Estimate from a sample which keys to spread. A wrong guess never changes the result."""
-    counts = rows.sample(_HOT_KEY_SAMPLE, SEED).groupBy(F.xxhash64(*keys)).count()
-    commonest = counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(_HOT_KEYS)
-    return [key_hash for key_hash, _ in commonest]
+def count_salts(rows: DataFrame, key_hash: Column) -> Column:
+    """Give each key a number of salts in proportion to its rows, as a power of two.
+
+    Every key with over half a task's share is spread, so there are at most two per task. The
+    shares come from a sample; a wrong guess never changes a join's result.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    sample = rows.sample(_HOT_KEY_SAMPLE, SEED).select(key_hash.alias("key_hash"))
+    tasks = F.col("count") * partitions / max(sample.count(), 1)
+    hot = sample.groupBy("key_hash").count().where((F.col("count") > 1) & (tasks > 0.5))
+    classes = hot.groupBy(F.ceil(F.log2(tasks * _SALTS_PER_TASK))).agg(F.collect_list("key_hash"))
+    cases = (F.when(key_hash.isin(hashes), 2**power) for power, hashes in classes.collect())
+    return F.coalesce(*cases, F.lit(1))

@@ -5,19 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlab.columns import CLAIM_MONTH, FIGURES, PAID, PAYMENT_KEY, PERIOD
+from spendlab.columns import FIGURES, PAID, PAYMENT_KEY, PERIOD
 from spendlab.functions.amounts import finite
-from spendlab.functions.periods import split_period
 from spendlab.operators.features import with_period
 from spendlab.operators.joins import lookup_join
 from spendlab.sources.workspace import materialize
 
 
-def claim_year_partition() -> Column:
-    """Partition stored payments by claim year, with 0 for an unreadable one."""
-    return F.coalesce(split_period(F.col(CLAIM_MONTH))["year"], F.lit(0))
-
-
 def latest_line() -> Column:
     """Aggregate to the line sent last, ties to the larger id, as a struct with its figures."""
     return F.max(F.struct("sent_at", "line_id", *FIGURES))
@@ -35,15 +29,17 @@ def replace_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Da
     return untouched.unionByName(changes, allowMissingColumns=True)
 
 
-def apply_lines(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Merge materialized winning lines into rows that may stem from earlier lines.
+def new_winners(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Keep those of the materialized winning lines that would change the stored rows.
 
     A row of the extract, which has no ``line_id``, always gives way. An earlier line gives way
     only to one sent after it, so the order of merges doesn't matter and a repeat changes nothing.
     """
-    earlier = stored.where(F.isnotnull("line_id"))
-    rivals = lookup_join(earlier, winners.select(*PAYMENT_KEY), PAYMENT_KEY, "semi")
-    return replace_keys(stored, materialize(latest_lines(winners.unionByName(rivals))), PAYMENT_KEY)
+    sent = F.struct("sent_at", "line_id")
+    earlier = stored.where(F.isnotnull("line_id")).select(*PAYMENT_KEY, sent.alias("rival"))
+    rivals = materialize(lookup_join(earlier, winners.select(*PAYMENT_KEY), PAYMENT_KEY, "semi"))
+    contests = lookup_join(winners, rivals, PAYMENT_KEY, "left")
+    return contests.where(F.isnull("rival") | (sent > F.col("rival"))).drop("rival")
 
 
 def restatements(extract: DataFrame, winners: DataFrame) -> DataFrame:

@@ -4,72 +4,73 @@ The two jobs that write build on what ``out_dir`` holds. Run them again with the
 deliveries come in; lines may be repeated or out of order. A new extract needs a new folder.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlab.columns import NUMERIC_FEATURES, PAID, PAYMENT_COLUMNS, PAYMENT_KEY, PERIOD
 from spendlab.functions.periods import period_id
-from spendlab.operators.features import usable_features, with_period
+from spendlab.operators.features import usable_features
 from spendlab.operators.joins import lookup_join
-from spendlab.operators.merging import (
-    apply_lines,
-    claim_year_partition,
-    latest_lines,
-    replace_keys,
-    restatements,
-)
+from spendlab.operators.merging import latest_lines, new_winners, replace_keys, restatements
 from spendlab.operators.profiling import population_stability
 from spendlab.operators.volume import monthly_rollup, monthly_throughput
+from spendlab.sources.keyed import KeyedTable
+from spendlab.sources.monthly import claim_period, in_periods, monthly_copy, periods_of
 from spendlab.sources.tables import DELIVERIES, PAYMENTS
 from spendlab.sources.versioned import VersionedTable
 from spendlab.sources.workspace import materialize, output_path
 
 
-def merge_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """Upsert the delivered lines into a stored copy of the extract, and return that copy.
 
-    ``line_id`` names the line that a row stems from, and is null for a row of the extract.
+    ``line_id`` names the line that a row stems from, and is null for a row of the extract. Only
+    the first run writes the whole table. Later ones store just the lines that change it, until a
+    run with ``compact`` folds those in.
     """
     extract, lines = PAYMENTS.read(spark, data_dir), DELIVERIES.read(spark, data_dir)
     path = output_path(spark, data_dir, out_dir, "merge_deliveries")
-    table = VersionedTable(spark, path, claim_year_partition())
-    winners = materialize(latest_lines(lines))
+    table, winners = KeyedTable(spark, path, PAYMENT_KEY), materialize(latest_lines(lines))
     if table.exists():
-        table.upsert(winners, apply_lines)
+        table.upsert(materialize(new_winners(table.read(), winners)))
     else:
-        table.replace(replace_keys(extract, winners, PAYMENT_KEY))
+        table.upsert(replace_keys(extract, winners, PAYMENT_KEY))
+    if compact:
+        table.compact()
     return table.read().select(*PAYMENT_COLUMNS, "line_id")
 
 
 def refresh_monthly_throughput(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
-    """Update the stored monthly report, rebuilding only the months that deliveries touch.
+    """Update the stored monthly report, rebuilding only the months that deliveries change.
 
-    Keeps the tables ``report`` and ``lines``; the latter remembers the winners of earlier runs.
+    Keeps the tables ``extract``, a copy by month; ``lines``, the winners so far, which ``compact``
+    folds into one folder; and ``report``, marked with the version of ``lines`` that it covers.
+    Lines that a stopped run stored are therefore taken up by the next run, whatever it delivers.
     """
     extract, lines = PAYMENTS.read(spark, data_dir), DELIVERIES.read(spark, data_dir)
     path = output_path(spark, data_dir, out_dir, "refresh_monthly_throughput")
     report = VersionedTable(spark, f"{path}/report")
-    delivered = VersionedTable(spark, f"{path}/lines", claim_year_partition())
     if not report.exists():
         untouched = {"records_before": F.col("num_records"), "refreshed": F.lit(False)}
-        report.replace(monthly_throughput(monthly_rollup(extract)).withColumns(untouched))
+        report.replace(monthly_throughput(monthly_rollup(extract)).withColumns(untouched), mark=0)
 
+    delivered = KeyedTable(spark, f"{path}/lines", PAYMENT_KEY)
     winners = materialize(latest_lines(lines))
-    delivered.upsert(winners, apply_lines)
-
-    touched = _in_months_of(winners)
-    old_rows, new_rows = (with_period(rows).where(touched) for rows in (extract, delivered.read()))
-    rebuilt = monthly_throughput(monthly_rollup(replace_keys(old_rows, new_rows, PAYMENT_KEY)))
-
-    stored = report.read()
-    refreshed = (
-        lookup_join(rebuilt, stored.select(*PERIOD, "records_before"), PERIOD, "left")
-        .fillna({"records_before": 0})
-        .withColumn("refreshed", F.lit(True))
-    )
-    report.replace(stored.where(~touched).unionByName(refreshed))
+    if delivered.exists():
+        winners = materialize(new_winners(delivered.read(), winners))
+    delivered.upsert(winners)
+    if compact:
+        delivered.compact()
+
+    if periods := periods_of(delivered.written_since(report.mark())):
+        by_month = monthly_copy(extract.select(*PAYMENT_KEY, PAID), f"{path}/extract")
+        changes = materialize(delivered.read().where(claim_period().isin(periods)))
+        merged = replace_keys(in_periods(by_month, periods), changes, PAYMENT_KEY)
+        report.replace(_with_months_rebuilt(report.read(), merged, periods), delivered.version())
     return report.read()
 
 
@@ -86,7 +87,11 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return population_stability(usable_features(extract), usable_features(lines), variables)
 
 
-def _in_months_of(lines: DataFrame) -> Column:
-    """Test for a period that one of the lines has. Six characters allow only so many periods."""
-    month = period_id(F.col("year"), F.col("month"))
-    return month.isin([row[0] for row in with_period(lines).select(month).distinct().collect()])
+def _with_months_rebuilt(report: DataFrame, merged: DataFrame, periods: list[int]) -> DataFrame:
+    rebuilt = monthly_throughput(monthly_rollup(merged))
+    refreshed = (
+        lookup_join(rebuilt, report.select(*PERIOD, "records_before"), PERIOD, "left")
+        .fillna({"records_before": 0})
+        .withColumn("refreshed", F.lit(True))
+    )
+    return report.where(~period_id(*map(F.col, PERIOD)).isin(periods)).unionByName(refreshed)

@@ -1,107 +1,95 @@
-"""A Parquet table that can be updated while it is read, and survives a stop at any point."""
+"""Parquet tables that can be updated while they are read, and survive a stop at any point."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendlab.sources import files
-from spendlab.sources.tables import inline_table
 
-_PART = "part"
+
+@dataclass(frozen=True)
+class Ledger:
+    """Numbered JSON entries in a folder, of which the last one holds.
+
+    Write data to a new folder first and name it in an entry last, and nobody can see it half done.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def version(self) -> int:
+        """Count the entries."""
+        names = files.list_sizes(self.spark, self.folder)
+        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+
+    def latest(self) -> dict:
+        """Read the last entry."""
+        if not (version := self.version()):
+            raise FileNotFoundError(f"{self.folder} records no finished write")
+        return files.read_json(self.spark, self._path(version))
+
+    def append(self, entry: dict) -> None:
+        """Add an entry, whole or not at all."""
+        files.create_json(self.spark, self._path(self.version() + 1), entry)
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/{version:09d}.json"
 
 
 class VersionedTable:
-    """An update writes new folders, then a numbered list of the folders that make up the table.
+    """A table whose ledger lists the folders that make it up.
 
-    Until that list appears, readers see the previous version. ``partition`` is a non-null integer
-    of few values that a row's key determines; an upsert rewrites only the partitions it touches.
-    One writer at a time is assumed. Nothing is deleted: ``unused_folders`` says what may be.
+    Each version can carry a ``mark`` that says how much input it covers. One writer at a time is
+    assumed. Nothing is deleted: ``unused_folders`` says what may be.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._is_partitioned = partition is not None
-        self._partition = partition if self._is_partitioned else F.lit(0)
+        self._ledger = Ledger(spark, f"{path}/versions")
+
+    def version(self) -> int:
+        """Count the completed updates."""
+        return self._ledger.version()
 
     def exists(self) -> bool:
         """Test whether a version was ever completed."""
-        return self._latest_version() > 0
+        return self.version() > 0
+
+    def mark(self) -> int | None:
+        """Return the mark of the latest version, if there is one."""
+        return self._ledger.latest()["mark"] if self.exists() else None
 
     def read(self) -> DataFrame:
         """Read the latest version. Later updates don't affect the result."""
-        manifest = self._manifest()
-        return self._scan(manifest["schema"], manifest["folders"].values())
+        entry = self._ledger.latest()
+        return self._scan(entry, entry["folders"])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole table."""
-        self._commit(rows, {}, self._latest_version())
-
-    def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    def replace(
+        self, rows: DataFrame, mark: int | None = None, partition_by: str | None = None
     ) -> None:
-        """Replace the partitions that the changes fall in by ``merge(their rows, changes)``.
-
-        The changes are read more than once, so they should be cached or materialized.
-        """
-        if not self.exists():
-            self.replace(changes)
-            return
-        manifest = self._manifest()
-        kept = dict(manifest["folders"])
-        parts = [str(part) for (part,) in changes.select(self._partition).distinct().collect()]
-        touched = [kept.pop(part) for part in parts if part in kept]
-        if parts:
-            merged = merge(self._scan(manifest["schema"], touched), changes)
-            self._commit(merged, kept, manifest["version"])
+        """Make the rows the whole table."""
+        self._commit([], rows, mark, partition_by)
 
     def unused_folders(self) -> list[str]:
         """List the folders that the latest version doesn't need, for a retention job to remove."""
-        used = set(self._manifest()["folders"].values())
-        writes = files.list_sizes(self._spark, f"{self._path}/data")
-        folders = (folder for write in writes for folder in self._folders_of(write).values())
-        return sorted(f"{self._path}/{folder}" for folder in folders if folder not in used)
-
-    def _commit(self, rows: DataFrame, kept: dict[str, str], previous: int) -> None:
-        write = uuid.uuid4().hex
-        # A small report is gathered into few files; a large table is written without a shuffle.
-        sized = rows if self._is_partitioned else rows.hint("rebalance")
-        parted = sized.withColumn(_PART, self._partition)
-        parted.write.parquet(f"{self._path}/data/{write}", partitionBy=_PART)
-        manifest = {
-            "version": previous + 1,
-            "schema": rows.schema.jsonValue(),
-            "folders": {**kept, **self._folders_of(write)},
-        }
-        files.create_json(self._spark, self._manifest_path(previous + 1), manifest)
-
-    def _folders_of(self, write: str) -> dict[str, str]:
-        prefix = f"{_PART}="
-        return {
-            name.removeprefix(prefix): f"data/{write}/{name}"
-            for name in files.list_sizes(self._spark, f"{self._path}/data/{write}")
-            if name.startswith(prefix)
-        }
-
-    def _scan(self, schema_json: dict, folders: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(schema_json)
-        paths = [f"{self._path}/{folder}" for folder in folders]
-        if not paths:
-            return inline_table(self._spark, [], schema.toDDL())
-        return self._spark.read.schema(schema).parquet(*paths)
-
-    def _manifest(self) -> dict:
-        version = self._latest_version()
-        if version == 0:
-            raise FileNotFoundError(f"no table was stored at {self._path}")
-        return files.read_json(self._spark, self._manifest_path(version))
-
-    def _latest_version(self) -> int:
-        names = files.list_sizes(self._spark, f"{self._path}/versions")
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        present = files.list_sizes(self._spark, f"{self._path}/data").keys()
+        return sorted(map(self._folder, present - set(self._ledger.latest()["folders"])))
+
+    def _commit(
+        self, kept: list[str], rows: DataFrame, mark: int | None, partition_by: str | None = None
+    ) -> None:
+        name = uuid.uuid4().hex
+        rows.write.parquet(self._folder(name), partitionBy=partition_by)
+        entry = {"folders": [*kept, name], "mark": mark, "schema": rows.schema.jsonValue()}
+        self._ledger.append(entry)
+
+    def _scan(self, entry: dict, folders: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(entry["schema"]))
+        return reader.parquet(*map(self._folder, folders))
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self._path}/versions/{version:09d}.json"
+    def _folder(self, name: str) -> str:
+        return f"{self._path}/data/{name}"

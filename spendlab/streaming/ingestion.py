@@ -7,7 +7,7 @@ from spendlab.columns import FIGURES, LABEL, PAYMENT_KEY, PERIOD, PREDICTION
 from spendlab.models.linear import fit_linear_numeric
 from spendlab.models.store import load_linear, save_linear
 from spendlab.operators.features import engineer_features, rejection_reason, usable_features
-from spendlab.operators.merging import claim_year_partition, latest_line
+from spendlab.operators.merging import latest_line
 from spendlab.operators.sampling import on_side, split_rows
 from spendlab.sources import files
 from spendlab.sources.tables import DELIVERIES, PAYMENTS
@@ -51,7 +51,7 @@ def stream_latest_payments(
         .select(*PAYMENT_KEY, *(f"line.{name}" for name in (*FIGURES, "line_id")), "num_lines")
     )
     path = output_path(spark, data_dir, out_dir, "stream_latest_payments")
-    return keep_current(latest, PAYMENT_KEY, path, pace, claim_year_partition())
+    return keep_current(latest, PAYMENT_KEY, path, pace)
 
 
 def stream_score_deliveries(

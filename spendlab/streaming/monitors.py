@@ -1,5 +1,8 @@
 """Streams that keep small reports current."""
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,14 +12,15 @@ from spendlab.functions.amounts import finite
 from spendlab.functions.metrics import r_squared, residual, rmse
 from spendlab.functions.periods import month_number, utc_date
 from spendlab.operators.features import with_period
-from spendlab.operators.joins import lookup_join
+from spendlab.operators.joins import broadcast_limit, lookup_join, measure
 from spendlab.operators.residuals import scored_entries
 from spendlab.operators.volume import flag_high_volume, monthly_rollup, monthly_volume
+from spendlab.sources.monthly import in_periods, monthly_copy, periods_of
 from spendlab.sources.tables import DELIVERIES, PAYMENTS, PREDICTIONS
+from spendlab.sources.versioned import VersionedTable
 from spendlab.sources.workspace import materialize, output_path
 from spendlab.streaming.appended import AppendedTable
 from spendlab.streaming.dedup import first_arrivals
-from spendlab.streaming.keyed import KeyedTable
 from spendlab.streaming.runner import CATCH_UP, Pace, for_each_batch, keep_current, read_stream
 
 # A line is backdated if its claim month lies more than this many months before it was sent.
@@ -76,19 +80,24 @@ def stream_volume_anomalies(
 ) -> DataFrame:
     """Keep the high-volume month flags current as new payment keys join the extract's history.
 
-    One month's growth moves the threshold for all, so every batch flags all months anew.
+    One month's growth moves the threshold for all, so every batch flags all months anew. The
+    extract is read only by the first run, which stores its monthly counts and its distinct keys.
     """
     extract = PAYMENTS.read(spark, data_dir)
     delivered_keys = read_stream(spark, DELIVERIES, data_dir, pace).select(*PAYMENT_KEY)
     path = output_path(spark, data_dir, out_dir, "stream_volume_anomalies")
-    history = materialize(monthly_volume(monthly_rollup(extract)))
+    counted = VersionedTable(spark, f"{path}/history")
+    if not counted.exists():
+        counted.replace(monthly_volume(monthly_rollup(extract)))
+    history = counted.read()
+    known_keys = monthly_copy(_hashed_keys(extract).distinct(), f"{path}/keys", ["key_hash"])
     added_schema = StructType.fromDDL("year int, month int, added_records long")
     added = AppendedTable(spark, f"{path}/added", added_schema)
-    report = KeyedTable(spark, f"{path}/table", PERIOD)
+    report = VersionedTable(spark, f"{path}/table")
 
     def update(keys: DataFrame, number: int) -> None:
-        added.append(_count_absent_keys(keys, extract), number)
-        report.main.replace(_flag_months(history, added.read()))
+        added.append(count_absent_keys(keys, known_keys), number)
+        report.replace(_flag_months(history, added.read()))
 
     for_each_batch(first_arrivals(delivered_keys, PAYMENT_KEY), update, path, pace)
     return report.read() if report.exists() else _flag_months(history, added.read())
@@ -112,15 +121,31 @@ def stream_run_error(
     return keep_current(days, ["run_id", "scored_date"], path, pace)
 
 
-def _count_absent_keys(keys: DataFrame, extract: DataFrame) -> DataFrame:
-    """Count per month the distinct keys that the extract lacks.
+def count_absent_keys(keys: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """Count per month the cached, distinct keys that a monthly copy, sorted by hash, lacks.
 
-    Subtracting the keys that it has lets the extract be scanned against the batch, where an
-    anti-join would have to shuffle the whole extract for every batch.
+    Subtracting the keys that it has lets the copy be scanned against the batch, where an anti-join
+    would shuffle it. Only the batch's months are read. A batch too large to broadcast goes in
+    slices of hashes, and Parquet's statistics narrow each scan to its slice.
     """
-    present = lookup_join(extract.select(*PAYMENT_KEY), keys, PAYMENT_KEY, "semi").distinct()
-    signed = keys.withColumn("sign", F.lit(1)).union(present.withColumn("sign", F.lit(-1)))
-    return with_period(signed).groupBy(*PERIOD).agg(F.sum("sign").alias("added_records"))
+    keys, limit = _hashed_keys(keys), broadcast_limit(keys.sparkSession)
+    touched = in_periods(known_keys, periods_of(keys))
+    slices = max(1, math.ceil(2 * measure(keys)[1] / limit)) if limit > 0 else 1
+    signed = _count_by_month(keys, 1)
+    for low, end in pairwise(2**64 * step // slices - 2**63 for step in range(slices + 1)):
+        in_slice = F.col("key_hash").between(low, end - 1)
+        present = lookup_join(touched.where(in_slice), keys.where(in_slice), PAYMENT_KEY, "semi")
+        # Finishing each slice before the next keeps one broadcast alive at a time.
+        signed = materialize(signed.union(_count_by_month(present, -1)))
+    return signed.groupBy(*PERIOD).agg(F.sum("keys").alias("added_records"))
+
+
+def _hashed_keys(rows: DataFrame) -> DataFrame:
+    return rows.select(*PAYMENT_KEY, F.xxhash64(*PAYMENT_KEY).alias("key_hash"))
+
+
+def _count_by_month(keys: DataFrame, sign: int) -> DataFrame:
+    return with_period(keys).groupBy(*PERIOD).agg((sign * F.count("*")).alias("keys"))
 
 
 def _flag_months(history: DataFrame, added: DataFrame) -> DataFrame:

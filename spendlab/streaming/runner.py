@@ -6,13 +6,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendlab.sources import files
+from spendlab.sources.keyed import KeyedTable
+from spendlab.sources.schemas import conform
 from spendlab.sources.tables import InputTable
 from spendlab.sources.workspace import cached, is_single_machine
-from spendlab.streaming.keyed import KeyedTable
 
 logger = logging.getLogger(__name__)
 
@@ -36,30 +37,35 @@ class Pace:
     Attributes:
         files_per_batch: The most files in one batch; by default all that are waiting.
         interval: Such as ``"5 minutes"``, to keep watching for files rather than stop.
+        compact_every: After so many batches, the changes to an upserted table are folded in.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    compact_every: int = 100
 
 
 CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, table: InputTable, data_dir: str, pace: Pace) -> DataFrame:
-    """Read a table's files as they appear, with its declared schema."""
-    path = table.path(data_dir)
-    if spark.read.schema(table.schema).parquet(path).inputFiles():
-        # A declared schema would read a missing column as nulls, so the stored one is checked.
-        table.read(spark, data_dir)
+    """Read a table's files as they appear, with its declared schema.
+
+    Files that are already there are validated and cast as in a batch read, and set the stored
+    types that later files must have too.
+    """
+    path, stored = table.path(data_dir), table.schema
+    if spark.read.schema(stored).parquet(path).inputFiles():
+        stored = spark.read.parquet(path).schema
     if files.is_file(spark, path):
         # The file source wants a folder or a pattern, and this pattern matches just the file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     # By default, a file that turns up with a time a week before the newest one would be skipped.
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(stored).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(path).select(table.schema.names)
+    return conform(reader.parquet(path), table.schema)
 
 
 def for_each_batch(
@@ -80,16 +86,18 @@ def for_each_batch(
     _run(stream.sparkSession, writer.option("checkpointLocation", f"{path}/checkpoint"), pace)
 
 
-def keep_current(
-    totals: DataFrame, keys: Sequence[str], path: str, pace: Pace, partition: Column | None = None
-) -> DataFrame:
-    """Upsert a streaming aggregate into ``<path>/table`` after each batch, and return the table.
-
-    The rows are totals, not differences, so storing a batch twice does no harm.
-    """
+def keep_current(totals: DataFrame, keys: Sequence[str], path: str, pace: Pace) -> DataFrame:
+    """Upsert a streaming aggregate into ``<path>/table`` after each batch, and return the table."""
     spark = totals.sparkSession
-    table = KeyedTable(spark, f"{path}/table", keys, partition)
-    for_each_batch(totals, lambda changes, _: table.upsert(changes), path, pace)
+    table = KeyedTable(spark, f"{path}/table", keys)
+
+    def store(changes: DataFrame, number: int) -> None:
+        if table.mark() != number:
+            table.upsert(changes, mark=number)
+        if (number + 1) % pace.compact_every == 0:
+            table.compact()
+
+    for_each_batch(totals, store, path, pace)
     return table.read() if table.exists() else spark.createDataFrame([], totals.schema)
 
 

@@ -8,19 +8,24 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from spendlab.columns import NUMERIC_FEATURES
+from spendlab.columns import CLAIMS, NUMERIC_FEATURES, PAID
 from spendlab.concurrency import for_each
 from spendlab.jobs import JOBS
 from spendlab.plans import common_sql
+from spendlab.plans.deliveries import merge_deliveries, refresh_monthly_throughput
 from spendlab.plans.exports import export_volume_reports
 from spendlab.sources import files
+from spendlab.sources.keyed import KeyedTable
 from spendlab.sources.schemas import SchemaError
 from spendlab.sources.tables import DELIVERIES, PAYMENTS, PREDICTIONS, inline_table
-from spendlab.sources.versioned import VersionedTable
-from spendlab.streaming import keyed
 from spendlab.streaming.appended import AppendedTable
-from spendlab.streaming.ingestion import stream_delivery_features, stream_score_deliveries
+from spendlab.streaming.ingestion import (
+    stream_delivery_features,
+    stream_latest_payments,
+    stream_score_deliveries,
+)
 from spendlab.streaming.monitors import stream_run_error, stream_volume_anomalies
 from spendlab.streaming.runner import Pace
 from tests import made_up
@@ -58,6 +63,22 @@ def deliver(data_dir, half):
             os.utime(path, (1e9, 1e9))
 
 
+def data_files(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def rows_added(spark, files_before, files_after):
+    assert files_before.items() < files_after.items()
+    return spark.read.parquet(*map(str, files_after.keys() - files_before.keys())).count()
+
+
+def spoil(paths):
+    """Deliberately corrupt stored files, so that reading any of them fails."""
+    assert paths
+    for path in paths:
+        path.write_bytes(b"not to be read")
+
+
 def stop_after(monkeypatch, owner, name):
     """Let a storing function do its work, and then fail as if the job had been killed."""
     original = getattr(owner, name)
@@ -142,6 +163,26 @@ def test_stream_refuses_files_of_another_schema(spark, data_dir):
         stream_delivery_features(spark, data_dir)
 
 
+def test_a_stream_casts_other_numeric_types_as_a_batch_read_does(spark, data_dir):
+    lines = inline_table(spark, [line(1, 0, payment(paid=12.5))], DELIVERIES.schema.toDDL())
+    retyped = {PAID: F.col(PAID).cast("decimal(18,2)"), CLAIMS: F.col(CLAIMS).cast("short")}
+    lines.withColumns(retyped).write.parquet(DELIVERIES.path(data_dir))
+    assert stream_delivery_features(spark, data_dir).first().paid_per_claim == 3.125
+
+
+def test_a_batch_for_a_new_month_reads_no_keys_of_the_extract(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "data", payments=[payment("2024-01")])
+    folder = DELIVERIES.path(data_dir)
+    write_parquet(f"{folder}/a.parquet", DELIVERIES, [line(1, 0, payment("2024-01"))])
+    stream_volume_anomalies(spark, data_dir, out_dir)
+
+    spoil(data_files(out_dir / "stream_volume_anomalies" / "keys"))
+    write_tables(data_dir, payments=[])
+    write_parquet(f"{folder}/b.parquet", DELIVERIES, [line(2, 0, payment("2025-01"))])
+    months = stream_volume_anomalies(spark, data_dir, out_dir).collect()
+    assert_same_rows(months, [(2024, 1, 0, 1, 0), (2025, 1, 1, 1, 0)])
+
+
 def test_a_flag_is_cleared_when_another_month_outgrows_it(spark, tmp_path, out_dir):
     history = [payment(f"2024-0{month}") for month in range(1, 9)] + [payment("2024-01")] * 5
     data_dir = write_tables(tmp_path / "data", payments=history)
@@ -162,23 +203,69 @@ def test_overlapping_batches_equal_a_single_merge(spark, data_dir, out_dir, odd_
     JOBS[name](spark, write_tables(data_dir, deliveries=lines[150:]), out_dir)
     write_tables(data_dir, deliveries=lines[:180])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        stop_after(patch, VersionedTable, "upsert")
+        stop_after(patch, KeyedTable, "upsert")
         JOBS[name](spark, data_dir, out_dir)
     assert_matches_sql(JOBS[name](spark, data_dir, out_dir), odd_dir, statement_of(name))
 
 
-def test_a_large_keyed_table_is_not_rewritten_for_every_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "_SMALL_TABLE_ROWS", 5)
-    table = keyed.KeyedTable(spark, str(tmp_path), ["id"])
-    expected, main_versions = {}, set()
-    batches = [range(8), [0, None], [8, None], [1, 9], [1, 2], [1, 2]]
-    for number, ids in enumerate(batches):
-        changes = dict.fromkeys(ids, number)
-        table.upsert(inline_table(spark, changes.items(), "id int, batch int"))
-        expected |= changes
-        assert_same_rows(table.read().collect(), expected.items())
-        main_versions.add(frozenset(table.main.read().inputFiles()))
-    assert len(main_versions) == 2
+def test_a_merge_writes_only_what_changes_and_nothing_on_a_replay(spark, data_dir, out_dir):
+    def merge(lines, **options):
+        write_tables(data_dir, deliveries=lines)
+        merged = merge_deliveries(spark, data_dir, out_dir, **options)
+        assert_matches_sql(merged, data_dir, statement_of("merge_deliveries"))
+        return data_files(out_dir)
+
+    base = merge(ROWS["deliveries"])
+    assert merge(ROWS["deliveries"]) == base
+
+    one_more = [*ROWS["deliveries"], line(9999, 500, payment(paid=1.0))]
+    assert rows_added(spark, base, merge(one_more)) == 1
+    merge(one_more, compact=True)
+
+
+def test_a_stream_stores_a_batch_beside_its_table_and_only_once(spark, data_dir, out_dir):
+    table = out_dir / "stream_latest_payments" / "table"
+    deliver(data_dir, 0)
+    stream_latest_payments(spark, data_dir, out_dir)
+    base = data_files(table)
+
+    one_more = [line(9999, 500, payment())]
+    write_parquet(f"{DELIVERIES.path(data_dir)}/b.parquet", DELIVERIES, one_more)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_after(patch, files, "create_json")
+        stream_latest_payments(spark, data_dir, out_dir)
+    stream_latest_payments(spark, data_dir, out_dir)
+    assert rows_added(spark, base, data_files(table)) == 1
+
+    deliver(data_dir, 1)
+    latest = stream_latest_payments(spark, data_dir, out_dir, Pace(compact_every=3))
+    assert_matches_sql(latest, data_dir, statement_of("stream_latest_payments"))
+    assert len({Path(name).parent for name in latest.inputFiles()}) == 1
+
+
+def test_a_refresh_takes_up_a_stopped_batch_and_reads_only_changed_months(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "data", payments=[payment(f"2024-0{m}") for m in (1, 2, 3)])
+
+    def refresh(*lines):
+        write_tables(data_dir, deliveries=lines)
+        return refresh_monthly_throughput(spark, data_dir, out_dir).collect()
+
+    refresh(line(1, 0, payment("2024-03", 7.0)))
+    spoil(list(out_dir.rglob("claim_period=2024003/*.parquet")))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after(patch, KeyedTable, "upsert")
+        refresh(*(line(m, 0, payment(f"2024-0{m}", 200.0, "new")) for m in (1, 2)))
+
+    february = line(4, 0, payment("2024-02", 0.0))
+    expected = [
+        (2024, 1, 2, 2, 150.0, 1, True),
+        (2024, 2, 2, 2, 100.0, 1, True),
+        (2024, 3, 1, 1, 7.0, 1, True),
+    ]
+    assert_same_rows(refresh(february), expected)
+    stored = data_files(out_dir)
+    assert_same_rows(refresh(february), expected)
+    assert data_files(out_dir) == stored
 
 
 def test_volume_export_redoes_only_unfinished_or_outdated_reports(spark, data_dir, out_dir):
