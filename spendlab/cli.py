@@ -10,6 +10,7 @@ from typing import Any
 
 from spendlab.jobs import JOBS
 from spendlab.session import build_session
+from spendlab.sources.mapping import MappedPath
 from spendlab.sources.schemas import SchemaError
 
 _SHOWN_ROWS = 100
@@ -26,6 +27,8 @@ def main(
     _add_commands(parser, jobs)
     options = vars(parser.parse_args(argv))
     name, save = options.pop("job"), options.pop("save")
+    if "map" in options:
+        options["data_dir"] = MappedPath(options["data_dir"], options.pop("map"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spendlab").setLevel(logging.INFO)
     try:
@@ -47,6 +50,13 @@ def _add_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable])
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of input tables, or a .parquet table")
         command.add_argument("--save", metavar="PATH", help="write the result as new Parquet")
+        if jobs is JOBS:
+            command.add_argument(
+                "--map",
+                type=json.loads,
+                default=argparse.SUPPRESS,
+                help='the extract\'s own column names, as in {"paid": "amount"}',
+            )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),

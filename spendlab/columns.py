@@ -13,9 +13,21 @@ PAYMENT_KEY = (PROVIDER, SERVICING_PROVIDER, CODE, CLAIM_MONTH)
 FIGURES = (BENEFICIARIES, CLAIMS, PAID)
 PAYMENT_COLUMNS = PAYMENT_KEY + FIGURES
 
-# A row's offset in its Parquet file. It tells copies apart, however the file is split into tasks.
+# Each working name, and the column of the published extract that it stands for. An extract with
+# other names needs only these six, and may map its servicing provider as well.
+WORKING_NAMES = {
+    "provider_id": PROVIDER,
+    "procedure_code": CODE,
+    "claim_month": CLAIM_MONTH,
+    "beneficiaries": BENEFICIARIES,
+    "claim_count": CLAIMS,
+    "paid": PAID,
+}
+OPTIONAL_WORKING_NAMES = {"servicing_provider_id": SERVICING_PROVIDER}
+
+# A hash of a row's file name and offset. It tells copies apart, however files are split into tasks.
 SOURCE_ROW = "source_row"
-# A hash of a row's values and offset, from which the tree models make their random draws.
+# A hash of a row's values and source row, from which the tree models make their random draws.
 ROW_ID = "row_id"
 
 PERIOD = ("year", "month")

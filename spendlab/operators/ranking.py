@@ -7,34 +7,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlab.functions.vectors import constant_array
+from spendlab.operators.ranges import Ranges
 from spendlab.sources.workspace import materialize
 
 # monotonically_increasing_id keeps a row's offset within its partition in this many low bits.
 _OFFSET_BITS = 33
 
+_LEAST_ROWS_PER_RANGE = 4096
+
+# Up to this k, Spark itself cuts each group before the shuffle.
+_LARGEST_EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_k(
     rows: DataFrame, order: Sequence[Column | str], k: int = 10, within: Sequence[str] = ()
 ) -> DataFrame:
     """Keep the first ``k`` rows in an order, overall or per group, and add their ``rank``.
 
-    Spark plans this so that each task passes on only its own first ``k`` rows of a group.
+    Each task passes on only its own first ``k`` rows of a group.
     """
-    rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    def first_k(candidates: DataFrame, *groups: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    if not within:
+        rows = rows.orderBy(*order).limit(k)
+    elif k > int(rows.sparkSession.conf.get(_LARGEST_EARLY_CUT_SETTING)):
+        rows = first_k(rows, *within, F.spark_partition_id())
+    return first_k(rows, *within)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows across partitions and add their ``position``, counted from 1.
+    """Sort derived rows across partitions and add their ``position``, counted from 1.
 
-    Each range of the order is numbered on its own and then shifted by the sizes of the ranges
-    before it. Rows that tie share a range, so end the order with a column that parts them.
+    The rows are computed once and checkpointed. Each range of the order is numbered on its own
+    and then shifted by the sizes of the ranges before it. Rows that tie share a range, so end the
+    order with a column that parts them.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = materialize(ranges.withColumn("position", F.monotonically_increasing_id()))
-    range_id = F.shiftright("position", _OFFSET_BITS).cast("int")
-    offset = F.col("position") % 2**_OFFSET_BITS
+    start = _range_start(numbered, F.shiftright("position", _OFFSET_BITS).cast("int"))
+    return numbered.withColumn("position", start + F.col("position") % 2**_OFFSET_BITS)
+
+
+def sort_stored(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Like ``with_position``, for a stored table and an ascending order, but without a copy.
+
+    The ranges are fixed and counted by scanning the table, so its rows move only once.
+    """
+    ranges = Ranges.of(rows.select(F.struct(*order)), _LEAST_ROWS_PER_RANGE)
+    ranged = rows.withColumn("position", ranges.number(F.struct(*order)))
+    start = _range_start(ranged, F.col("position"))
+    ordered = ranges.deal(ranged, "position").sortWithinPartitions(*order)
+    return ordered.withColumn("position", start + F.monotonically_increasing_id() % 2**_OFFSET_BITS)
+
 
-    sizes = dict(numbered.groupBy(range_id).count().collect())
+def _range_start(rows: DataFrame, range_id: Column) -> Column:
+    sizes = dict(rows.groupBy(range_id).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    return numbered.withColumn("position", constant_array(starts, "long")[range_id] + offset)
+    return constant_array(starts, "long")[range_id]

@@ -3,23 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
-
-from spendlab.columns import (
-    BENEFICIARIES,
-    CLAIM_MONTH,
-    CLAIMS,
-    CODE,
-    PAID,
-    PAYMENT_COLUMNS,
-    PAYMENT_KEY,
-    PERIOD,
-    PROVIDER,
-    SOURCE_ROW,
-)
+from pyspark.sql import functions as F
+
+from spendlab.columns import PAYMENT_COLUMNS, PAYMENT_KEY, PERIOD, SOURCE_ROW, WORKING_NAMES
 from spendlab.functions.buckets import SEED
 from spendlab.operators.features import engineer_features, with_period
-from spendlab.operators.ranking import with_position
+from spendlab.operators.ranking import sort_stored
 from spendlab.operators.sampling import (
     SAMPLE_FRACTION,
     TRAIN_FRACTION,
@@ -28,20 +17,11 @@ from spendlab.operators.sampling import (
     split_rows,
 )
 from spendlab.sources.csv_files import export_rows
-from spendlab.sources.parquet import scan_parquet, store_parquet
+from spendlab.sources.mapping import MappedPath
+from spendlab.sources.parquet import store_parquet
 from spendlab.sources.tables import PAYMENTS
 from spendlab.sources.workspace import output_path
 
-# Each working name, and the column of the published extract that it stands for.
-WORKING_NAMES = {
-    "provider_id": PROVIDER,
-    "procedure_code": CODE,
-    "claim_month": CLAIM_MONTH,
-    "beneficiaries": BENEFICIARIES,
-    "claim_count": CLAIMS,
-    "paid": PAID,
-}
-
 
 def load_payments(
     spark: SparkSession, data_dir: str, columns: Mapping[str, str] | None = None
@@ -50,14 +30,8 @@ def load_payments(
 
     ``columns`` maps working names to the source's columns where those are called differently.
     """
-    if unknown := set(columns or {}) - set(WORKING_NAMES):
-        raise ValueError(f"unknown working names: {sorted(unknown)}")
-    sources = {**WORKING_NAMES, **(columns or {})}
-    fields = [
-        StructField(sources[name], PAYMENTS.schema[usual].dataType)
-        for name, usual in WORKING_NAMES.items()
-    ]
-    return scan_parquet(spark, PAYMENTS.path(data_dir), StructType(fields)).toDF(*WORKING_NAMES)
+    payments = PAYMENTS.read(spark, MappedPath(data_dir, columns or {}))
+    return payments.select([F.col(usual).alias(name) for name, usual in WORKING_NAMES.items()])
 
 
 def preview_payments(spark: SparkSession, data_dir: str, num_rows: int = 5) -> DataFrame:
@@ -104,7 +78,7 @@ def sorted_payments(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     payments = with_period(PAYMENTS.read_numbered(spark, data_dir))
     order = [*PERIOD, *PAYMENT_COLUMNS]
-    numbered = with_position(payments, [*order, SOURCE_ROW]).select("position", *order)
+    numbered = sort_stored(payments, [*order, SOURCE_ROW]).select("position", *order)
     return store_parquet(numbered, output_path(spark, data_dir, out_dir, "sorted_payments"))
 
 

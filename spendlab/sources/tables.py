@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendlab.columns import SOURCE_ROW
+from spendlab.sources.mapping import MappedPath, map_columns
 from spendlab.sources.parquet import scan_parquet
 from spendlab.sources.schemas import DELIVERY_SCHEMA, PAYMENT_SCHEMA, PREDICTION_SCHEMA, RUN_SCHEMA
 
@@ -27,12 +28,14 @@ class InputTable:
         return folder if folder.endswith(".parquet") else f"{folder}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read and validate the table."""
+        """Read and validate the table; the extract through its mapping, if the path has one."""
+        if self is PAYMENTS and isinstance(data_dir, MappedPath):
+            return map_columns(spark.read.parquet(self.path(data_dir)), data_dir.columns)
         return scan_parquet(spark, self.path(data_dir), self.schema)
 
     def read_numbered(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table with ``source_row``, for work that must tell copies apart."""
-        return self.read(spark, data_dir).withColumn(SOURCE_ROW, F.col("_metadata.row_index"))
+        return with_source_row(self.read(spark, data_dir))
 
 
 PAYMENTS = InputTable("provider_payments", PAYMENT_SCHEMA)
@@ -41,6 +44,11 @@ PREDICTIONS = InputTable("prediction_log", PREDICTION_SCHEMA)
 RUNS = InputTable("model_runs", RUN_SCHEMA)
 
 
+def with_source_row(rows: DataFrame) -> DataFrame:
+    """Add ``source_row`` to rows that come straight from Parquet files."""
+    return rows.withColumn(SOURCE_ROW, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+
+
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Make a table of literal rows. Going through Arrow spares starting Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlab.operators.distribution import exact_quantiles, running_total
-from spendlab.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
-from spendlab.operators.ranking import top_k, with_position
+from spendlab.operators.joins import BROADCAST_LIMIT_SETTING, count_salts, lookup_join
+from spendlab.operators.ranking import sort_stored, top_k, with_position
 from spendlab.operators.volume import flag_high_volume
 from spendlab.sources.tables import inline_table
 from tests.support import assert_same_rows, physical_plan, setting
@@ -64,6 +64,16 @@ def test_shuffled_lookup_join_spreads_a_hot_key(rows, as_if_large):
     assert largest_partition_share(lookup_join(rows, lookup, ["key"])) < 0.25
 
 
+def test_every_key_above_a_task_share_is_salted_in_proportion(spark):
+    keys = spark.range(6_000_000).selectExpr("if(id % 2 = 0, -1, id % 600) AS key")
+    with setting(spark, "spark.sql.shuffle.partitions", "1500"):
+        salts = count_salts(keys, F.col("key"))
+    found = dict(spark.range(-1, 600).toDF("key").select("key", salts).collect())
+    assert found.pop(-1) == 8192
+    assert {found[key] for key in range(1, 600, 2)} <= {16, 32}
+    assert {found[key] for key in range(0, 600, 2)} == {1}
+
+
 def test_running_total_gives_ties_one_total_and_spreads_them(rows, values, as_if_large):
     result = running_total(rows, F.col("value"), {"n": F.lit(1), "total": F.col("value")})
     frame = result.toArrow().to_pandas()
@@ -96,6 +106,26 @@ def test_positions_run_through_all_partitions(rows, values, as_if_large):
     assert largest_partition_share(numbered) < 0.25
 
 
+def test_a_stored_table_is_sorted_into_partitions_that_follow_each_other(rows, values):
+    numbered = sort_stored(rows, ["key", "value", "id"])
+    expected = sorted(values, key=lambda row: (row[1] is not None, row[1] or "", row[2], row[0]))
+    assert numbered.select("position", "id").collect() == [
+        (position, row[0]) for position, row in enumerate(expected, start=1)
+    ]
+    assert largest_partition_share(numbered) < 0.25
+
+
+def test_a_long_top_list_is_also_cut_before_its_rows_meet(rows, values):
+    overall = top_k(rows, ["id"], k=1500)
+    assert "TakeOrderedAndProject" in physical_plan(overall)
+    assert [(row.id, row.rank) for row in overall.collect()] == [(n, n + 1) for n in range(1500)]
+
+    grouped = top_k(rows.repartition(3), ["id"], k=1500, within=["key"])
+    assert "SPARK_PARTITION_ID" in physical_plan(grouped)
+    hot = grouped.where("key = 'hot'").select("rank", "id").collect()
+    assert hot == list(enumerate([row[0] for row in values if row[1] == "hot"][:1500], start=1))
+
+
 def test_top_k_cuts_before_it_shuffles(rows, values):
     overall = top_k(rows, [F.desc("value"), "id"], k=3)
     assert [row.value for row in overall.collect()] == sorted(row[2] for row in values)[:-4:-1]

@@ -1,13 +1,19 @@
 """What the plans read and shuffle, which decides their cost on a large table."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from spendlab.columns import CLAIM_MONTH, PAID, PROVIDER
+from spendlab.columns import CLAIM_MONTH, PAID, PAYMENT_KEY, PROVIDER
 from spendlab.jobs import JOBS
 from spendlab.operators import volume
+from spendlab.operators.joins import BROADCAST_LIMIT_SETTING, measure
+from spendlab.operators.ranking import sort_stored
+from spendlab.sources.monthly import in_periods, monthly_copy
 from spendlab.sources.tables import PAYMENTS
+from spendlab.streaming import monitors
 from tests.support import physical_plan, setting
 
 
@@ -54,3 +60,38 @@ def test_row_level_results_stay_spread_out_and_in_the_jvm(spark, odd_dir, name,
     plan = physical_plan(JOBS[name](spark, odd_dir))
     assert len(re.findall(r"\bExchange\b", plan)) == shuffles
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python|Arrow", plan)
+
+
+def test_repeated_keys_and_a_global_sort_work_straight_from_one_scan(spark, odd_dir):
+    ordered = sort_stored(PAYMENTS.read(spark, odd_dir), PAYMENT_KEY)
+    for rows, shuffles in ((JOBS["repeated_keys"](spark, odd_dir), 2), (ordered, 1)):
+        plan = physical_plan(rows)
+        assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
+        assert not re.search("Join|ExistingRDD", plan)
+
+
+@pytest.fixture(scope="module")
+def known_keys(spark, odd_dir, tmp_path_factory):
+    keys = PAYMENTS.read(spark, odd_dir).select(*PAYMENT_KEY).distinct()
+    hashed = keys.withColumn("key_hash", F.xxhash64(*PAYMENT_KEY))
+    return monthly_copy(hashed, str(tmp_path_factory.mktemp("keys")), ["key_hash"])
+
+
+def test_a_monthly_copy_is_pruned_to_the_months_asked_for(known_keys):
+    january = in_periods(known_keys, [2024001])
+    assert re.search(r"PartitionFilters: \[.*claim_period#\d+ = 2024001", physical_plan(january))
+    assert january.select(CLAIM_MONTH).distinct().collect() == [("2024-01",)]
+
+
+def test_a_batch_over_the_broadcast_limit_shuffles_no_known_key(spark, known_keys, monkeypatch):
+    batch = known_keys.select(*PAYMENT_KEY).checkpoint()
+    monkeypatch.setattr(monitors, "materialize", Mock(wraps=monitors.materialize))
+    with setting(spark, BROADCAST_LIMIT_SETTING, str(measure(batch)[1] - 1)):
+        absent = monitors.count_absent_keys(batch, known_keys)
+    assert {month.added_records for month in absent.collect()} == {0}
+
+    plans = [physical_plan(*call.args) for call in monitors.materialize.call_args_list]
+    assert len(plans) > 1
+    for plan in plans:
+        assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
+        assert "LessThanOrEqual(key_hash" in plan

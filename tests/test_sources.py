@@ -1,9 +1,7 @@
 """Validation of the inputs, and what the sinks promise."""
 
 import math
-from functools import partial
 from itertools import product
-from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -11,17 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from spendlab.operators.merging import replace_keys
 from spendlab.plans.extract import load_payments
 from spendlab.sources import files
 from spendlab.sources.csv_files import export_rows
+from spendlab.sources.keyed import KeyedTable
 from spendlab.sources.schemas import SchemaError
-from spendlab.sources.tables import inline_table
-from spendlab.sources.versioned import VersionedTable
+from spendlab.sources.tables import PAYMENTS, inline_table
 from spendlab.sources.workspace import output_path, shared_dir
-from tests.support import assert_same_rows, read_single_csv
+from tests.made_up import payment
+from tests.support import assert_same_rows, read_single_csv, write_parquet
 
 EXTRACT = {
     "TOTAL_PAID": pa.array([1.5], pa.float32()),
@@ -112,10 +109,11 @@ def test_unnamed_outputs_get_new_folders_in_the_shared_one(spark):
     assert first.startswith(shared_dir(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(cluster)
 
@@ -136,25 +134,36 @@ def test_a_document_is_never_overwritten(spark, tmp_path):
     assert files.read_json(spark, path) == {"é": 0.1}
 
 
+def test_copies_at_the_same_offset_of_two_files_are_told_apart(spark, tmp_path):
+    for name in "ab":
+        write_parquet(f"{PAYMENTS.path(tmp_path)}/{name}.parquet", PAYMENTS, [payment()] * 2)
+    assert PAYMENTS.read_numbered(spark, tmp_path).distinct().count() == 4
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), partition=F.col("id") % 2)
-    stored.replace(inline_table(spark, [(1, "a"), (2, "b"), (3, "c")], "id int, value string"))
+    stored = KeyedTable(spark, str(tmp_path), ["id"])
+    stored.upsert(inline_table(spark, [(1, "a"), (None, "b"), (None, "c")], "id int, value string"))
     return stored
 
 
-def test_upsert_rewrites_only_touched_partitions(spark, table):
+def test_upserts_leave_the_base_alone_until_the_table_is_compacted(spark, table):
     before = table.read()
-    changes = inline_table(spark, [(3, "C"), (5, "E")], "id int, value string")
-    table.upsert(changes, partial(replace_keys, keys=["id"]))
+    for changes in ([(None, "B"), (5, "e")], [], [(5, "E")]):
+        table.upsert(inline_table(spark, changes, "id int, value string"), mark=7)
+    assert set(before.inputFiles()) < set(table.read().inputFiles())
+    assert (table.version(), table.unused_folders()) == (3, [])
 
-    assert_same_rows(table.read().collect(), [(1, "a"), (2, "b"), (3, "C"), (5, "E")])
-    assert_same_rows(before.collect(), [(1, "a"), (2, "b"), (3, "c")])
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=1"]
+    for _ in range(2):
+        assert_same_rows(table.read().collect(), [(1, "a"), (None, "B"), (5, "E")])
+        assert table.written_since(2).collect() == [(5, "E")]
+        table.compact()
+    assert (table.version(), table.mark(), len(table.unused_folders())) == (4, 7, 3)
+    assert_same_rows(before.collect(), [(1, "a"), (None, "b"), (None, "c")])
 
 
 def test_a_stop_before_the_commit_leaves_the_earlier_version(table, monkeypatch):
     monkeypatch.setattr(files, "create_json", Mock(side_effect=InterruptedError))
     with pytest.raises(InterruptedError):
-        table.replace(table.read().where("id = 1"))
+        table.upsert(table.read().where("value = 'b'"))
     assert table.read().count() == 3
