@@ -1,82 +1,102 @@
 """Train rows in the form that trees are grown from: binned, packed and cached."""
 
-import logging
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlab.columns import CODE_INDEX, LABEL, NUMERIC_FEATURES, ROW_ID
-from spendlab.functions.buckets import SEED, uniform_hash
 from spendlab.models.blocks import BLOCK_SCHEMA, pack
 from spendlab.sources.workspace import cached
 
-logger = logging.getLogger(__name__)
-
 # A bin number is stored in one byte.
 MAX_BINS = 256
 
-_SAMPLE_ROWS_PER_BIN = 500
+# The cell of a value on a fixed grid, which rises with the value. A cell spans 0.4% at most, and
+# zero and the whole numbers up to 4,096 have one each: some 8,000 cells cover any real feature.
+_CELL = "signum(value) + floor(least(greatest(value, -4096), 4096)) + floor(256 * asinh(value))"
 
 
 @dataclass(frozen=True)
 class BinnedRows:
-    """Blocks of train rows, with each feature's ascending bin edges.
+    """Train rows, with each feature's ascending bin edges.
 
     Bin b holds the values above edge b - 1, up to and including edge b. The edges are the only
     thresholds that a tree can split at.
     """
 
-    blocks: DataFrame
+    rows: DataFrame
     features: tuple[str, ...]
     edges: list[list[float]]
     last_code: int
     mean_label: float
     label_range: tuple[float, float]
 
+    @cached_property
+    def blocks(self) -> DataFrame:
+        """The rows, binned and packed."""
+        needed = self.rows.select(*self.features, CODE_INDEX, LABEL, ROW_ID)
+        return needed.mapInArrow(partial(pack, edges=self.edges), BLOCK_SCHEMA)
+
+    def where(self, condition: Column) -> Self:
+        """Keep some of the rows, with the same edges."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def with_errors(self, errors: Column) -> Self:
+        """Put a model's errors in the place of the label."""
+        rows = self.rows.withColumn(LABEL, errors)
+        return replace(self, rows=rows, mean_label=0.0, label_range=(-math.inf, math.inf))
+
 
 @contextmanager
 def binned(
-    train: DataFrame,
-    features: Sequence[str] = NUMERIC_FEATURES,
-    bins: int = 32,
-    seed: int = SEED,
+    train: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, bins: int = 32
 ) -> Iterator[BinnedRows]:
     """Bin train rows and keep them on the executors while the block runs.
 
-    The rows need the features, ``code_index``, ``label`` and ``row_id``. They are read three
-    times, so they should be cached.
+    The rows need the features, ``code_index``, ``label`` and ``row_id``, and should be cached.
+    The edges follow from counts of all rows on a fixed grid, so no order of rows or of tasks
+    affects them, as it would a sketch's.
     """
     if not 2 <= bins <= MAX_BINS:
         raise ValueError(f"bins must be from 2 to {MAX_BINS}, not {bins}")
-    summary = train.agg(F.count("*"), F.max(CODE_INDEX), F.avg(LABEL), F.min(LABEL), F.max(LABEL))
-    num_rows, last_code, mean, low, high = summary.fillna(0).first()
-
-    # The edges come from a sample of fixed expected size. Being drawn by row id, it doesn't
-    # depend on partitioning or on the order in which tasks finish, as a sketch would.
-    fraction = bins * _SAMPLE_ROWS_PER_BIN / max(num_rows, 1)
-    drawn = train.where(uniform_hash(ROW_ID, F.lit(seed)) < fraction)
-    sample = drawn.select(ROW_ID, *features).distinct().toArrow()
-    edges = [bin_edges(sample[name].to_numpy(), bins) for name in features]
-
-    blocks = train.select(*features, CODE_INDEX, LABEL, ROW_ID).mapInArrow(
-        partial(pack, edges=edges), BLOCK_SCHEMA
-    )
-    with cached(blocks):
-        logger.info("packed %d train rows into %d blocks", num_rows, blocks.count())
-        yield BinnedRows(blocks, tuple(features), edges, last_code, mean, (low, high))
-
-
-def bin_edges(sample: np.ndarray, bins: int) -> list[float]:
-    """Choose edges halfway between sampled values, so as to fill the bins about equally."""
-    values, counts = np.unique(sample.astype(float), return_counts=True)
-    midpoints = values[:-1] / 2 + values[1:] / 2
-    if len(values) > bins:
+    *grids, codes, labels = _count_cells(train, features, [CODE_INDEX, LABEL])
+    edges = [bin_edges(*grid[["low", "high", "rows"]].to_numpy().T, bins) for grid in grids]
+    low, high, mean = labels[["low", "high", "mean"]].sum()
+    result = BinnedRows(train, tuple(features), edges, int(codes.high.sum()), mean, (low, high))
+    with cached(result.blocks):
+        yield result
+
+
+def bin_edges(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, bins: int) -> list[float]:
+    """Choose edges halfway between ascending cells of values, to fill the bins about equally."""
+    midpoints = highs[:-1] / 2 + lows[1:] / 2
+    if len(counts) > bins:
         # Taking the nearest gap to each quantile gives a common value an edge on either side.
-        below = np.cumsum(counts)[:-1] / len(sample)
+        below = np.cumsum(counts)[:-1] / counts.sum()
         midpoints = midpoints[[np.abs(below - step / bins).argmin() for step in range(1, bins)]]
     return np.unique(midpoints).tolist()
+
+
+def _count_cells(
+    train: DataFrame, gridded: Sequence[str], whole: Sequence[str]
+) -> list[pd.DataFrame]:
+    """Summarise the cells of each column in one pass. The ``whole`` columns are a single cell."""
+    names = [*gridded, *whole]
+    cells = (
+        train.select(F.posexplode(F.array(*names)).alias("slot", "value"))
+        .groupBy("slot", F.when(F.col("slot") < len(gridded), F.expr(_CELL).cast("long")))
+        .agg(F.min("value"), F.max("value"), F.avg("value"), F.count("*"))
+        .toDF("slot", "cell", "low", "high", "mean", "rows")
+        .toArrow()
+        .sort_by("low")
+        .to_pandas()
+    )
+    return [cells[cells.slot == slot] for slot in range(len(names))]

@@ -6,6 +6,7 @@ faster than exploding each row into a Spark aggregation, and Spark still merges
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,6 @@ class Routes(NamedTuple):
     column: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    output: np.ndarray
 
 
 class Draw(NamedTuple):
@@ -45,6 +45,27 @@ class Draw(NamedTuple):
     at_most: Sequence[float]
 
 
+EVERY_ROW_ONCE = Draw(0, (0.0,))
+
+
+class Trials(NamedTuple):
+    """The slots that the nodes of a tree try, as arrays over node ids.
+
+    ``numeric`` has a flag per feature. Of the codes, a node tries the first ``count`` in an order
+    of its own, which a ``factor`` and a ``shift`` describe however many codes there are.
+    """
+
+    num_codes: int
+    numeric: np.ndarray
+    count: np.ndarray
+    factor: np.ndarray
+    shift: np.ndarray
+
+    def has_code(self, nodes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Test whether each node tries the indicator of the code beside it."""
+        return (self.factor[nodes] * codes + self.shift[nodes]) % self.num_codes < self.count[nodes]
+
+
 def pack(
     batches: Iterable[pa.RecordBatch], edges: Sequence[Sequence[float]]
 ) -> Iterator[pa.RecordBatch]:
@@ -57,33 +78,49 @@ def pack(
 
 
 def split_totals(
-    batches: Iterable[pa.RecordBatch],
-    trees: Sequence[Routes],
-    draws: Sequence[Draw],
-    boosted: Sequence[Routes],
+    batches: Iterable[pa.RecordBatch], trees: Sequence[tuple[Routes, Draw, Trials]]
 ) -> Iterator[pa.RecordBatch]:
-    """Emit, per block, the weight and target total that each split of each leaf sends right.
+    """Emit, once per task, the weight and label total that each tried split of a leaf sends right.
 
-    A numeric slot sends its bins from ``bin`` upwards, an indicator the rows of its code. The
-    target is the label, or after ``boosted`` trees the negative gradient of their squared loss.
+    A numeric slot sends its bins from ``bin`` upwards, an indicator the rows of its code.
     """
-    for bins, codes, labels, row_ids in _unpack(batches):
-        for number, (tree, draw) in enumerate(zip(trees, draws)):
-            chances = _uniform(row_ids, draw.seed)
-            taken = np.flatnonzero(chances >= draw.at_most[0])
-            weights = np.searchsorted(draw.at_most, chances[taken], side="right").astype(float)
-            drawn, targets = np.vstack([bins.take(taken, axis=1), codes[taken]]), labels[taken]
-            if boosted:
-                targets = 2 * (targets - sum(t.output[_leaves(t, drawn)] for t in boosted))
-            parts = _totals(drawn, _leaves(tree, drawn), weights, weights * targets)
-            columns = [np.concatenate(column) for column in zip(*parts)]
-            yield _record_batch(TOTALS_SCHEMA, [np.full_like(columns[0], number), *columns])
+    blocks = (_block_totals(*block, trees) for block in _unpack(batches))
+    if (first := next(blocks, None)) is not None:
+        yield from reduce(_merged, blocks, first).combine_chunks().to_batches()
+
+
+def _block_totals(
+    bins: np.ndarray,
+    codes: np.ndarray,
+    labels: np.ndarray,
+    row_ids: np.ndarray,
+    trees: Sequence[tuple[Routes, Draw, Trials]],
+) -> pa.Table:
+    batches = []
+    for number, (routes, draw, trials) in enumerate(trees):
+        chances = _uniform(row_ids, draw.seed)
+        taken = np.flatnonzero(chances >= draw.at_most[0])
+        weights = np.searchsorted(draw.at_most, chances[taken], side="right").astype(float)
+        drawn = np.vstack([bins.take(taken, axis=1), codes[taken]])
+        parts = _totals(drawn, _leaves(routes, drawn), trials, weights, weights * labels[taken])
+        columns = [np.concatenate(column) for column in zip(*parts)]
+        batches.append(_record_batch(TOTALS_SCHEMA, [np.full_like(columns[0], number), *columns]))
+    return pa.Table.from_batches(batches)
+
+
+def _merged(totals: pa.Table, more: pa.Table) -> pa.Table:
+    splits = pa.concat_tables([totals, more]).group_by(totals.column_names[:-2], use_threads=False)
+    sums = splits.aggregate([("weight", "sum"), ("total", "sum")])
+    return sums.rename_columns(totals.column_names)
 
 
 def _totals(
-    values: np.ndarray, leaves: np.ndarray, *terms: np.ndarray
+    values: np.ndarray, leaves: np.ndarray, trials: Trials, *terms: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield ``(node, slot, bin, *sums)`` for each numeric slot and then for the indicators."""
+    """Yield ``(node, slot, bin, *sums)`` for each numeric slot and then for the indicators.
+
+    Slot 0 from bin 0 upwards is the whole node, which is needed whatever the node tries.
+    """
     *features, codes = values
     num_nodes = leaves.max(initial=0) + 1
     for slot, bins in enumerate(features):
@@ -91,12 +128,14 @@ def _totals(
         cells = leaves * width + bins
         grids = (_sum_by(cells, term, num_nodes * width).reshape(-1, width) for term in terms)
         upwards = [grid[:, ::-1].cumsum(axis=1)[:, ::-1] for grid in grids]
-        node, first = np.nonzero(upwards[0])
+        wanted = trials.numeric[:num_nodes, slot, None] | (slot + np.arange(width) == 0)
+        node, first = np.nonzero(upwards[0] * wanted)
         yield node, np.full_like(node, slot), first, *(sums[node, first] for sums in upwards)
 
-    cells, keys = pd.factorize(codes.astype(np.int64) * num_nodes + leaves)
+    tried = trials.has_code(leaves, codes)
+    cells, keys = pd.factorize(codes[tried].astype(np.int64) * num_nodes + leaves[tried])
     code, node = np.divmod(keys, num_nodes)
-    yield node, len(features) + code, np.ones_like(node), *(_sum_by(cells, t) for t in terms)
+    yield node, len(features) + code, np.ones_like(node), *(_sum_by(cells, t[tried]) for t in terms)
 
 
 def _sum_by(cells: np.ndarray, terms: np.ndarray, size: int = 0) -> np.ndarray:

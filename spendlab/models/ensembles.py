@@ -6,13 +6,17 @@ after any lost executor.
 
 import hashlib
 import math
-from collections.abc import Sequence
+from dataclasses import replace
 
-from spendlab.functions.buckets import SEED
+from pyspark.sql import functions as F
+
+from spendlab.columns import LABEL, ROW_ID
+from spendlab.functions.buckets import SEED, uniform_hash
 from spendlab.models.binning import BinnedRows
-from spendlab.models.blocks import Draw
+from spendlab.models.blocks import EVERY_ROW_ONCE, Draw
 from spendlab.models.growing import Grower
 from spendlab.models.trees import TreeEnsemble
+from spendlab.sources.workspace import cached
 
 # With a mean of at most 1, the chance to be drawn more often than this is below 1e-14.
 _MOST_DRAWS = 16
@@ -20,7 +24,7 @@ _MOST_DRAWS = 16
 
 def fit_tree(train: BinnedRows, depth: int = 5, min_leaf: int = 10) -> TreeEnsemble:
     """Fit one tree on all train rows."""
-    trees = Grower(train, depth, min_leaf).grow([_draw(SEED, 0, _without_replacement(1.0))])
+    trees = Grower(train, depth, min_leaf).grow([EVERY_ROW_ONCE])
     return TreeEnsemble(train.features, trees, (1.0,))
 
 
@@ -33,7 +37,8 @@ def fit_forest(
     seed: int = SEED,
 ) -> TreeEnsemble:
     """Average trees that each draw ``subsample`` of the rows, with replacement."""
-    draws = [_draw(seed, number, _with_replacement(subsample)) for number in range(trees)]
+    _check_subsample(subsample)
+    draws = [_bootstrap(seed, number, subsample) for number in range(trees)]
     grown = Grower(train, depth, feature_share=feature_share, seed=seed).grow(draws)
     return TreeEnsemble(train.features, grown, (1 / trees,) * trees)
 
@@ -49,32 +54,30 @@ def fit_boosted(
     """Boost squared loss, each tree on a fresh ``subsample`` of the rows.
 
     As in MLlib, the first tree fits the label and weighs 1. Each later one fits the negative
-    gradient of the loss, which is twice the residual, and weighs ``step``.
+    gradient of the loss, which is twice the residual, and weighs ``step``. A round's rows and
+    residuals are computed once, and all its levels read only those.
     """
-    grower = Grower(train, depth)
+    _check_subsample(subsample)
     model = TreeEnsemble(train.features, (), ())
     for number in range(rounds):
-        added = grower.grow([_draw(seed, number, _without_replacement(subsample))], model)
-        weight = step if model.trees else 1.0
-        model = TreeEnsemble(train.features, model.trees + added, (*model.weights, weight))
+        drawn = train.where(uniform_hash(ROW_ID, F.lit(seed), F.lit(number)) < subsample)
+        weight = credit = 1.0
+        if model.trees:
+            drawn = drawn.with_errors(2 * (F.col(LABEL) - model.prediction()))
+            # The share of such a tree's gains that the model's own squared error falls by.
+            weight, credit = step, step * (1 - step)
+        with cached(drawn.blocks):
+            (grown,) = Grower(drawn, depth).grow([EVERY_ROW_ONCE])
+        tree = {node_id: replace(node, gain=credit * node.gain) for node_id, node in grown.items()}
+        model = TreeEnsemble(train.features, (*model.trees, tree), (*model.weights, weight))
     return model
 
 
-def _draw(seed: int, number: int, at_most: Sequence[float]) -> Draw:
-    tree_seed = hashlib.blake2b(f"{seed}:{number}".encode(), digest_size=8).digest()
-    return Draw(int.from_bytes(tree_seed), at_most)
-
-
-def _without_replacement(subsample: float) -> list[float]:
-    _check_subsample(subsample)
-    return [1 - subsample]
-
-
-def _with_replacement(subsample: float) -> list[float]:
+def _bootstrap(seed: int, number: int, subsample: float) -> Draw:
     """How often a bootstrap draws a row follows a Poisson distribution."""
-    _check_subsample(subsample)
+    tree_seed = hashlib.blake2b(f"{seed}:{number}".encode(), digest_size=8).digest()
     chances = [math.exp(-subsample) * subsample**n / math.factorial(n) for n in range(_MOST_DRAWS)]
-    return [sum(chances[: n + 1]) for n in range(_MOST_DRAWS)]
+    return Draw(int.from_bytes(tree_seed), [sum(chances[: n + 1]) for n in range(_MOST_DRAWS)])
 
 
 def _check_subsample(subsample: float) -> None:

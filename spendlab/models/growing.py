@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Row
 
 from spendlab.functions.buckets import SEED
 from spendlab.models.binning import BinnedRows
-from spendlab.models.blocks import TOTALS_SCHEMA, Draw, Routes, split_totals
-from spendlab.models.trees import INDICATOR_THRESHOLD, ROOT, Node, Tree, TreeEnsemble
+from spendlab.models.blocks import TOTALS_SCHEMA, Draw, Routes, Trials, split_totals
+from spendlab.models.trees import INDICATOR_THRESHOLD, ROOT, Node, Tree
 
 # Routes have an entry for every possible node, so they double in size with each level.
 MAX_DEPTH = 16
@@ -32,7 +32,6 @@ WITH splits AS (
     SELECT tree, node, slot, bin, slot = 0 AND bin = 0 AS is_whole,
         sum(weight) AS right_weight, sum(total) AS right_total
     FROM {totals}
-    WHERE slot = 0 AND bin = 0 OR pmod(xxhash64(:seed, tree, node, slot), 1000000) < :share * 1e6
     GROUP BY tree, node, slot, bin
 ), with_node AS (
     SELECT *,
@@ -62,8 +61,8 @@ GROUP BY tree, node, shard
 class Grower:
     """Grows trees on binned rows.
 
-    Each node tries its own random ``feature_share`` of the slots, and every child keeps at least
-    ``min_leaf`` drawn rows.
+    Each node tries its own random ``feature_share`` of the slots, rounded up, and every child
+    keeps at least ``min_leaf`` drawn rows.
     """
 
     train: BinnedRows
@@ -75,23 +74,23 @@ class Grower:
     def __post_init__(self) -> None:
         if not 1 <= self.depth <= MAX_DEPTH:
             raise ValueError(f"depth must be from 1 to {MAX_DEPTH}, not {self.depth}")
+        if not 0 < self.feature_share <= 1:
+            raise ValueError("feature_share must be above 0 and at most 1")
 
-    def grow(self, draws: Sequence[Draw], boosted: TreeEnsemble | None = None) -> tuple[Tree, ...]:
-        """Grow a tree per draw, all together: on the label, or on what ``boosted`` gets wrong."""
-        earlier = list(map(self._routes, boosted.trees, boosted.weights)) if boosted else []
+    def grow(self, draws: Sequence[Draw]) -> tuple[Tree, ...]:
+        """Grow a tree per draw, all together."""
         # This root stays only if a tree draws no row at all.
-        trees = tuple({ROOT: Node(0, 0.0 if earlier else self.train.mean_label)} for _ in draws)
-        # Left means come from a subtraction, whose rounding must not push them past the labels.
-        bounds = (-math.inf, math.inf) if earlier else self.train.label_range
-
+        trees = tuple({ROOT: Node(0, self.train.mean_label)} for _ in draws)
         for _ in range(self.depth):
-            routes = [self._routes(tree) for tree in trees]
-            totals = self.train.blocks.mapInArrow(
-                partial(split_totals, trees=routes, draws=draws, boosted=earlier), TOTALS_SCHEMA
-            )
+            so_far = [
+                (self._routes(tree), draw, self.trials(number, max(tree)))
+                for number, (tree, draw) in enumerate(zip(trees, draws))
+            ]
+            total_blocks = partial(split_totals, trees=so_far)
+            totals = self.train.blocks.mapInArrow(total_blocks, TOTALS_SCHEMA)
             leaves = self._best_splits(totals)
             for leaf in leaves:
-                trees[leaf.tree].update(self._nodes(leaf, bounds))
+                trees[leaf.tree].update(self._nodes(leaf))
             if not any(leaf.best for leaf in leaves):
                 break
         return trees
@@ -99,8 +98,6 @@ class Grower:
     def _best_splits(self, totals: DataFrame) -> list[Row]:
         """Fetch each leaf's weight, mean and ``best`` split, which is null if none is allowed."""
         settings = {
-            "seed": self.seed,
-            "share": self.feature_share,
             "min_leaf": self.min_leaf,
             "shards": 1 + self.train.last_code // _SPLITS_PER_SHARD,
         }
@@ -111,27 +108,27 @@ class Grower:
                 leaves[shard.tree, shard.node] = shard
         return list(leaves.values())
 
-    def _nodes(self, leaf: Row, bounds: tuple[float, float]) -> Tree:
+    def _nodes(self, leaf: Row) -> Tree:
         """Return what a leaf becomes: itself, or a split with two new leaves."""
         rows, best, edges = round(leaf.weight), leaf.best, self.train.edges
         if best is None:
             return {leaf.node: Node(rows, leaf.mean)}
         is_numeric = best.slot < len(edges)
         threshold = edges[best.slot][best.bin - 1] if is_numeric else INDICATOR_THRESHOLD
-        left_mean, right_mean = np.clip([best.left_mean, best.right_mean], *bounds).tolist()
+        # Left means come from a subtraction, whose rounding must not push them past the labels.
+        means = np.clip([best.left_mean, best.right_mean], *self.train.label_range)
+        left_mean, right_mean = means.tolist()
         return {
             leaf.node: Node(rows, leaf.mean, best.slot, threshold, best.gain),
             2 * leaf.node: Node(round(best.left_weight), left_mean),
             2 * leaf.node + 1: Node(round(best.right_weight), right_mean),
         }
 
-    def _routes(self, tree: Tree, weight: float = 1.0) -> Routes:
+    def _routes(self, tree: Tree) -> Routes:
         """Restate a tree's splits on bin numbers and code indexes."""
         edges = self.train.edges
         steps = [(node_id, 0, -1, -1) for node_id in range(max(tree) + 1)]
-        output = np.zeros(len(steps))
         for node_id, node in tree.items():
-            output[node_id] = weight * node.mean
             if node.slot is None:
                 continue
             if node.slot < len(edges):
@@ -140,4 +137,19 @@ class Grower:
             else:
                 code = node.slot - len(edges)
                 steps[node_id] = (2 * node_id, len(edges), code, code)
-        return Routes(max(tree).bit_length() - 1, *map(np.array, zip(*steps)), output)
+        return Routes(max(tree).bit_length() - 1, *map(np.array, zip(*steps)))
+
+    def trials(self, number: int, last_node: int) -> Trials:
+        """Draw the slots of a tree's nodes, each from the seed, the tree's number and its id."""
+        num_features, num_codes = len(self.train.features), self.train.last_code + 1
+        tried = math.ceil(round(self.feature_share * (num_features + num_codes), 9))
+
+        def draw(node_id: int) -> tuple[np.ndarray, int, int, int]:
+            rng = np.random.default_rng([self.seed, number, node_id])
+            numeric, factor = rng.hypergeometric(num_features, num_codes, tried), 0
+            while math.gcd(factor, num_codes) != 1:
+                factor = rng.integers(num_codes)
+            flags = rng.permutation(num_features) < numeric
+            return flags, tried - numeric, factor, rng.integers(num_codes)
+
+        return Trials(num_codes, *map(np.array, zip(*map(draw, range(last_node + 1)))))

@@ -1,16 +1,24 @@
 """The tree learner against MLlib's on dense vectors, and the properties of its random draws."""
 
+from unittest.mock import Mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from spendlab.models import growing
+from spendlab.columns import CODE, CODE_INDEX, NUMERIC_FEATURES
+from spendlab.functions.metrics import r_squared
+from spendlab.models import blocks, ensembles, growing
 from spendlab.models.binning import bin_edges, binned
 from spendlab.models.ensembles import fit_boosted, fit_forest, fit_tree
-from spendlab.models.trees import ROOT
-from spendlab.sources.tables import inline_table
+from spendlab.models.experiment import Settings, experiment
+from spendlab.models.trees import ROOT, Node
+from spendlab.operators.sampling import on_side
+from spendlab.sources.tables import PAYMENTS, inline_table
+from tests.support import assert_same_rows
 
 FEATURES = ["x", "y"]
 NUM_CODES = 6
@@ -52,6 +60,11 @@ def largest_difference(ours, theirs, dense):
     return both.selectExpr("max(abs(ours - prediction))").first()[0]
 
 
+def edges_of(values):
+    distinct, counts = np.unique(values, return_counts=True)
+    return bin_edges(distinct, distinct, counts, 32)
+
+
 def splits_of(model):
     return [
         {node_id: (node.rows, node.slot, node.threshold) for node_id, node in tree.items()}
@@ -75,6 +88,21 @@ def test_boosting_on_all_rows_equals_mllib(train, dense):
     assert largest_difference(ours, theirs, dense) < 1e-9
 
 
+def test_a_boosted_tree_is_credited_with_the_error_it_removes(train, rows):
+    model = fit_boosted(train, rounds=3, depth=2, subsample=1.0)
+    errors = (F.sum((F.col("label") - model.first(n).prediction()) ** 2) for n in (1, 2, 3))
+    falls = -np.diff(rows.agg(F.var_pop("label") * NUM_ROWS, *errors).first())
+    assert [sum(node.gain for node in tree.values()) for tree in model.trees] == pytest.approx(falls)
+
+
+def test_a_boosting_round_reads_only_its_draw(train, monkeypatch):
+    monkeypatch.setattr(ensembles, "Grower", Mock(wraps=growing.Grower))
+    model = fit_boosted(train, rounds=2, depth=1)
+    for call, tree in zip(ensembles.Grower.call_args_list, model.trees, strict=True):
+        packed = call.args[0].blocks.agg(F.sum(F.length("labels")) / 8).first()[0]
+        assert packed == tree[ROOT].rows < NUM_ROWS / 5
+
+
 def test_each_tree_draws_its_own_share_of_the_rows(train, forest):
     sizes = [tree[ROOT].rows for tree in forest.trees]
     assert np.mean(sizes) == pytest.approx(0.3 * NUM_ROWS, rel=0.02)
@@ -90,6 +118,38 @@ def test_a_forest_node_sees_the_best_feature_a_third_of_the_time(forest):
     assert np.mean(roots_on_x) == pytest.approx(1 / 3, abs=0.2)
 
 
+def test_every_node_tries_exactly_a_third_of_the_slots_and_emits_no_others(train, monkeypatch):
+    grower, codes = growing.Grower(train, depth=5, feature_share=1 / 3), np.arange(NUM_CODES)
+    trials = grower.trials(0, last_node=63)
+    tried = [
+        tuple(np.flatnonzero([*trials.numeric[node], *trials.has_code(node, codes)]))
+        for node in range(64)
+    ]
+    assert set(map(len, tried)) == {3}
+    assert len(set(tried)) > 20
+
+    def totals():
+        packed = blocks.pack(train.rows.toArrow().to_batches(500), train.edges)
+        root = grower._routes({ROOT: Node(0, 0.0)}), blocks.EVERY_ROW_ONCE, trials
+        return list(zip(*pa.table(*blocks.split_totals(packed, [root])).to_pydict().values()))
+
+    whole = totals()
+    assert {slot for _, _, slot, first, *_ in whole if slot or first} == set(tried[ROOT])
+    monkeypatch.setattr(blocks, "_BLOCK_ROWS", 500)
+    assert_same_rows(totals(), whole)
+
+
+def test_a_forest_on_a_single_code_is_as_accurate_as_mllib(spark, sample_dir):
+    payments = PAYMENTS.read_numbered(spark, sample_dir).withColumn(CODE, F.lit("only"))
+    with experiment(payments, Settings(models={"forest": {"trees": 30}})) as run:
+        (ours,) = run.scored_test("forest").agg(r_squared()).first()
+        assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, CODE_INDEX], outputCol="features")
+        train, test = (assembler.transform(on_side(run.examples, s)) for s in ("train", "test"))
+        mllib = RandomForestRegressor(numTrees=30, subsamplingRate=0.3, seed=42).fit(train)
+        (theirs,) = mllib.transform(test).agg(r_squared()).first()
+    assert ours == pytest.approx(theirs, abs=0.015)
+
+
 def test_forest_does_not_depend_on_partitioning(rows, forest):
     with binned(rows.repartition(5, "label"), FEATURES) as reshuffled:
         assert splits_of(fit_forest(reshuffled, trees=40, depth=2)) == splits_of(forest)
@@ -116,11 +176,25 @@ def test_trees_that_draw_no_row_predict_the_mean_label(spark):
 
 
 def test_edges_isolate_a_common_value_and_respect_the_bin_count():
-    sample = np.concatenate([np.arange(-400, 0), np.zeros(3000), np.arange(1, 6601)])
-    edges = bin_edges(sample, 32)
+    edges = edges_of(np.concatenate([np.arange(-400, 0), np.zeros(3000), np.arange(1, 6601)]))
     assert {-0.5, 0.5} <= set(edges)
     assert len(edges) < 32
-    assert bin_edges(np.array([3, 3, 9, 1]), 32) == [2.0, 6.0]
+    assert edges_of([3, 3, 9, 1]) == [2.0, 6.0]
+
+
+def test_edges_follow_from_all_rows_however_they_are_partitioned(spark):
+    many = spark.range(200_000).selectExpr(
+        "floor(pow(id / 200000, 3) * 3000) AS count",
+        "int(id = 123456) AS rare",
+        "exp(id / 10000) AS amount",
+        *("0 AS code_index", "0D AS label", "id AS row_id"),
+    )
+    features, table = many.columns[:3], many.toArrow()
+    with binned(many, features) as first, binned(many.repartition(3, "count"), features) as second:
+        assert first.edges == second.edges
+    count_edges, rare_edges, amount_edges = first.edges
+    assert (count_edges, rare_edges) == (edges_of(table["count"]), [0.5])
+    assert amount_edges == pytest.approx(np.quantile(table["amount"], np.arange(1, 32) / 32), 0.004)
 
 
 @pytest.mark.parametrize("arguments", [{"depth": 0}, {"depth": 17}, {"subsample": 1.5}])
