@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Years outside this range are taken for typing errors.
+PLAUSIBLE_YEARS = (2000, 2099)
+
 _PADDED_INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 _SECONDS_PER_DAY = 24 * 60 * 60
 

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from spendlab.columns import LABEL, NUMERIC_FEATURES, PAYMENT_KEY
 from spendlab.functions.buckets import NUM_BUCKETS, key_bucket
+from spendlab.functions.periods import PLAUSIBLE_YEARS
 from spendlab.models.linear import LinearModel, fit_moments
 from spendlab.models.moments import Moments, moments_by
 from spendlab.operators.sampling import side_of
 
-# Years outside this range are taken for typing errors.
-_PLAUSIBLE_YEARS = (2000, 2099)
 _MIN_TRAIN_YEARS = 2
 
 
@@ -49,7 +48,7 @@ def cross_validate(usable: DataFrame, folds: int = 5) -> dict[int, Trial]:
 
 def backtest(usable: DataFrame) -> dict[int, Trial]:
     """Test on each year from the third onwards, after fitting on all earlier years."""
-    parts = _moments(usable.where(F.col("year").between(*_PLAUSIBLE_YEARS)), F.col("year"))
+    parts = _moments(usable.where(F.col("year").between(*PLAUSIBLE_YEARS)), F.col("year"))
     return {
         year: _trial((part for other, part in parts.items() if other < year), parts[year])
         for year in sorted(parts)[_MIN_TRAIN_YEARS:]

@@ -7,13 +7,16 @@ of all rows costs a window no more than any other.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlab.columns import CODE, PAID, PERIOD, PROVIDER
-from spendlab.functions.amounts import finite
+from spendlab.columns import CLAIMS, CODE, PAID, PERIOD, PROVIDER
+from spendlab.functions.amounts import finite, is_finite
 from spendlab.functions.metrics import SIGMAS, high_threshold, threshold_flag
 from spendlab.functions.periods import period_id
 from spendlab.operators.features import all_present, with_period
+from spendlab.operators.joins import lookup_join
+from spendlab.sources.workspace import materialize
 
 _PROVIDER_MONTH = (PROVIDER, *PERIOD)
+_HALF_A_CENT = 0.005
 
 
 def provider_volume_anomalies(payments: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
@@ -62,5 +65,26 @@ def provider_cumulative_paid(payments: DataFrame) -> DataFrame:
     )
 
 
+def provider_expected_spend(payments: DataFrame) -> DataFrame:
+    """Set each provider's yearly payments against its own claims at each code's average price."""
+    billed = with_period(payments).where(
+        all_present([PROVIDER, CODE, "year"]) & (F.col(CLAIMS) > 0) & is_finite(F.col(PAID))
+    )
+    sums = F.sum(CLAIMS).alias(CLAIMS), F.sum(PAID).alias(PAID)
+    prices = billed.groupBy(CODE, "year").agg((F.sum(PAID) / F.sum(CLAIMS)).alias("price"))
+    baskets = billed.groupBy(PROVIDER, CODE, "year").agg(*sums)
+    expected = F.col("expected_paid")
+    return (
+        lookup_join(baskets, materialize(prices), [CODE, "year"])
+        .groupBy(PROVIDER, "year")
+        .agg(
+            F.count("*").alias("num_codes"),
+            *sums,
+            F.sum(F.col(CLAIMS) * F.col("price")).alias("expected_paid"),
+        )
+        .withColumn("paid_ratio", F.when(expected >= _HALF_A_CENT, F.col(PAID) / expected))
+    )
+
+
 def _attributable(payments: DataFrame) -> DataFrame:
     return with_period(payments).where(all_present(_PROVIDER_MONTH))

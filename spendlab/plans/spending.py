@@ -1,10 +1,10 @@
-"""Where the money goes: by record, by provider and by procedure code."""
+"""Where the money goes: by record, by provider, by procedure code and over time."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlab.columns import PAID, PAYMENT_KEY, SOURCE_ROW
 from spendlab.functions.metrics import SIGMAS
-from spendlab.operators import codes, providers, records
+from spendlab.operators import codes, providers, records, trends
 from spendlab.sources.tables import PAYMENTS
 
 
@@ -31,6 +31,11 @@ def provider_cumulative_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.provider_cumulative_paid(PAYMENTS.read(spark, data_dir))
 
 
+def provider_expected_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark each provider's yearly payments against its procedures at average prices."""
+    return providers.provider_expected_spend(PAYMENTS.read(spark, data_dir))
+
+
 def top_codes_by_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Break each year's spending down into its costliest procedure codes."""
     return codes.top_codes_by_year(PAYMENTS.read(spark, data_dir), k)
@@ -49,3 +54,13 @@ def unit_price_outliers(spark: SparkSession, data_dir: str, sigmas: float = SIGM
 def code_regressions(spark: SparkSession, data_dir: str, min_records: int = 30) -> DataFrame:
     """Fit a line per procedure code, showing how its payments grow with the claims."""
     return codes.code_regressions(PAYMENTS.read(spark, data_dir), min_records)
+
+
+def spend_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each year's change in spending by claims, mix, prices and codes that came or went."""
+    return trends.growth_effects(PAYMENTS.read(spark, data_dir))
+
+
+def monthly_spend_forecast(spark: SparkSession, data_dir: str, horizons: int = 3) -> DataFrame:
+    """Forecast each code's next months from earlier ones only, and show how that fared before."""
+    return trends.spend_forecast(PAYMENTS.read(spark, data_dir), horizons)

@@ -84,3 +84,67 @@ SELECT hcpcs_code, count(*) AS num_records, regr_slope(label, ln(total_claims))
 FROM {_BILLED} GROUP BY hcpcs_code
 HAVING count(*) >= 30 AND count(DISTINCT total_claims) > 1
 """
+
+PROVIDER_EXPECTED_SPEND = f"""
+SELECT *, CASE WHEN expected_paid >= 0.005 THEN total_paid / expected_paid END AS paid_ratio
+FROM (
+    SELECT billing_provider_npi_num, year, count(DISTINCT hcpcs_code) AS num_codes,
+        sum(total_claims)::BIGINT AS total_claims, sum(amount) AS total_paid,
+        sum(total_claims * price) AS expected_paid
+    FROM (
+        SELECT *, sum(amount) OVER code_year / sum(total_claims) OVER code_year AS price
+        FROM {_BILLED} WHERE year IS NOT NULL AND billing_provider_npi_num IS NOT NULL
+        WINDOW code_year AS (PARTITION BY hcpcs_code, year)
+    )
+    GROUP BY billing_provider_npi_num, year
+)
+"""
+
+SPEND_GROWTH_DRIVERS = f"""
+WITH totals AS (
+    SELECT hcpcs_code, year, sum(total_claims) AS claims, sum(amount) AS paid
+    FROM {_PAID} WHERE year IS NOT NULL AND total_claims > 0 GROUP BY hcpcs_code, year
+), paired AS (
+    SELECT coalesce(b.year, a.year + 1) AS year, a.paid AS old_paid, b.paid AS new_paid,
+        a.claims AS old_claims, b.claims AS new_claims, a.year + b.year IS NOT NULL AS continues
+    FROM totals a FULL JOIN totals b
+        ON a.hcpcs_code IS NOT DISTINCT FROM b.hcpcs_code AND a.year + 1 = b.year
+), effects AS (
+    SELECT year, sum(old_paid) AS prior_paid, sum(new_paid) AS total_paid,
+        coalesce(sum(old_paid) FILTER (continues) * sum(new_claims - old_claims)
+            / sum(old_claims) FILTER (continues), 0) AS volume_effect,
+        coalesce(sum(new_claims * (new_paid / new_claims - old_paid / old_claims)), 0)
+            AS price_effect,
+        coalesce(sum(new_paid - old_paid), 0) AS continuing_change,
+        coalesce(sum(new_paid) FILTER (NOT continues), 0) AS new_code_effect,
+        coalesce(-sum(old_paid) FILTER (NOT continues), 0) AS dropped_code_effect
+    FROM paired GROUP BY year
+)
+SELECT year, prior_paid, total_paid, volume_effect,
+    continuing_change - volume_effect - price_effect AS mix_effect,
+    price_effect, new_code_effect, dropped_code_effect
+FROM effects WHERE prior_paid + total_paid IS NOT NULL
+"""
+
+MONTHLY_SPEND_FORECAST = f"""
+WITH spending AS (
+    SELECT hcpcs_code AS code, year * 12 + month - 1 AS time, sum(amount) AS paid
+    FROM {_PAID} WHERE year BETWEEN 2000 AND 2099 AND month BETWEEN 1 AND 12 GROUP BY ALL
+), origins AS (
+    SELECT code AS hcpcs_code,
+        unnest(generate_series(min(time), (SELECT max(time) FROM spending))) AS origin
+    FROM spending GROUP BY code
+), series AS (
+    SELECT hcpcs_code, origin,
+        list_reverse_sort(list(coalesce(paid, 0)) OVER (months ROWS 11 PRECEDING)) AS recent,
+        list(coalesce(paid, 0)) OVER (months ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING) AS coming
+    FROM origins LEFT JOIN spending ON hcpcs_code IS NOT DISTINCT FROM code AND origin = time
+    WINDOW months AS (PARTITION BY hcpcs_code ORDER BY origin)
+)
+SELECT hcpcs_code, ((origin + step) // 12)::INTEGER AS year,
+    ((origin + step) % 12 + 1)::INTEGER AS month, step::INTEGER AS horizon,
+    coming[step] AS actual_paid,
+    (list_sum(recent) - if(len(recent) >= 6, recent[1] - recent[2], 0)) / len(recent)
+        AS forecast_paid
+FROM series, range(1, 4) AS horizons (step)
+"""
