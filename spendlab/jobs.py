@@ -11,6 +11,7 @@ from spendlab.plans import (
     diagnostics,
     exports,
     extract,
+    lifecycle,
     model_input,
     monitoring,
     quality,
@@ -29,6 +30,7 @@ _MODULES = (
     spending,
     model_input,
     training,
+    lifecycle,
     diagnostics,
     validation,
     monitoring,

@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from threading import Lock
 from typing import Literal, NamedTuple, get_args
@@ -28,10 +28,11 @@ from spendlab.functions.metrics import r_squared, rmse
 from spendlab.models.binning import BinnedRows, binned
 from spendlab.models.ensembles import fit_boosted, fit_forest, fit_tree
 from spendlab.models.linear import CodeLinearModel, LinearModel, fit_linear
+from spendlab.models.store import ModelSet, load_models
 from spendlab.models.trees import TreeEnsemble
 from spendlab.operators.encoding import CodeDictionary, Encoder
 from spendlab.operators.features import usable_features
-from spendlab.operators.sampling import TRAIN_FRACTION, below_fraction, on_side, sample_rows
+from spendlab.operators.sampling import TRAIN_FRACTION, below_fraction, on_side
 from spendlab.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -52,10 +53,11 @@ class Settings:
         features: The numeric features, in slot order.
         fit_on: The rows that the code dictionary and scales are fitted on. 'train' keeps test rows
             out of the encoding too; with 'none' all codes are unknown, so the code is no feature.
-        sample_fraction: Restricts all sides to a keyed sample, for a quick trial.
+        sample_fraction: Trains on a keyed sample, for a quick trial. All test rows still count.
         validation_fraction: The share of all rows taken from the train side for validation.
         bins: The number of bins per feature for the tree models.
         models: Arguments for each model's fit, as in ``{"forest": {"trees": 50}}``.
+        saved_models: A folder of saved models to use, with their encoding, in place of fitting.
     """
 
     features: Sequence[str] = NUMERIC_FEATURES
@@ -64,6 +66,7 @@ class Settings:
     validation_fraction: float = 0.0
     bins: int = 32
     models: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
+    saved_models: str | None = None
 
     def __post_init__(self) -> None:
         if self.fit_on not in get_args(FitOn):
@@ -126,6 +129,18 @@ class Experiment:
         """Fit models side by side. That ends sooner, but their seconds then overlap."""
         return for_each(self.examples.sparkSession, names, self.model)
 
+    def model_set(self, names: Sequence[str] = MODELS) -> ModelSet:
+        """Fit models one after another, and bundle them with their encoding for saving."""
+        models = {name: self.model(name) for name in names}
+        seconds = {name: self.fit_seconds[name] for name in names}
+        return ModelSet(self.encoder, models, seconds, self.train_rows)
+
+    def adopt(self, saved: ModelSet) -> None:
+        """Use models that were fitted earlier with this experiment's dictionary."""
+        self.encoder = saved.encoder
+        self._models |= saved.models
+        self.fit_seconds |= saved.fit_seconds
+
     def scored_test(self, name: str) -> DataFrame:
         """Return the test rows with a model's predictions."""
         return self.model(name).score(on_side(self.examples, "test"))
@@ -154,10 +169,7 @@ def experiment(
 
     ``carry`` names further payment columns that reports need beside the predictions.
     """
-    sampled = payments
-    if settings.sample_fraction is not None:
-        sampled = sample_rows(payments, settings.sample_fraction, key=PAYMENT_KEY)
-    rows = usable_features(sampled).withColumns(
+    rows = usable_features(payments).withColumns(
         {
             "bucket": key_bucket(PAYMENT_KEY, "split").cast("short"),
             ROW_ID: F.xxhash64(*PAYMENT_COLUMNS, SOURCE_ROW),
@@ -169,13 +181,25 @@ def experiment(
         .when(below_fraction(bucket, TRAIN_FRACTION), "validation")
         .otherwise("test")
     )
-    known = {"all": payments, "train": rows.where(side == "train"), "none": payments.limit(0)}
-    dictionary = CodeDictionary.fit(known[settings.fit_on])
+    if settings.sample_fraction is not None:
+        is_drawn = below_fraction(key_bucket(PAYMENT_KEY, "sample"), settings.sample_fraction)
+        rows = rows.where((side != "train") | is_drawn)
+
+    saved = settings.saved_models and load_models(payments.sparkSession, settings.saved_models)
+    if saved:
+        settings = replace(settings, features=tuple(saved.encoder.numeric_scales))
+        dictionary = saved.encoder.dictionary
+    else:
+        known = {"all": payments, "train": rows.where(side == "train"), "none": payments.limit(0)}
+        dictionary = CodeDictionary.fit(known[settings.fit_on])
 
     needed = [*settings.features, *PERIOD, *carry, CODE_INDEX, LABEL, ROW_ID, "bucket"]
     narrow = dictionary.index(rows).select(*dict.fromkeys(needed))
     with cached(narrow), ExitStack() as resources:
-        yield Experiment(settings, dictionary, narrow.withColumn("side", side), resources)
+        run = Experiment(settings, dictionary, narrow.withColumn("side", side), resources)
+        if saved:
+            run.adopt(saved)
+        yield run
 
 
 def evaluate(examples: DataFrame, models: Sequence[Model], side: str) -> list[Accuracy]:

@@ -3,10 +3,16 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spendlab.columns import CODE, CODE_INDEX, LABEL, ROW_ID
+from spendlab.functions.buckets import SEED
+from spendlab.functions.metrics import rmse
 from spendlab.models import explain
 from spendlab.models.experiment import MODELS, Experiment, evaluate
 from spendlab.operators import residuals
+from spendlab.operators.ranking import with_position
+from spendlab.operators.sampling import on_side
 from spendlab.sources.tables import inline_table
 
 # Free text per model: a mapping, or literal rows of (model, note).
@@ -16,6 +22,9 @@ _COMPARISON_SCHEMA = (
     "model string, train_rows long, test_rows long, training_time_seconds double, "
     "rmse double, r2 double, notes string"
 )
+_PERMUTATION_SCHEMA = (
+    "model string, feature string, test_rows long, rmse double, shuffled_rmse double"
+)
 
 
 def model_comparison(run: Experiment, notes: Notes = ()) -> DataFrame:
@@ -23,8 +32,8 @@ def model_comparison(run: Experiment, notes: Notes = ()) -> DataFrame:
     note_of = dict(notes)
     accuracies = evaluate(run.examples, [run.model(name) for name in MODELS], "test")
     rows = [
-        (name, run.train_rows, test_rows, run.fit_seconds[name], rmse, r2, note_of.get(name))
-        for name, (test_rows, rmse, r2) in zip(MODELS, accuracies)
+        (name, run.train_rows, test_rows, run.fit_seconds[name], *errors, note_of.get(name))
+        for name, (test_rows, *errors) in zip(MODELS, accuracies)
     ]
     return inline_table(run.examples.sparkSession, rows, _COMPARISON_SCHEMA)
 
@@ -44,6 +53,12 @@ def monthly_spend_fit(run: Experiment) -> DataFrame:
     return residuals.monthly_spend_fit(run.scored_test("forest"))
 
 
+def calibrated_spend_fit(run: Experiment) -> DataFrame:
+    """Give ``monthly_spend_fit`` with a correction that makes the train rows' total come right."""
+    factor = residuals.smearing_factor(run.model("forest").score(run.train))
+    return residuals.calibrated_spend_fit(run.scored_test("forest"), factor)
+
+
 def residual_detail(run: Experiment) -> DataFrame:
     """Give the full linear model's residual for every test row."""
     return residuals.residual_detail(run.scored_test("linear"))
@@ -54,3 +69,38 @@ def importance_matrix(run: Experiment) -> DataFrame:
     models = run.models(MODELS)
     linear = models.pop("linear")
     return explain.importance_matrix(linear, models, run.encoder.slots())
+
+
+def permutation_importance(run: Experiment, seed: int = SEED) -> DataFrame:
+    """Give each model's test RMSE before and after shuffling one input across all test rows.
+
+    Two random orders of the rows, set side by side, give every row a donor. All inputs and models
+    use those donors, in one pass.
+    """
+    inputs, names = [*run.settings.features, CODE_INDEX], [*run.settings.features, CODE]
+    own, donors = (
+        with_position(
+            on_side(run.examples, "test").select(F.struct(*inputs, LABEL).alias(role), ROW_ID),
+            [F.xxhash64(ROW_ID, F.lit(f"{seed}:{role}"))],
+        )
+        for role in ("own", "donor")
+    )
+    shuffled = F.explode(F.lit([None, *names])).alias("shuffled")
+    values = {
+        column: F.when(F.col("shuffled") == name, F.col("donor")).otherwise(F.col("own"))[column]
+        for name, column in zip(names, inputs)
+    }
+    scored = own.join(donors, "position").select("*", f"own.{LABEL}", shuffled).withColumns(values)
+    for name, model in run.models(MODELS).items():
+        scored = model.score(scored, name)
+
+    errors = scored.groupBy("shuffled").agg(F.count("*"), *(rmse(LABEL, name) for name in MODELS))
+    results = {feature: figures for feature, *figures in errors.collect()}
+    test_rows, *unshuffled = results.get(None, [0, *[None] * len(MODELS)])
+    rows = [
+        (model, feature, test_rows, before, results[feature][number] if test_rows else None)
+        for number, (model, before) in enumerate(zip(MODELS, unshuffled), start=1)
+        for feature in names
+    ]
+    table = inline_table(run.examples.sparkSession, rows, _PERMUTATION_SCHEMA)
+    return table.withColumn("importance", F.col("shuffled_rmse") - F.col("rmse"))

@@ -1,19 +1,54 @@
-"""Saving models as JSON, so that later jobs score without refitting."""
+"""Saving fitted models, so that later jobs score and report without refitting."""
 
-from dataclasses import asdict
+import uuid
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from spendlab.models.linear import LinearModel
+from spendlab.models.linear import CodeLinearModel, LinearModel
 from spendlab.models.trees import Node, TreeEnsemble
 from spendlab.operators.encoding import Encoder
 from spendlab.sources import files
+from spendlab.sources.versioned import Ledger
 
-_TREES_FILE = "_trees.json"
+
+@dataclass(frozen=True)
+class ModelSet:
+    """Models by name, with the encoder that their slots refer to and what fitting them took."""
+
+    encoder: Encoder
+    models: dict[str, CodeLinearModel | TreeEnsemble]
+    fit_seconds: dict[str, float]
+    train_rows: int
+
+    def score(self, usable: DataFrame) -> DataFrame:
+        """Add each model's prediction, under its name, to rows with features and a code."""
+        scored = self.encoder.dictionary.index(usable)
+        for name, model in self.models.items():
+            scored = model.score(scored, name)
+        return scored
+
+
+def save_models(spark: SparkSession, fitted: ModelSet, path: str) -> None:
+    """Store a set of models. Until it is complete, loading gives the set saved before, if any."""
+    folder = uuid.uuid4().hex
+    fitted.encoder.save(f"{path}/{folder}/encoder")
+    models = {n: _describe(model, f"{path}/{folder}/{n}") for n, model in fitted.models.items()}
+    costs = {"fit_seconds": fitted.fit_seconds, "train_rows": fitted.train_rows}
+    Ledger(spark, f"{path}/versions").append({"folder": folder, "models": models, **costs})
+
+
+def load_models(spark: SparkSession, path: str) -> ModelSet:
+    """Read the last set that ``save_models`` completed."""
+    entry = Ledger(spark, f"{path}/versions").latest()
+    folder = f"{path}/{entry['folder']}"
+    models = {n: _restore(spark, fields, f"{folder}/{n}") for n, fields in entry["models"].items()}
+    encoder = Encoder.load(spark, f"{folder}/encoder")
+    return ModelSet(encoder, models, entry["fit_seconds"], entry["train_rows"])
 
 
 def save_linear(spark: SparkSession, model: LinearModel, path: str) -> None:
-    """Write a numeric linear model to a new file."""
+    """Write a numeric linear model, which needs no encoder, to a new file."""
     files.create_json(spark, path, asdict(model))
 
 
@@ -22,17 +57,19 @@ def load_linear(spark: SparkSession, path: str) -> LinearModel:
     return LinearModel(**files.read_json(spark, path))
 
 
-def save_trees(spark: SparkSession, model: TreeEnsemble, encoder: Encoder, path: str) -> None:
-    """Write a tree model with the encoder that its slots refer to, replacing an earlier pair."""
-    encoder.save(path)
-    files.create_json(spark, f"{path}/{_TREES_FILE}", asdict(model))
+def _describe(model: CodeLinearModel | TreeEnsemble, table_path: str) -> dict:
+    """Give a model's fields for JSON, after storing the one that is a table."""
+    if isinstance(model, TreeEnsemble):
+        return asdict(model)
+    model.offsets.write.parquet(table_path)
+    return {"numeric": asdict(model.numeric), "code": model.code, "stddevs": model.feature_stddevs}
 
 
-def load_trees(spark: SparkSession, path: str) -> tuple[TreeEnsemble, Encoder]:
-    """Read what ``save_trees`` wrote."""
-    document = files.read_json(spark, f"{path}/{_TREES_FILE}")
+def _restore(spark: SparkSession, fields: dict, table_path: str) -> CodeLinearModel | TreeEnsemble:
+    if "trees" not in fields:
+        numeric, offsets = LinearModel(**fields["numeric"]), spark.read.parquet(table_path)
+        return CodeLinearModel(numeric, fields["code"], offsets, fields["stddevs"])
     trees = tuple(
-        {int(node_id): Node(**node) for node_id, node in tree.items()} for tree in document["trees"]
+        {int(node_id): Node(**node) for node_id, node in tree.items()} for tree in fields["trees"]
     )
-    model = TreeEnsemble(tuple(document["features"]), trees, tuple(document["weights"]))
-    return model, Encoder.load(spark, path)
+    return TreeEnsemble(tuple(fields["features"]), trees, tuple(fields["weights"]))

@@ -84,6 +84,24 @@ def monthly_spend_fit(scored: DataFrame) -> DataFrame:
     )
 
 
+def smearing_factor(scored: DataFrame) -> float | None:
+    """Find the factor on exp(prediction) that makes the rows' predicted amounts total their own."""
+    return scored.agg(F.sum(F.exp(LABEL)) / F.sum(F.exp(PREDICTION))).first()[0]
+
+
+def calibrated_spend_fit(scored: DataFrame, factor: float | None) -> DataFrame:
+    """Add to ``monthly_spend_fit`` the mean amount predicted under a smearing factor."""
+    smearing = F.lit(factor).cast("double")
+    return monthly_spend_fit(scored).select(
+        *PERIOD,
+        "num_records",
+        "avg_actual",
+        "avg_predicted",
+        smearing.alias("smearing_factor"),
+        (smearing * (F.col("avg_predicted") + 1) - 1).alias("avg_calibrated"),
+    )
+
+
 def residual_detail(scored: DataFrame) -> DataFrame:
     """Give every row's residual with its period and code."""
     return scored.select(*PERIOD, CODE, LABEL, PREDICTION, residual().alias("residual"))

@@ -36,6 +36,7 @@ MODEL_REPORTS = {
     "monthly_fit": ModelReport(reports.monthly_fit, PERIOD),
     "monthly_error": ModelReport(reports.monthly_error, PERIOD),
     "monthly_spend_fit": ModelReport(reports.monthly_spend_fit, PERIOD, carry=(PAID,)),
+    "calibrated_spend_fit": ModelReport(reports.calibrated_spend_fit, PERIOD, carry=(PAID,)),
     "residual_detail": ModelReport(reports.residual_detail, carry=(CODE,)),
     "importance_matrix": ModelReport(reports.importance_matrix, ("slot",)),
 }
@@ -73,6 +74,13 @@ def monthly_spend_fit(
     return _export(spark, data_dir, out_dir, settings, "monthly_spend_fit")
 
 
+def calibrated_spend_fit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Export the forest's monthly fit in money, corrected for what a log model leaves out."""
+    return _export(spark, data_dir, out_dir, settings, "calibrated_spend_fit")
+
+
 def residual_detail(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -104,6 +112,14 @@ def rank_importances(
         return explain.rank_importances(run.models(TREE_MODELS), slots, k)
 
 
+def permutation_importance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Measure on one scale how much each model's test accuracy depends on each input."""
+    with experiment(PAYMENTS.read_numbered(spark, data_dir), settings) as run:
+        return reports.permutation_importance(run)
+
+
 def tree_rules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Lay out the regression tree as rules in original units, with each node's size and mean."""
     with experiment(PAYMENTS.read_numbered(spark, data_dir), settings) as run:

@@ -1,27 +1,33 @@
 """Writing whole sets of dashboard reports, each into a folder of its name under ``out_dir``."""
 
 import logging
+import os.path
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlab.columns import PERIOD
 from spendlab.concurrency import for_each
-from spendlab.models.experiment import DEFAULTS, Settings, experiment
+from spendlab.models.experiment import DEFAULTS, MODELS, Settings, experiment
 from spendlab.models.reports import Notes
+from spendlab.operators.joins import lookup_join
 from spendlab.operators.volume import monthly_rollup
 from spendlab.plans.diagnostics import MODEL_REPORTS
 from spendlab.plans.volume import VOLUME_REPORTS
 from spendlab.sources import files
-from spendlab.sources.csv_files import read_csv
+from spendlab.sources.csv_files import export_report, read_csv, read_header
+from spendlab.sources.mapping import map_columns
 from spendlab.sources.receipts import is_finished, mark_finished
-from spendlab.sources.tables import PAYMENTS
+from spendlab.sources.tables import PAYMENTS, with_source_row
 from spendlab.sources.workspace import materialize, new_folder, output_path
 
 logger = logging.getLogger(__name__)
 
-_COMPARISON = "model_comparison"
-_MODEL_DASHBOARDS = ("monthly_fit", "monthly_error", "residual_detail", "importance_matrix")
+_MODEL_DASHBOARDS = ("model_comparison", "monthly_error", "residual_detail", "importance_matrix")
+# The last one is cut from the stored monthly_error, so the test rows are scored once for both.
+_DASHBOARDS = (*VOLUME_REPORTS, *_MODEL_DASHBOARDS, "monthly_fit")
 
 
 def export_reports(
@@ -37,33 +43,47 @@ def export_reports(
     an earlier or stopped run survives. Returns each report's size as read back.
     """
     payments = PAYMENTS.read_numbered(spark, data_dir)
-    names = [*VOLUME_REPORTS, *_MODEL_DASHBOARDS]
-    paths = _paths(spark, data_dir, out_dir, [*names, _COMPARISON])
-    carry = [column for name in _MODEL_DASHBOARDS for column in MODEL_REPORTS[name].carry]
-    rollup = materialize(monthly_rollup(payments))
-
-    with experiment(payments, settings, carry) as run:
-
-        def write(name: str) -> DataFrame:
-            if name in VOLUME_REPORTS:
-                return VOLUME_REPORTS[name].write(rollup, paths[name])
-            return MODEL_REPORTS[name].write(run, paths[name])
-
-        # The comparison goes first: it times the fits, which must have the cluster to themselves.
-        comparison = MODEL_REPORTS[_COMPARISON].write(run, paths[_COMPARISON], notes=notes)
-        written = for_each(spark, names, write) | {_COMPARISON: comparison}
-
+    paths = _paths(spark, data_dir, out_dir, _DASHBOARDS)
+    written = _write_dashboards(payments, paths, settings, notes)
+    headers = for_each(spark, _DASHBOARDS, lambda name: read_header(spark, paths[name]))
     sizes = (
         stored.agg(
             F.lit(name).alias("report"),
             F.count("*").alias("num_rows"),
-            F.lit(len(stored.columns)).alias("num_columns"),
+            F.lit(len(headers[name])).alias("num_columns"),
         )
         for name, stored in written.items()
     )
     return reduce(DataFrame.union, sizes)
 
 
+def export_mapped_reports(
+    source: DataFrame,
+    columns: Mapping[str, str],
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Write the eleven dashboard reports from a Parquet source with its own column names.
+
+    ``columns`` maps working names to the source's; a single job takes the same mapping as a
+    ``MappedPath``. Returns an overview per claim month, read back from the written reports.
+    """
+    payments = with_source_row(map_columns(source, columns))
+    data_dir = os.path.commonprefix(source.inputFiles())
+    paths = _paths(source.sparkSession, data_dir, out_dir, _DASHBOARDS)
+    written = _write_dashboards(payments, paths, settings, notes=())
+
+    overview = written["monthly_throughput"]
+    for months in (
+        written["volume_anomalies"].select(*PERIOD, "is_anomaly"),
+        written["cumulative_volume"].select(*PERIOD, "cumulative_records"),
+        materialize(written["residual_detail"].groupBy(*PERIOD).count()),
+        written["monthly_fit"],
+    ):
+        overview = lookup_join(overview, months, PERIOD, "left")
+    return overview.fillna({"count": 0}).withColumnRenamed("count", "test_rows")
+
+
 def export_volume_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -96,8 +116,30 @@ def export_volume_reports(
     return reduce(DataFrame.union, summaries)
 
 
+def _write_dashboards(
+    payments: DataFrame, paths: Mapping[str, str], settings: Settings, notes: Notes
+) -> dict[str, DataFrame]:
+    carry = [column for name in _MODEL_DASHBOARDS for column in MODEL_REPORTS[name].carry]
+    rollup = materialize(monthly_rollup(payments))
+    with experiment(payments, settings, carry) as run:
+
+        def write(name: str) -> DataFrame:
+            if name in VOLUME_REPORTS:
+                return VOLUME_REPORTS[name].write(rollup, paths[name])
+            options = {"notes": notes} if name == "model_comparison" else {}
+            return MODEL_REPORTS[name].write(run, paths[name], **options)
+
+        # The fits are timed, so each must have the cluster to itself.
+        for name in MODELS:
+            run.model(name)
+        written = for_each(payments.sparkSession, [*VOLUME_REPORTS, *_MODEL_DASHBOARDS], write)
+
+    fit = written["monthly_error"].drop("error_pct")
+    return written | {"monthly_fit": export_report(fit, paths["monthly_fit"], PERIOD)}
+
+
 def _paths(
-    spark: SparkSession, data_dir: str, out_dir: str | None, names: list[str]
+    spark: SparkSession, data_dir: str, out_dir: str | None, names: Sequence[str]
 ) -> dict[str, str]:
     folder = new_folder(spark) if out_dir is None else out_dir
     return {name: output_path(spark, data_dir, folder, name) for name in names}

@@ -19,7 +19,7 @@ from spendlab.columns import (
     SHORT_FEATURE_NAMES,
 )
 from spendlab.models.experiment import DEFAULTS, Settings, evaluate, experiment
-from spendlab.models.store import load_trees, save_trees
+from spendlab.models.store import ModelSet, load_models, save_models
 from spendlab.models.validation import TRIAL_SCHEMA, hold_out
 from spendlab.operators.features import all_present, engineer_features, usable_features
 from spendlab.operators.sampling import split_rows
@@ -94,25 +94,26 @@ def numeric_forest_baseline(
 def score_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the tree with its encoding, load it again, and score the delivered lines with it.
 
-    Writes the ``model``, which ``score_lines`` can use again, and the table ``scored``.
+    Writes the ``model``, which ``load_models`` can read again, and the table ``scored``.
     """
     payments, lines = PAYMENTS.read_numbered(spark, data_dir), DELIVERIES.read(spark, data_dir)
     path = output_path(spark, data_dir, out_dir, "score_deliveries")
     with experiment(payments) as run:
-        save_trees(spark, run.model("tree"), run.encoder, f"{path}/model")
-    return store_parquet(score_lines(lines, f"{path}/model"), f"{path}/scored")
+        save_models(spark, run.model_set(["tree"]), f"{path}/model")
+    scored = score_lines(lines, load_models(spark, f"{path}/model"), "tree")
+    return store_parquet(scored, f"{path}/scored")
 
 
-def score_lines(lines: DataFrame, model_path: str) -> DataFrame:
-    """Score each distinct line with a saved tree model. One that lacks a feature gets null."""
-    model, encoder = load_trees(lines.sparkSession, model_path)
-    indexed = encoder.dictionary.index(engineer_features(lines))
+def score_lines(lines: DataFrame, saved: ModelSet, name: str) -> DataFrame:
+    """Score each distinct line with one model of a set. A line that lacks a feature gets null."""
+    dictionary = saved.encoder.dictionary
+    scored = saved.models[name].score(dictionary.index(engineer_features(lines)))
     # Copies score alike, so they can be dropped afterwards, when the rows are narrow.
-    return indexed.select(
+    return scored.select(
         "line_id",
-        encoder.dictionary.is_known().alias("code_known"),
+        dictionary.is_known().alias("code_known"),
         LABEL,
-        F.when(all_present(NUMERIC_FEATURES), model.prediction()).alias(PREDICTION),
+        F.when(all_present(NUMERIC_FEATURES), F.col(PREDICTION)).alias(PREDICTION),
     ).distinct()
 
 

@@ -42,6 +42,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """Read the column names that ``write_csv`` wrote."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
 def export_rows(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write rows as CSV and return them as stored, so that using them repeats no work."""
     write_csv(rows, path, single_file)

@@ -12,11 +12,13 @@ def cached_rdds(spark):
     return dict(spark.sparkContext._jsc.getPersistentRDDs())
 
 
-def test_settings_restrict_rows_and_codes(spark, sample_dir):
-    train = usable_frame(sample_dir).query("sample_bucket < 500 and side == 'train'")
+def test_settings_restrict_train_rows_and_codes(spark, sample_dir):
+    usable = usable_frame(sample_dir)
+    train = usable.query("sample_bucket < 500 and side == 'train'")
     settings = Settings(fit_on="train", sample_fraction=0.05)
     with experiment(PAYMENTS.read_numbered(spark, sample_dir), settings) as run:
         assert run.train_rows == len(train)
+        assert run.scored_test("linear").count() == (usable.side == "test").sum()
         assert run.dictionary.num_codes == train[CODE].nunique()
         assert run.encoder.numeric_scales["month"] == pytest.approx(train.month.std())
 

@@ -14,7 +14,7 @@ import pytest
 from spendlab.columns import CODE, NUMERIC_FEATURES, PAYMENT_COLUMNS, PERIOD
 from spendlab.concurrency import for_each
 from spendlab.jobs import JOBS
-from spendlab.models.experiment import MODELS, TREE_MODELS
+from spendlab.models.experiment import MODELS, TREE_MODELS, Settings
 from spendlab.plans import common_sql, model_input_sql
 from tests.support import assert_same_rows, query, read_single_csv, usable_frame
 
@@ -64,6 +64,7 @@ def results(spark, data_dir, out_dir):
     options = {
         "export_reports": {"out_dir": out_dir, "notes": [("tree", NOTE)]},
         **{f"fit_{name}": {"out_dir": out_dir} for name in MODELS},
+        "reuse_saved_models": {"out_dir": out_dir},
         "rank_coefficients": {"k": 100_000},
     }
     plain = [
@@ -71,6 +72,7 @@ def results(spark, data_dir, out_dir):
         *("residual_detail", "importance_matrix", "rank_importances", "tree_rules"),
         *("score_deliveries", "numeric_forest_baseline", "leak_free_comparison"),
         *("boosting_round_errors", "tune_tree_depth"),
+        *("calibrated_spend_fit", "permutation_importance"),
     ]
 
     def run(name):
@@ -140,6 +142,45 @@ def test_spend_fit_converts_to_money_before_averaging(results, scored):
     assert_same_rows(rows_of(results["monthly_spend_fit"]), rows_of(expected))
 
 
+def test_calibration_makes_the_train_amounts_add_up(on_sample, results, scored):
+    months, train = results["calibrated_spend_fit"], scored("forest", "train")
+    (factor,) = set(months.smearing_factor)
+    calibrated = factor * np.exp(train.prediction) - 1
+    assert calibrated.sum() == pytest.approx(train.total_paid.clip(lower=0).sum())
+    assert factor > (1 if on_sample else 0)
+    plain = results["monthly_spend_fit"]
+    assert_same_rows(rows_of(months[plain.columns]), rows_of(plain))
+    np.testing.assert_allclose(months.avg_calibrated, factor * (plain.avg_predicted + 1) - 1)
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_a_reloaded_model_predicts_as_its_fresh_fit_does(results, name):
+    reloaded = results["reuse_saved_models"][[*PAYMENT_COLUMNS, "side", "label", name]]
+    assert_same_rows(rows_of(reloaded), rows_of(results[f"fit_{name}"]))
+
+
+def test_reports_take_saved_models_in_place_of_a_fit(spark, data_dir, out_dir, results):
+    unfittable = dict.fromkeys(MODELS, {"no_such_argument": 1})
+    settings = Settings(models=unfittable, saved_models=f"{out_dir}/reuse_saved_models")
+    for name in ("importance_matrix", "monthly_error"):
+        report = JOBS[name](spark, data_dir, settings=settings).toArrow().to_pandas()
+        assert_same_rows(rows_of(report), rows_of(results[name]))
+
+
+def test_shuffling_an_input_hurts_the_models_that_use_it(on_sample, results, scored):
+    table = results["permutation_importance"].set_index(["model", "feature"])
+    assert set(table.test_rows) == {len(scored("tree"))}
+    for name in MODELS:
+        assert table.rmse[name].tolist() == pytest.approx([rmse(scored(name))] * 7)
+    splits = results["importance_matrix"].set_index("feature").loc[list(NUMERIC_FEATURES)]
+    for name in TREE_MODELS:
+        importance = table.importance[name]
+        assert (importance[splits.index[splits[name] == 0]].abs() < 1e-9).all()
+        assert importance.idxmax() in RATIOS
+        assert importance.max() > (0.5 if on_sample else 0)
+    assert table.importance["linear", CODE] > (0.1 if on_sample else 0)
+
+
 def test_residuals_are_those_of_the_linear_model(results, scored, report):
     detail = results["residual_detail"]
     expected = scored("linear").eval("residual = label - prediction")[detail.columns]
