@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -51,9 +52,9 @@ def pack_documents(
     """Tokenize documents (``doc_id``, ``text``) and place them in sequences of ``capacity`` ids.
 
     A document ends with ``end_id`` and is cut only if it is longer than a sequence: into full
-    pieces and a last, shorter one. Returns one row per piece: ``doc_id``, ``piece``, ``start``
-    within the document, ``length``, ``ids`` as little-endian 32-bit integers, ``sequence_id``
-    and the ``offset`` in that sequence.
+    pieces, after a first one that takes the remainder. Returns one row per piece: ``doc_id``,
+    ``piece``, ``start`` within the document, ``length``, ``ids`` as little-endian 32-bit integers,
+    ``sequence_id`` and the ``offset`` in that sequence.
 
     Documents are dealt evenly to tasks, whatever their ids, and packed in pools of about
     ``pool_tokens``, which bounds memory. The same input files give the same packing. A null or
@@ -103,8 +104,9 @@ def _pools(
 ) -> Iterator[list[_Piece]]:
     pool, held = [], 0
     for doc_id, ids in documents:
-        for number, start in enumerate(range(0, len(ids), capacity)):
-            pool.append(_Piece(doc_id, number, start, ids[start : start + capacity]))
+        ends = reversed(range(len(ids), 0, -capacity))
+        for number, (start, end) in enumerate(pairwise([0, *ends])):
+            pool.append(_Piece(doc_id, number, start, ids[start:end]))
         held += len(ids)
         if held >= pool_tokens:
             yield pool

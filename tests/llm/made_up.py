@@ -26,6 +26,12 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def pieces_of(ids, capacity):
+    """Cut ids from their end into full pieces, and give each piece's start and ids in order."""
+    ends = range(len(ids), 0, -capacity)[::-1]
+    return [(max(end - capacity, 0), ids[max(end - capacity, 0) : end]) for end in ends]
+
+
 def prose(seed, n_words=120):
     """Make sentences of random words, a few to a line."""
     rng, words = random.Random(seed), []

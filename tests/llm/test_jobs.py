@@ -11,6 +11,7 @@ from spendlab.concurrency import for_each
 from spendlab.llm import jobs, jobs_sql
 from spendlab.llm.__main__ import JOBS, main
 from spendlab.llm.tables import CONVERSATIONS, DOCUMENTS, LABELS, PAGES
+from tests.llm.made_up import pieces_of
 from tests.support import assert_same_rows, setting
 
 
@@ -55,8 +56,7 @@ def test_checksums_are_those_of_the_tokenizer(results, sql, plain_ids):
         ids = plain_ids(text)
         records.append((doc_id, before, crc32([*ids, 2])))
         before += len(ids) + 1
-        starts = range(0, len(ids) + 1, 2048)
-        pieces += [(doc_id, at, crc32([*ids, 0][at : at + 2048])) for at in starts]
+        pieces += [(doc_id, start, crc32(piece)) for start, piece in pieces_of([*ids, 0], 2048)]
     assert_same_rows(columns(results["token_records"], "doc_id", "start", "ids_crc32"), records)
     assert_same_rows(columns(results["packed_pieces"], "doc_id", "start", "ids_crc32"), pieces)
     assert before / 2048 <= len(results["packed_sequences"]) <= before / 2048 + 2
@@ -76,9 +76,8 @@ def test_both_quality_filters_agree_with_labels_they_never_saw(results, sql):
 def test_no_address_survives_and_texts_without_digits_are_untouched(results, sql):
     hidden = dict(columns(results["pseudonymized_documents"], "doc_id", "text"))
     found = sql(r"SELECT doc_id, unnest(regexp_extract_all(text, '\S+@\S+')) FROM documents")
-    assert [address in hidden[doc_id] for doc_id, address in found.fetchall()] == [False] * len(found)
+    assert {address in hidden[doc_id] for doc_id, address in found.fetchall()} == {False}
     clean = sql("SELECT doc_id, text FROM documents WHERE NOT regexp_matches(text, '[0-9@]')")
-    assert len(found) > 0
     assert set(clean.fetchall()) < hidden.items()
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from spendlab.llm.complements import SumIndex, best_fit, pack_lengths
 from spendlab.llm.packing import assemble_sequences, pack_documents
-from tests.llm.made_up import ODD_TEXTS, documents, prose
+from tests.llm.made_up import ODD_TEXTS, documents, pieces_of, prose
 
 CAPACITY = 64
 ROWS = [
@@ -75,9 +75,9 @@ def sequences(packed):
 
 def test_pieces_are_the_documents_cut_only_where_too_long(sequences, plain_ids):
     expected = [
-        (doc_id, start // CAPACITY, start, tuple(ids[start : start + CAPACITY]))
-        for doc_id, ids in ((doc_id, [*plain_ids(text), 9]) for doc_id, text in ROWS)
-        for start in range(0, len(ids), CAPACITY)
+        (doc_id, number, *piece)
+        for doc_id, text in ROWS
+        for number, piece in enumerate(pieces_of((*plain_ids(text), 9), CAPACITY))
     ]
     pieces = list(chain(*sequences.values()))
     assert Counter((p.doc_id, p.piece, p.start, ids_of(p)) for p in pieces) == Counter(expected)
