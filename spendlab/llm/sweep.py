@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlab.llm.ranges import cut_points, range_of
+from spendlab.operators.ranges import Ranges
 
 # UTF-8 never uses this byte, so a prefix followed by it sorts after all keys with that prefix.
 _AFTER_ALL = b"\xff"
@@ -21,12 +21,12 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """
     as_bytes = F.col("key").cast("binary")
     points, prefixes = points.withColumn("key", as_bytes), prefixes.withColumn("key", as_bytes)
-    cuts = cut_points(points.select("key").union(prefixes.select("key")))
+    ranges = Ranges.of(points.select("key").union(prefixes.select("key")))
     key, end = F.col("key"), F.concat("key", F.lit(_AFTER_ALL))
-    own_range = range_of(key, cuts)
+    own_range = ranges.number(key)
     push = F.struct(key.alias("key"), F.lit(1).alias("step"))
     pop = F.struct(end.alias("key"), F.lit(-1).alias("step"))
-    reached = prefixes.withColumn("range", F.explode(F.sequence(own_range, range_of(end, cuts))))
+    reached = prefixes.withColumn("range", F.explode(F.sequence(own_range, ranges.number(end))))
     events = reached.select("range", "value", F.inline(F.array(push, pop)))
 
     order = Window.partitionBy("range").orderBy("key", F.desc("step"))
@@ -39,9 +39,9 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
         F.last(F.when(pushed_at == level, F.col("value")), ignorenulls=True).over(so_far)
         for level in range(1, deepest + 1)
     ]
+    placed = points.withColumns({"range": own_range, "step": F.lit(0)})
     return (
-        points.withColumns({"range": own_range, "step": F.lit(0)})
-        .unionByName(events, allowMissingColumns=True)
+        ranges.deal(placed.unionByName(events, allowMissingColumns=True), "range")
         .withColumn("depth", depth)
         .withColumn("stack", F.slice(F.array(*slots), 1, F.col("depth")))
         .where("step = 0")

@@ -25,6 +25,10 @@ def codec():
     return ChatCodec(read_tokenizer(), ChatTemplate())
 
 
+def digest(text):
+    return sha256(text.encode()).hexdigest()
+
+
 def conversations(spark, rows):
     table = inline_table(spark, rows, CONVERSATIONS.schema.toDDL())
     return with_clashing_columns(table.repartition(3))
@@ -45,7 +49,8 @@ def test_no_text_can_forge_a_turn_or_move_the_mask(codec, turns):
     _, ids, mask = codec.encode(turns)
     assert codec.decode_turns(ids) == turns
     assert codec.decode_learned(ids, mask) == "".join(t for r, t in turns if r == "assistant")
-    assert sum(token in codec.tokenizer.get_added_tokens_decoder() for token in ids) == 3 * len(turns)
+    special = codec.tokenizer.get_added_tokens_decoder()
+    assert sum(token in special for token in ids) == 3 * len(turns)
 
 
 def test_another_template_can_also_teach_the_end_of_a_turn():
@@ -79,9 +84,9 @@ def test_odd_conversations_read_back_from_their_tokens(spark):
     }
 
     def digests(turns):
-        said = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
         learned = "".join(text for role, text in turns if role == "assistant")
-        return len(turns), sha256(said).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
+        return len(turns), digest(said), len(learned), digest(learned)
 
     formatted = format_conversations(conversations(spark, rows), turns_per_part=100)
     audited = {row.conv_id: row[1:5] for row in audit_conversations(formatted).collect()}

@@ -52,7 +52,8 @@ def test_unlabelled_documents_are_judged_right_by_their_whole_text(scored):
 
 def test_every_row_has_a_score_and_blank_texts_have_zero(scored):
     assert len(scored) == len(ROWS)
-    assert all(0 <= row.score <= 1 and (row.score > 0) == bool(words_of(row.text)) for row in scored)
+    assert all(0 <= row.score <= 1 for row in scored)
+    assert all((row.score > 0) == bool(words_of(row.text)) for row in scored)
 
 
 def test_accepted_rows_stay_as_they_are(docs, classifier, scored):

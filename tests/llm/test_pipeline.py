@@ -65,7 +65,8 @@ def test_junk_goes_and_then_all_but_one_of_each_group(results):
 def test_only_the_personal_data_changes(results):
     (changed,) = set(results["pii"]) - set(results["near_duplicates"])
     assert ids(results["pii"]) == ids(CLEAN)
-    assert (changed.doc_id, changed.n_chars, CARD in changed.text) == (150, len(changed.text), False)
+    assert (changed.doc_id, changed.n_chars) == (150, len(changed.text))
+    assert CARD not in changed.text
 
 
 def test_the_mix_follows_the_weights(results):

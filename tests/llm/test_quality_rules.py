@@ -49,7 +49,8 @@ def test_chi_square_quantiles_equal_the_tables():
 def test_a_fifth_of_outliers_does_not_move_the_estimate(spark, as_if_large):
     rng, covariance = np.random.default_rng(6), [[1.0, 0.9], [0.9, 1.0]]
     # Each outlier is ordinary in either feature alone.
-    cloud = [*rng.multivariate_normal([5, 0], covariance, 8000), *rng.normal([7, -2], 0.1, (2000, 2))]
+    outliers = rng.normal([7, -2], 0.1, (2000, 2))
+    cloud = [*rng.multivariate_normal([5, 0], covariance, 8000), *outliers]
     rows = [("mixed", *point) for point in cloud] + [("flat", 1.0, 2.0)] * 200 + [("few", 0.0, 0.0)]
     points = inline_table(spark, rows, "group string, x double, y double").checkpoint()
     models = {row.group: row for row in fit_mcd(points, {"x": 0.01, "y": 0.01}).collect()}
