@@ -92,7 +92,8 @@ def test_a_boosted_tree_is_credited_with_the_error_it_removes(train, rows):
     model = fit_boosted(train, rounds=3, depth=2, subsample=1.0)
     errors = (F.sum((F.col("label") - model.first(n).prediction()) ** 2) for n in (1, 2, 3))
     falls = -np.diff(rows.agg(F.var_pop("label") * NUM_ROWS, *errors).first())
-    assert [sum(node.gain for node in tree.values()) for tree in model.trees] == pytest.approx(falls)
+    credits = [sum(node.gain for node in tree.values()) for tree in model.trees]
+    assert credits == pytest.approx(falls)
 
 
 def test_a_boosting_round_reads_only_its_draw(train, monkeypatch):
