@@ -2,9 +2,10 @@
 
 1. Documents with equal shingle sets become one *node*, named by their smallest id.
 2. Each node indexes a prefix of its rarest shingles, as long as its cost estimate advises.
-3. Nodes whose prefixes match often enough meet in a *block*. Only they have their sets shuffled.
-4. Blocks are cut into bounded *tiles*, which verify their pairs and emit one row per node.
-5. The tiles' partial components are merged.
+3. Nodes that share prefix tokens meet in *blocks*, and blocks are cut into bounded *tiles*.
+4. Tiles count the matches of prefixes. Only nodes with enough of them have their sets shuffled.
+5. The same tiles verify those sets and emit one row per node, not per pair.
+6. The tiles' partial components are merged.
 """
 
 from collections.abc import Iterator
@@ -22,10 +23,12 @@ from spendlab.llm.batches import bounded_slices
 from spendlab.llm.components import connected_components
 from spendlab.llm.frames import share, with_input_aside, with_input_back
 from spendlab.llm.prefixes import ShingleOrder, prefix_length
-from spendlab.llm.tiles import LINK_SCHEMA, link_tile
+from spendlab.llm.tiles import LINK_SCHEMA, SEAT, link_tile, screen_tile
 from spendlab.operators.joins import lookup_join
 from spendlab.sources.workspace import stage
 
+_TILE = ("block", "low", "high")
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -77,12 +80,8 @@ def jaccard_components(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     nodes = documents.where("doc_id = node AND n_shingles > 0")
 
     matches = stage(_shared_tokens(signatures, nodes))
-    members = stage(_block_members(matches, join).join(nodes, "node"))
-    links = stage(
-        _tiles(texts, members, order, join)
-        .groupBy("block", "low", "high")
-        .applyInArrow(lambda tile: link_tile(tile, join.ratio), LINK_SCHEMA)
-    )
+    candidates = stage(_candidates(matches, join).join(nodes, "node"))
+    links = stage(_verified(texts, candidates, order, join))
 
     roots = connected_components(links.select("node", "root"))
     found = (
@@ -160,7 +159,7 @@ def _shared_tokens(signatures: DataFrame, nodes: DataFrame) -> DataFrame:
     entries = lookup_join(signatures, nodes.select(keys), keys, "semi").select(
         F.col("doc_id").alias("node"),
         "n_shingles",
-        F.size("prefix").alias("prefix_length"),
+        (F.col("n_shingles") - F.size("prefix")).alias("unindexed"),
         F.explode("prefix").alias("token"),
     )
     lists = entries.groupBy("token").agg(F.count("*").alias("listed"), F.min("node").alias("block"))
@@ -172,10 +171,10 @@ def _block_members(matches: DataFrame, join: JaccardJoin) -> DataFrame:
     """Choose the blocks of each node, so that every pair that may link shares one.
 
     A pair with a token on a long list meets in that list's block. Any other pair has all its
-    matches on short lists, where they are counted before a set is shuffled.
+    matches on short lists, so they are counted right here.
     """
     is_short = F.col("listed") <= join.short_list
-    entry = F.struct("node", "prefix_length", "n_shingles")
+    entry = F.struct("node", "unindexed", "n_shingles")
     pairs = (
         matches.where(is_short)
         .groupBy("token", "block")
@@ -186,35 +185,59 @@ def _block_members(matches: DataFrame, join: JaccardJoin) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.count("*").alias("matches"), F.min("block").alias("block"))
     )
-    sizes = [F.col(side)["n_shingles"] for side in "ab"]
-    unindexed = [size - F.col(side)["prefix_length"] for side, size in zip("ab", sizes)]
-    best_overlap = F.least(F.col("matches") + F.greatest(*unindexed), *sizes)
+    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
+    best_overlap = F.least(F.col("matches") + F.greatest("a.unindexed", "b.unindexed"), *sizes)
     best_union = sizes[0] + sizes[1] - best_overlap
     may_link = best_overlap * join.ratio.denominator >= best_union * join.ratio.numerator
     paired = pairs.where(may_link).select("block", F.inline(F.array("a", "b")))
 
-    columns = ["block", "node", "prefix_length"]
+    columns = ["block", "node", "n_shingles"]
     return matches.where(~is_short).select(columns).union(paired.select(columns)).distinct()
 
 
-def _tiles(texts: DataFrame, members: DataFrame, order: Broadcast, join: JaccardJoin) -> DataFrame:
-    """Deal each block into parts, and send a member's set to every tile of its part."""
+def _candidates(matches: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Give the nodes that may link their ``blocks``, and their ``seats`` in tiles to verify.
+
+    A block is dealt into parts, and a member has a seat in every tile of its part.
+    """
+    members = stage(_block_members(matches, join))
     load = F.greatest(F.count("*") / join.tile_nodes, F.sum("n_shingles") / join.tile_shingles)
     parts = members.groupBy("block").agg(F.least(F.ceil(load), F.count("*")).alias("parts"))
-    places = (
+    seats = (
         lookup_join(members, stage(parts.where("parts > 1")), ["block"], "left")
         .fillna({"parts": 1})
-        .groupBy("doc_id", "digest", "node", "copies", "prefix_length")
-        .agg(F.collect_list(F.struct("block", "parts")).alias("places"))
+        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .select("node", *SEAT)
+    )
+    blocks = members.groupBy("node").agg(F.collect_list("block").alias("blocks"))
+    prefixes = matches.groupBy("node").agg(
+        F.collect_set("token").alias("tokens"),
+        *(F.first(name).alias(name) for name in ("n_shingles", "unindexed")),
     )
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
     return (
-        _token_sets(lookup_join(texts, members.select("doc_id"), ["doc_id"], "semi"), order)
-        .join(places, ["doc_id", "digest"])
-        .select("*", F.col("places.block").alias("blocks"), F.inline("places"))
-        .select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"low": F.least("part", "col"), "high": F.greatest("part", "col")})
-        .drop("doc_id", "digest", "places", "parts", "col")
+        seats.join(blocks, "node")
+        .join(prefixes, "node")
+        .groupBy(*_TILE)
+        .applyInArrow(lambda tile: screen_tile(tile, join.ratio), seats.schema)
+        .groupBy("node")
+        .agg(F.collect_list(F.struct(*SEAT)).alias("seats"))
+        .join(blocks, "node")
+    )
+
+
+def _verified(
+    texts: DataFrame, candidates: DataFrame, order: Broadcast, join: JaccardJoin
+) -> DataFrame:
+    """Make the candidates' sets anew from their texts, and compare them in their tiles."""
+    wanted = lookup_join(texts, candidates.select("doc_id"), ["doc_id"], "semi")
+    return (
+        _token_sets(wanted, order)
+        .join(candidates, ["doc_id", "digest"])
+        .select("node", "copies", "n_shingles", "tokens", "blocks", F.inline("seats"))
+        .groupBy(*_TILE)
+        .applyInArrow(lambda tile: link_tile(tile, join.ratio), LINK_SCHEMA)
     )
 
 

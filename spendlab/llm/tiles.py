@@ -1,4 +1,8 @@
-"""Verifying the candidate pairs of one bounded tile, without emitting the pairs."""
+"""Screening and verifying the pairs of one bounded tile, without emitting the pairs.
+
+A tile sets the ``low`` part of a block against its ``high`` part, which may be the same part.
+A pair that meets in several blocks belongs to the first of them.
+"""
 
 from collections.abc import Sequence
 from fractions import Fraction
@@ -8,38 +12,40 @@ import pyarrow as pa
 
 from spendlab.llm.batches import list_rows
 
+SEAT = ("block", "low", "high", "part")
 LINK_SCHEMA = "node long, root long, n_links long"
 
 _TOKENS_PER_PRODUCT = 1024
 
 
-def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Give each linked node of a tile the smallest node it reaches there, and its link count.
+def screen_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Keep the seats of the nodes whose prefix matches another's often enough for a link.
 
-    A tile sets the ``low`` part of a block against the ``high`` part, which may be the same.
-    A pair that meets in several blocks counts only in the first of them.
+    Here ``tokens`` are prefix tokens. Every other token that a pair has in common lies beyond
+    the prefix that ends first, so it is among that node's ``unindexed`` ones.
     """
-    part = tile["part"].to_numpy()
-    low, high, block = (tile[name][0].as_py() for name in ("low", "high", "block"))
-    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    sets = list_rows(tile["tokens"])
-    sizes = np.array([len(tokens) for tokens in sets])
-    lengths = tile["prefix_length"].to_numpy()
-    prefixes = [tokens[:length] for tokens, length in zip(sets, lengths)]
-    earlier = [blocks[blocks < block] for blocks in list_rows(tile["blocks"])]
+    left, right = _sides(tile)
+    unindexed = tile["unindexed"].to_numpy()
+    matches = overlaps(list_rows(tile["tokens"]), left, right)
+    at_most = matches + np.maximum.outer(unindexed[left], unindexed[right])
+    return tile.select(["node", *SEAT]).take(np.union1d(*_pairs(tile, at_most, threshold)))
 
-    share = threshold / (1 + threshold)
-    needed = -(np.add.outer(sizes[left], sizes[right]) * -share.numerator // share.denominator)
-    unindexed = np.maximum.outer((sizes - lengths)[left], (sizes - lengths)[right])
-    is_candidate = overlaps(prefixes, left, right) + unindexed >= needed
-    is_candidate &= overlaps(earlier, left, right) == 0
-    if low == high:
-        is_candidate = np.triu(is_candidate, 1)
 
-    rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
-    left, right, chosen = left[rows], right[columns], np.ix_(rows, columns)
-    ends = np.nonzero(is_candidate[chosen] & (overlaps(sets, left, right) >= needed[chosen]))
-    return _summarise(tile, left[ends[0]], right[ends[1]])
+def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Give each linked node the smallest node it reaches in the tile, and its count of links.
+
+    Here ``tokens`` are whole sets, and a link counts once for each of the other node's ``copies``.
+    """
+    first, second = _pairs(tile, overlaps(list_rows(tile["tokens"]), *_sides(tile)), threshold)
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    n_links, roots = np.zeros(len(nodes), np.int64), nodes.copy()
+    np.add.at(n_links, first, copies[second])
+    np.add.at(n_links, second, copies[first])
+    while (roots[first] != roots[second]).any():
+        np.minimum.at(roots, first, roots[second])
+        np.minimum.at(roots, second, roots[first])
+    linked = n_links > 0
+    return pa.table({"node": nodes[linked], "root": roots[linked], "n_links": n_links[linked]})
 
 
 def overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -68,13 +74,22 @@ def overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) ->
     return counts
 
 
-def _summarise(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    n_links, roots = np.zeros(len(nodes), np.int64), nodes.copy()
-    np.add.at(n_links, first, copies[second])
-    np.add.at(n_links, second, copies[first])
-    while (roots[first] != roots[second]).any():
-        np.minimum.at(roots, first, roots[second])
-        np.minimum.at(roots, second, roots[first])
-    linked = n_links > 0
-    return pa.table({"node": nodes[linked], "root": roots[linked], "n_links": n_links[linked]})
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    part = tile["part"].to_numpy()
+    return tuple(np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high"))
+
+
+def _pairs(
+    tile: pa.Table, overlap: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give the rows of both ends of the tile's own pairs, where the overlap makes a link."""
+    left, right = _sides(tile)
+    sizes, block = tile["n_shingles"].to_numpy(), tile["block"][0].as_py()
+    overlap = np.minimum(overlap, np.minimum.outer(sizes[left], sizes[right]))
+    union = np.add.outer(sizes[left], sizes[right]) - overlap
+    is_link = overlap * threshold.denominator >= union * threshold.numerator
+
+    earlier = [blocks[blocks < block] for blocks in list_rows(tile["blocks"])]
+    is_link &= overlaps(earlier, left, right) == 0
+    rows, columns = np.nonzero(np.triu(is_link, 1) if np.array_equal(left, right) else is_link)
+    return left[rows], right[columns]
