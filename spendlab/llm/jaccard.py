@@ -19,16 +19,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlab.llm import blocks
 from spendlab.llm.batches import bounded_slices
 from spendlab.llm.components import connected_components
 from spendlab.llm.frames import share, with_input_aside, with_input_back
 from spendlab.llm.prefixes import ShingleOrder, prefix_length
-from spendlab.llm.tiles import LINK_SCHEMA, SEAT, link_tile, screen_tile
+from spendlab.llm.tiles import LINK_SCHEMA, TILE, link_tile
 from spendlab.operators.joins import lookup_join
 from spendlab.sources.workspace import stage
 
-_TILE = ("block", "low", "high")
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -59,7 +58,9 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
-def jaccard_components(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = True
+) -> DataFrame:
     """Group documents (``doc_id``, ``text``) that are connected by links of high similarity.
 
     Returns one row per id: ``n_shingles``, ``component_id`` (the smallest id within reach),
@@ -69,8 +70,9 @@ def jaccard_components(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     full. Rows that share an id are one document, with the largest of their sets. Rows without an
     id are left out, other columns are ignored, and an empty table gives no rows.
 
-    Copies cost no comparisons. Texts that are all different and all alike do need every pair
-    counted, but in matrix products spread over many tasks.
+    Copies cost no comparisons. To count the links among near copies, their pairs are compared in
+    matrix products spread over many tasks. Without ``count_links`` that column is left out, and
+    the same components cost time in proportion to the size of such a group, not to its square.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
     texts = texts.dropna(subset="doc_id")
@@ -78,23 +80,15 @@ def jaccard_components(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     signatures = stage(_signatures(texts, order, join))
     documents = stage(_with_nodes(signatures))
     nodes = documents.where("doc_id = node AND n_shingles > 0")
+    search = _LinkSearch(texts, nodes, stage(_shared_tokens(signatures, nodes)), order, join)
 
-    matches = stage(_shared_tokens(signatures, nodes))
-    candidates = stage(_candidates(matches, join).join(nodes, "node"))
-    links = stage(_verified(texts, candidates, order, join))
-
-    roots = connected_components(links.select("node", "root"))
-    found = (
-        links.select("node", "n_links")
-        .unionByName(roots, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
-    )
-    return lookup_join(documents, stage(found), ["node"], "left").select(
+    found = search.roots_and_counts() if count_links else search.roots()
+    n_links = (F.col("copies") - 1 + F.zeroifnull("n_links")).alias("n_links")
+    return lookup_join(documents, found, ["node"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "node").alias("component_id"),
-        (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
+        *([n_links] if count_links else []),
         "n_rows",
     )
 
@@ -106,8 +100,9 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     words link with nothing and stay. See ``jaccard_components`` for the rest.
     """
     is_first = F.col("doc_id") == F.col("component_id")
-    components = jaccard_components(docs, join).where(~is_first | (F.col("n_rows") > 1))
-    exceptions = stage(components.select("doc_id", is_first.alias("keep_one")))
+    components = jaccard_components(docs, join, count_links=False)
+    surplus = components.where(~is_first | (F.col("n_rows") > 1))
+    exceptions = stage(surplus.select("doc_id", is_first.alias("keep_one")))
     rows = with_input_aside(docs, doc_id=F.col("doc_id").cast("long"), text=F.col("text"))
     kept = lookup_join(rows.drop("text"), exceptions, ["doc_id"], "anti").select("input")
 
@@ -119,6 +114,62 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return with_input_back(kept)
 
 
+class _LinkSearch:
+    """Finds the links among nodes, given the prefix tokens that they share."""
+
+    def __init__(
+        self,
+        texts: DataFrame,
+        nodes: DataFrame,
+        matches: DataFrame,
+        order: Broadcast,
+        join: JaccardJoin,
+    ):
+        self._texts, self._nodes, self._matches, self._order = texts, nodes, matches, order
+        self._threshold = join.ratio
+        self._size = blocks.TileSize(join.tile_nodes, join.tile_shingles)
+        self._members = stage(blocks.block_members(matches, join.ratio, join.short_list))
+
+    def roots_and_counts(self) -> DataFrame:
+        """Give each linked ``node`` its ``n_links``, and its ``root`` unless it is one."""
+        links = self._links(self._members.withColumn("probes", F.lit(True)))
+        return stage(
+            connected_components(links.select("node", "root"))
+            .unionByName(links.select("node", "n_links"), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
+        )
+
+    def roots(self) -> DataFrame:
+        """Map ``node`` to ``root``, without comparing most of the pairs that are connected anyway.
+
+        One part of a large block connects the bulk of it, so only the rest has to probe as well.
+        """
+        large = stage(blocks.large_blocks(self._members, self._size))
+        links = self._links(blocks.probe_with_one_part(self._members, large))
+        roots = connected_components(links.select("node", "root"))
+        if large.isEmpty():
+            return roots
+        unsettled = stage(blocks.probe_with_outsiders(self._members, large, roots))
+        if unsettled.isEmpty():
+            return roots
+        return connected_components(roots.union(self._links(unsettled).select("node", "root")))
+
+    def _links(self, members: DataFrame) -> DataFrame:
+        """Screen the members' tiles, then make the candidates' sets anew and verify them there."""
+        seats, threshold = blocks.assign_seats(members, self._size), self._threshold
+        screened = blocks.screen_seats(seats, self._members, self._matches, threshold)
+        candidates = stage(screened.join(self._nodes, "node"))
+        wanted = lookup_join(self._texts, candidates.select("doc_id"), ["doc_id"], "semi")
+        return stage(
+            _token_sets(wanted, self._order)
+            .join(candidates, ["doc_id", "digest"])
+            .select("node", "copies", "n_shingles", "tokens", "blocks", F.inline("seats"))
+            .groupBy(*TILE)
+            .applyInArrow(lambda tile: link_tile(tile, threshold), LINK_SCHEMA)
+        )
+
+
 def _signatures(texts: DataFrame, order: Broadcast, join: JaccardJoin) -> DataFrame:
     """Reduce each text to the size, the digest and the prefix of its set."""
 
@@ -167,80 +218,6 @@ def _shared_tokens(signatures: DataFrame, nodes: DataFrame) -> DataFrame:
     return entries.join(stage(lists.where("listed > 1")), "token")
 
 
-def _block_members(matches: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Choose the blocks of each node, so that every pair that may link shares one.
-
-    A pair with a token on a long list meets in that list's block. Any other pair has all its
-    matches on short lists, so they are counted right here.
-    """
-    is_short = F.col("listed") <= join.short_list
-    entry = F.struct("node", "unindexed", "n_shingles")
-    pairs = (
-        matches.where(is_short)
-        .groupBy("token", "block")
-        .agg(F.collect_set(entry).alias("entries"))
-        .select("block", "entries", F.explode("entries").alias("a"))
-        .select("block", "a", F.explode("entries").alias("b"))
-        .where("a.node < b.node")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("matches"), F.min("block").alias("block"))
-    )
-    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
-    best_overlap = F.least(F.col("matches") + F.greatest("a.unindexed", "b.unindexed"), *sizes)
-    best_union = sizes[0] + sizes[1] - best_overlap
-    may_link = best_overlap * join.ratio.denominator >= best_union * join.ratio.numerator
-    paired = pairs.where(may_link).select("block", F.inline(F.array("a", "b")))
-
-    columns = ["block", "node", "n_shingles"]
-    return matches.where(~is_short).select(columns).union(paired.select(columns)).distinct()
-
-
-def _candidates(matches: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Give the nodes that may link their ``blocks``, and their ``seats`` in tiles to verify.
-
-    A block is dealt into parts, and a member has a seat in every tile of its part.
-    """
-    members = stage(_block_members(matches, join))
-    load = F.greatest(F.count("*") / join.tile_nodes, F.sum("n_shingles") / join.tile_shingles)
-    parts = members.groupBy("block").agg(F.least(F.ceil(load), F.count("*")).alias("parts"))
-    seats = (
-        lookup_join(members, stage(parts.where("parts > 1")), ["block"], "left")
-        .fillna({"parts": 1})
-        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .select("node", *SEAT)
-    )
-    blocks = members.groupBy("node").agg(F.collect_list("block").alias("blocks"))
-    prefixes = matches.groupBy("node").agg(
-        F.collect_set("token").alias("tokens"),
-        *(F.first(name).alias(name) for name in ("n_shingles", "unindexed")),
-    )
-    return (
-        seats.join(blocks, "node")
-        .join(prefixes, "node")
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: screen_tile(tile, join.ratio), seats.schema)
-        .groupBy("node")
-        .agg(F.collect_list(F.struct(*SEAT)).alias("seats"))
-        .join(blocks, "node")
-    )
-
-
-def _verified(
-    texts: DataFrame, candidates: DataFrame, order: Broadcast, join: JaccardJoin
-) -> DataFrame:
-    """Make the candidates' sets anew from their texts, and compare them in their tiles."""
-    wanted = lookup_join(texts, candidates.select("doc_id"), ["doc_id"], "semi")
-    return (
-        _token_sets(wanted, order)
-        .join(candidates, ["doc_id", "digest"])
-        .select("node", "copies", "n_shingles", "tokens", "blocks", F.inline("seats"))
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: link_tile(tile, join.ratio), LINK_SCHEMA)
-    )
-
-
 def _token_sets(texts: DataFrame, order: Broadcast) -> DataFrame:
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in _with_sets(batches, order.value):

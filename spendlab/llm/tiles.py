@@ -12,7 +12,8 @@ import pyarrow as pa
 
 from spendlab.llm.batches import list_rows
 
-SEAT = ("block", "low", "high", "part")
+TILE = ("block", "low", "high")
+SEAT = (*TILE, "part")
 LINK_SCHEMA = "node long, root long, n_links long"
 
 _TOKENS_PER_PRODUCT = 1024
