@@ -13,7 +13,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
 _SALTED_HASH = "_salted_hash"
 
-# What a field is taken to cost in a join's hash table, apart from the bytes of a text.
+# What a row and each of its fields cost in a join's hash table, apart from the bytes of a text.
+_ROW_BYTES = 64
 _FIELD_BYTES = 16
 
 _HOT_KEY_SAMPLE = 0.01
@@ -38,7 +39,7 @@ def measure(table: DataFrame) -> tuple[int, int]:
     num_rows, text_bytes = table.agg(
         F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))
     ).first()
-    return num_rows, (text_bytes or 0) + num_rows * len(table.columns) * _FIELD_BYTES
+    return num_rows, (text_bytes or 0) + num_rows * (_ROW_BYTES + len(table.columns) * _FIELD_BYTES)
 
 
 def lookup_join(
