@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlab.llm.frames import with_input_aside, with_input_back
@@ -12,8 +13,8 @@ from spendlab.operators.joins import lookup_join
 from spendlab.operators.ranking import with_position
 from spendlab.sources.workspace import stage
 
-# A draw has 63 bits, of which the top 16 name its bucket.
-_BUCKET_SHIFT = 47
+# A draw has 63 bits. These shifts leave ever finer buckets of draws, from all down to a single one.
+_BUCKET_SHIFTS = (63, 55, 43, 0)
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,7 @@ def _source_plans(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     epochs = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
     plans = sources.select("source", "source_size", target.alias("target"), epochs.alias("epochs"))
     rest = (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest")
-    last_draws = stage(_last_draws(sized, plans.select("source", rest)))
+    last_draws = _last_draws(sized, plans.select("source", rest))
     return stage(lookup_join(plans, last_draws, ["source"], "left"))
 
 
@@ -121,27 +122,18 @@ def _water_level(sources: DataFrame, budget: float) -> float:
 def _last_draws(sized: DataFrame, rests: DataFrame) -> DataFrame:
     """Find where, in the order of draws, each source's words come nearest its ``rest``.
 
-    Totals per bucket of draws locate the one bucket that needs sorting.
+    Each step totals the buckets within the last one found, so no source is ever sorted.
     """
-    bucketed = sized.withColumn("bucket", F.shiftright("draw", _BUCKET_SHIFT))
-    buckets = bucketed.groupBy("source", "bucket").agg(F.sum("size").alias("size"))
-    boundaries = stage(
-        lookup_join(buckets, rests, ["source"])
-        .withColumn("rest", F.col("rest") - _size_before("bucket"))
-        .where("0 <= rest AND rest < size")
-        .drop("size")
-    )
-    is_taken = _size_before("draw") + F.col("size") / 2 < F.col("rest")
-    before_bucket = F.shiftleft("bucket", _BUCKET_SHIFT) - 1
-    return (
-        lookup_join(bucketed, boundaries, ["source", "bucket"])
-        .groupBy("source", "bucket", "rest", "draw")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("reach", F.when(is_taken, F.col("draw")).otherwise(before_bucket))
-        .groupBy("source")
-        .agg(F.max("reach").alias("last_draw"))
-    )
-
-
-def _size_before(order: str) -> Column:
-    return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
+    found = rests.withColumn("bucket", F.lit(0).cast("long"))
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("size")
+    for coarse, fine in pairwise(_BUCKET_SHIFTS):
+        bucketed = sized.withColumn("bucket", F.shiftright("draw", coarse))
+        found = stage(
+            lookup_join(bucketed, found.drop("size"), ["source", "bucket"])
+            .groupBy("source", "rest", F.shiftright("draw", fine).alias("bucket"))
+            .agg(F.sum("size").alias("size"))
+            .withColumn("rest", F.col("rest") - before)
+            .where("0 <= rest AND rest < size")
+        )
+    overshoots = (F.col("rest") <= F.col("size") / 2).cast("long")
+    return found.select("source", (F.col("bucket") - overshoots).alias("last_draw"))
