@@ -2,9 +2,10 @@
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress, groupby
+from functools import partial
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -27,6 +28,16 @@ _FORMATTED_SCHEMA = pa.schema(
         "loss_mask": pa.list_(pa.bool_()),
     }
 )
+_DECODED_SCHEMA = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "part": pa.int64(),
+        "n_turns": pa.int64(),
+        "said": pa.string(),
+        "learned": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 _DIGEST_SCHEMA = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -102,15 +113,13 @@ class ChatCodec:
             mask[token_ends.searchsorted(start, "right") : token_starts.searchsorted(end)] = True
         return formatted, encoding.ids, mask
 
-    def decode_turns(self, token_ids: list[int]) -> list[tuple[str, str]]:
-        """Recover roles and texts from tokens. That is exact if the tokenizer loses nothing."""
-        turns = self._turn.findall(self.tokenizer.decode(token_ids, skip_special_tokens=False))
-        return [(self._unescape(role), self._unescape(text)) for role, text in turns]
-
-    def decode_learned(self, token_ids: list[int], mask: list[bool]) -> str:
-        """Recover all the text under a loss mask."""
-        learned = list(compress(token_ids, mask))
-        return self._unescape(self.tokenizer.decode(learned, skip_special_tokens=False))
+    def decode(self, token_ids: np.ndarray, mask: np.ndarray) -> tuple[list[tuple[str, str]], str]:
+        """Recover the turns and the text under the mask, exactly if the tokenizer is lossless."""
+        changes = np.flatnonzero(np.diff(mask, prepend=False))
+        decode = partial(self.tokenizer.decode, skip_special_tokens=False)
+        runs = [decode(run.tolist()) for run in np.split(np.asarray(token_ids, np.int32), changes)]
+        turns = [tuple(map(self._unescape, turn)) for turn in self._turn.findall("".join(runs))]
+        return turns, self._unescape("".join(runs[1::2]))
 
     def _escape(self, text: str) -> str:
         return self._needs_escape.sub(r"\g<0>\\", text)
@@ -139,21 +148,19 @@ def format_conversations(
     """
     codec = share(turns.sparkSession, ChatCodec(read_tokenizer(tokenizer_path), template))
 
-    def encode(row: dict) -> tuple:
-        said = map(itemgetter("role", "text"), row["turns"])
-        return row["conv_id"], row["part"], *codec.value.encode(said)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for row in rows_of(batches):
+            said = map(itemgetter("role", "text"), row["turns"])
+            yield row["conv_id"], row["part"], *codec.value.encode(said)
 
     turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    return (
+    parts = (
         turns.select(F.col("conv_id").cast("long"), F.floor(F.col("turn") / turns_per_part), turn)
         .toDF("conv_id", "part", "turn")
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .mapInArrow(
-            lambda batches: batches_of(map(encode, rows_of(batches)), _FORMATTED_SCHEMA),
-            from_arrow_schema(_FORMATTED_SCHEMA),
-        )
     )
+    return _map_to_rows(parts, encode, _FORMATTED_SCHEMA)
 
 
 def audit_conversations(
@@ -163,29 +170,42 @@ def audit_conversations(
 
     Returns per ``conv_id``: ``n_turns``; ``turns_sha256`` over each turn's role and text, both
     followed by a line break; ``loss_chars`` and ``loss_sha256`` of the text under the mask; and
-    ``formatted_chars``. Parts stream through the digests in order.
+    ``formatted_chars``. Parts are decoded where they are, and stream through the digests in order.
     """
     codec = share(formatted.sparkSession, ChatCodec(read_tokenizer(tokenizer_path), template))
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(rows_of(batches), itemgetter("conv_id"))
-        rows = ((conv_id, *_digests(codec.value, parts)) for conv_id, parts in conversations)
-        return batches_of(rows, _DIGEST_SCHEMA)
-
-    ordered = formatted.repartition("conv_id")
-    ordered = ordered.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return ordered.mapInArrow(audit, from_arrow_schema(_DIGEST_SCHEMA))
-
-
-def _digests(codec: ChatCodec, parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
-    turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    for part in parts:
-        for role, text in codec.decode_turns(part["token_ids"]):
-            turns_digest.update(f"{role}\n{text}\n".encode())
-            n_turns += 1
-        learned = codec.decode_learned(part["token_ids"], part["loss_mask"])
-        loss_digest.update(learned.encode())
-        loss_chars += len(learned)
-        formatted_chars += len(part["formatted"])
-    return n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for conv_id, part, ids, mask, chars in zip(*batch.columns):
+                arrays = (column.values.to_numpy(zero_copy_only=False) for column in (ids, mask))
+                turns, learned = codec.value.decode(*arrays)
+                said = "".join(f"{role}\n{text}\n" for role, text in turns)
+                yield conv_id.as_py(), part.as_py(), len(turns), said, learned, chars.as_py()
+
+    tokens = formatted.select("conv_id", "part", "token_ids", "loss_mask", F.length("formatted"))
+    decoded = _map_to_rows(tokens, decode, _DECODED_SCHEMA).repartition("conv_id")
+    ordered = decoded.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return _map_to_rows(ordered, _digests, _DIGEST_SCHEMA)
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for conv_id, parts in groupby(rows_of(batches), itemgetter("conv_id")):
+        said, learned = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for part in parts:
+            said.update(part["said"].encode())
+            learned.update(part["learned"].encode())
+            n_turns += part["n_turns"]
+            loss_chars += len(part["learned"])
+            formatted_chars += part["formatted_chars"]
+        yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
+
+
+def _map_to_rows(
+    rows: DataFrame,
+    convert: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]],
+    schema: pa.Schema,
+) -> DataFrame:
+    return rows.mapInArrow(
+        lambda batches: batches_of(convert(batches), schema), from_arrow_schema(schema)
+    )

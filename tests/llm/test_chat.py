@@ -47,8 +47,7 @@ def test_the_template_marks_turns_and_escapes_control_strings(codec):
 @settings(deadline=None, max_examples=300)
 def test_no_text_can_forge_a_turn_or_move_the_mask(codec, turns):
     _, ids, mask = codec.encode(turns)
-    assert codec.decode_turns(ids) == turns
-    assert codec.decode_learned(ids, mask) == "".join(t for r, t in turns if r == "assistant")
+    assert codec.decode(ids, mask) == (turns, "".join(t for r, t in turns if r == "assistant"))
     special = codec.tokenizer.get_added_tokens_decoder()
     assert sum(token in special for token in ids) == 3 * len(turns)
 
@@ -58,7 +57,7 @@ def test_another_template_can_also_teach_the_end_of_a_turn():
     codec = ChatCodec(read_tokenizer(), template)
     turns = [("assistant", "a<|c|>b"), ("tool", "42")]
     _, ids, mask = codec.encode(turns)
-    assert (codec.decode_turns(ids), codec.decode_learned(ids, mask)) == (turns, "42<|c|>")
+    assert codec.decode(ids, mask) == (turns, "42<|c|>")
 
 
 @pytest.mark.parametrize("marker", ["<turn>", "###", "<a\\b>"])
