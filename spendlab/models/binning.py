@@ -33,6 +33,7 @@ class BinnedRows:
     """
 
     rows: DataFrame
+    tasks: int
     features: tuple[str, ...]
     edges: list[list[float]]
     last_code: int
@@ -45,9 +46,10 @@ class BinnedRows:
         needed = self.rows.select(*self.features, CODE_INDEX, LABEL, ROW_ID)
         return needed.mapInArrow(partial(pack, edges=self.edges), BLOCK_SCHEMA)
 
-    def where(self, condition: Column) -> Self:
-        """Keep some of the rows, with the same edges."""
-        return replace(self, rows=self.rows.where(condition))
+    def draw(self, chance: Column, share: float) -> Self:
+        """Keep the rows whose uniform ``chance`` is below a share, in that share of the tasks."""
+        tasks = math.ceil(share * self.tasks)
+        return replace(self, rows=self.rows.where(chance < share).coalesce(tasks), tasks=tasks)
 
     def with_errors(self, errors: Column) -> Self:
         """Put a model's errors in the place of the label."""
@@ -67,10 +69,13 @@ def binned(
     """
     if not 2 <= bins <= MAX_BINS:
         raise ValueError(f"bins must be from 2 to {MAX_BINS}, not {bins}")
-    *grids, codes, labels = _count_cells(train, features, [CODE_INDEX, LABEL])
+    whole = [F.spark_partition_id(), CODE_INDEX, LABEL]
+    *grids, tasks, codes, labels = _count_cells(train, features, whole)
     edges = [bin_edges(*grid[["low", "high", "rows"]].to_numpy().T, bins) for grid in grids]
+    # Summing a single cell gives its figures, and zeros if there are no rows.
     low, high, mean = labels[["low", "high", "mean"]].sum()
-    result = BinnedRows(train, tuple(features), edges, int(codes.high.sum()), mean, (low, high))
+    last_task, last_code = (int(cell.high.sum()) for cell in (tasks, codes))
+    result = BinnedRows(train, last_task + 1, tuple(features), edges, last_code, mean, (low, high))
     with cached(result.blocks):
         yield result
 
@@ -86,12 +91,12 @@ def bin_edges(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, bins: int
 
 
 def _count_cells(
-    train: DataFrame, gridded: Sequence[str], whole: Sequence[str]
+    train: DataFrame, gridded: Sequence[str], whole: Sequence[Column | str]
 ) -> list[pd.DataFrame]:
     """Summarise the cells of each column in one pass. The ``whole`` columns are a single cell."""
-    names = [*gridded, *whole]
+    columns = [*gridded, *whole]
     cells = (
-        train.select(F.posexplode(F.array(*names)).alias("slot", "value"))
+        train.select(F.posexplode(F.array(*columns)).alias("slot", "value"))
         .groupBy("slot", F.when(F.col("slot") < len(gridded), F.expr(_CELL).cast("long")))
         .agg(F.min("value"), F.max("value"), F.avg("value"), F.count("*"))
         .toDF("slot", "cell", "low", "high", "mean", "rows")
@@ -99,4 +104,4 @@ def _count_cells(
         .sort_by("low")
         .to_pandas()
     )
-    return [cells[cells.slot == slot] for slot in range(len(names))]
+    return [cells[cells.slot == slot] for slot in range(len(columns))]

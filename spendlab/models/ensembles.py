@@ -60,7 +60,7 @@ def fit_boosted(
     _check_subsample(subsample)
     model = TreeEnsemble(train.features, (), ())
     for number in range(rounds):
-        drawn = train.where(uniform_hash(ROW_ID, F.lit(seed), F.lit(number)) < subsample)
+        drawn = train.draw(uniform_hash(ROW_ID, F.lit(seed), F.lit(number)), subsample)
         weight = credit = 1.0
         if model.trees:
             drawn = drawn.with_errors(2 * (F.col(LABEL) - model.prediction()))

@@ -4,6 +4,7 @@ import logging
 import os.path
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,19 +121,24 @@ def _write_dashboards(
     payments: DataFrame, paths: Mapping[str, str], settings: Settings, notes: Notes
 ) -> dict[str, DataFrame]:
     carry = [column for name in _MODEL_DASHBOARDS for column in MODEL_REPORTS[name].carry]
-    rollup = materialize(monthly_rollup(payments))
+    spark = payments.sparkSession
+
+    def write_volume_reports() -> dict[str, DataFrame]:
+        rollup, names = materialize(monthly_rollup(payments)), list(VOLUME_REPORTS)
+        return for_each(spark, names, lambda name: VOLUME_REPORTS[name].write(rollup, paths[name]))
+
     with experiment(payments, settings, carry) as run:
 
-        def write(name: str) -> DataFrame:
-            if name in VOLUME_REPORTS:
-                return VOLUME_REPORTS[name].write(rollup, paths[name])
+        def write(name: str) -> dict[str, DataFrame]:
+            if name not in MODEL_REPORTS:
+                return write_volume_reports()
             options = {"notes": notes} if name == "model_comparison" else {}
-            return MODEL_REPORTS[name].write(run, paths[name], **options)
+            return {name: MODEL_REPORTS[name].write(run, paths[name], **options)}
 
         # The fits are timed, so each must have the cluster to itself.
         for name in MODELS:
             run.model(name)
-        written = for_each(payments.sparkSession, [*VOLUME_REPORTS, *_MODEL_DASHBOARDS], write)
+        written = reduce(or_, for_each(spark, ["volume", *_MODEL_DASHBOARDS], write).values())
 
     fit = written["monthly_error"].drop("error_pct")
     return written | {"monthly_fit": export_report(fit, paths["monthly_fit"], PERIOD)}
