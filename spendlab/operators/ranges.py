@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlab.functions.arrays import bind
 from spendlab.operators.joins import shuffle_partitions
 
 _SAMPLED_KEYS_PER_RANGE = 64
@@ -41,13 +42,16 @@ class Ranges:
 
     def number(self, key: Column) -> Column:
         """Find a key's range, counted from 0, by binary search."""
+        steps = [1 << bit for bit in reversed(range(max(self.count - 1, 1).bit_length()))]
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.cuts, passed + step - 1) <= key
-            return F.when(reached, passed + step).otherwise(passed)
+        def search(sought: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                reached = F.get(self.cuts, passed + step - 1) <= sought
+                return F.when(reached, passed + step).otherwise(passed)
 
-        steps = [1 << bit for bit in reversed(range(self.count.bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+            return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+        return bind(key, search)
 
     def deal(self, rows: DataFrame, number: str) -> DataFrame:
         """Give each range, named in a column, the partition of that number."""
