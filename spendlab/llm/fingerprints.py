@@ -5,13 +5,13 @@ Fast and Accurate Minwise Hashing" (2017); and Li and König, "b-Bit Minwise Has
 A fingerprint is a function of one row, so making it needs no shuffle and knows no skew.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlab.functions.arrays import bind
 from spendlab.llm.words import split_words
 
 _HASH_BITS = 63
@@ -43,8 +43,8 @@ class MinHash:
         A text with fewer words than a shingle is one shingle. So null, empty and blank texts have
         one fingerprint, which is like no other.
         """
-        hashes = F.sort_array(_bind(split_words(F.lower(text)), self._shingle_hashes))
-        return _bind(hashes, lambda h: _bind(self._minima(h), lambda m: self._packed(h, m)))
+        hashes = F.sort_array(bind(split_words(F.lower(text)), self._shingle_hashes))
+        return bind(hashes, lambda h: bind(self._minima(h), lambda m: self._packed(h, m)))
 
     def similarity(self, first: Column, second: Column) -> Column:
         """Estimate the Jaccard similarity behind two fingerprints, from 0 to 1.
@@ -58,11 +58,11 @@ class MinHash:
             any_flip = reduce(lambda left, right: left.bitwiseOR(right), shifted)
             return total + F.bit_count(any_flip.bitwiseAND(lowest_bits))
 
-        words = (_bind(fingerprint, self._unpacked) for fingerprint in (first, second))
+        words = (bind(fingerprint, self._unpacked) for fingerprint in (first, second))
         flipped = F.zip_with(*words, lambda left, right: left.bitwiseXOR(right))
         differing = F.aggregate(flipped, F.lit(0), add_differing_bins)
         estimate = 1 - differing / (self.bins * (1 - 2.0**-self.bits))
-        return _bind(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
+        return bind(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     def _shingle_hashes(self, words: Column) -> Column:
         def shingle_hash(first: Column) -> Column:
@@ -132,8 +132,3 @@ def with_fingerprints(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFram
     All rows and other columns are kept as they are, so an empty table stays empty.
     """
     return docs.withColumn("fingerprint", minhash.fingerprint(F.col("text")))
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Inside an array function Spark would do so for every element."""
-    return F.transform(F.array(value), use)[0]
