@@ -5,7 +5,6 @@ ranges can be counted without a shuffle, and a row can be sent to several. The c
 sample; they balance the work and never affect a result.
 """
 
-import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -26,12 +25,10 @@ class Ranges:
     count: int
 
     @classmethod
-    def of(cls, keys: DataFrame, least_rows: int = 1) -> Self:
+    def of(cls, keys: DataFrame) -> Self:
         """Cut the only column, of any ordered type, into at most one range per shuffle task."""
-        keys = keys.toDF("key")
-        num_rows = keys.count()
-        wanted = min(shuffle_partitions(keys.sparkSession), math.ceil(num_rows / least_rows)) or 1
-        stride = 1 + num_rows // (wanted * _SAMPLED_KEYS_PER_RANGE)
+        keys, wanted = keys.toDF("key"), shuffle_partitions(keys.sparkSession)
+        stride = 1 + keys.count() // (wanted * _SAMPLED_KEYS_PER_RANGE)
         drawn = keys.where(F.pmod(F.xxhash64("key"), F.lit(stride)) == 0)
         sample = drawn.agg(F.sort_array(F.collect_set("key")).alias("keys"))
         size = F.size("keys")

@@ -13,8 +13,6 @@ from spendlab.sources.workspace import materialize
 # monotonically_increasing_id keeps a row's offset within its partition in this many low bits.
 _OFFSET_BITS = 33
 
-_LEAST_ROWS_PER_RANGE = 4096
-
 # Up to this k, Spark itself cuts each group before the shuffle.
 _LARGEST_EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -56,7 +54,7 @@ def sort_stored(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The ranges are fixed and counted by scanning the table, so its rows move only once.
     """
-    ranges = Ranges.of(rows.select(F.struct(*order)), _LEAST_ROWS_PER_RANGE)
+    ranges = Ranges.of(rows.select(F.struct(*order)))
     ranged = rows.withColumn("position", ranges.number(F.struct(*order)))
     start = _range_start(ranged, F.col("position"))
     ordered = ranges.deal(ranged, "position").sortWithinPartitions(*order)
