@@ -79,8 +79,8 @@ def jaccard_components(
     order = share(docs.sparkSession, ShingleOrder.measure(texts, join.width, join.sketch_bits))
     signatures = stage(_signatures(texts, order, join))
     documents = stage(_with_nodes(signatures))
-    nodes = documents.where("doc_id = node AND n_shingles > 0")
-    search = _LinkSearch(texts, nodes, stage(_shared_tokens(signatures, nodes)), order, join)
+    matches = stage(_shared_tokens(_of_nodes(signatures, documents)))
+    search = _LinkSearch(texts, documents.where("doc_id = node"), matches, order, join)
 
     found = search.roots_and_counts() if count_links else search.roots()
     n_links = (F.col("copies") - 1 + F.zeroifnull("n_links")).alias("n_links")
@@ -201,13 +201,20 @@ def _with_nodes(signatures: DataFrame) -> DataFrame:
     )
 
 
-def _shared_tokens(signatures: DataFrame, nodes: DataFrame) -> DataFrame:
+def _of_nodes(signatures: DataFrame, documents: DataFrame) -> DataFrame:
+    """Keep the signatures that stand for a node. Most do, so only the others are looked up."""
+    wanted = F.when(F.col("doc_id") == F.col("node"), F.col("digest")).otherwise(F.lit(b""))
+    others = documents.where("doc_id != node OR n_rows > 1").withColumn("wanted", wanted)
+    marked = lookup_join(signatures, others.select("doc_id", "wanted"), ["doc_id"], "left")
+    return marked.where("wanted IS NULL OR wanted = digest")
+
+
+def _shared_tokens(signatures: DataFrame) -> DataFrame:
     """List the index entries whose token is in two prefixes or more.
 
     Each carries the length of the token's list, and the list's smallest node as its ``block``.
     """
-    keys = ["doc_id", "digest"]
-    entries = lookup_join(signatures, nodes.select(keys), keys, "semi").select(
+    entries = signatures.select(
         F.col("doc_id").alias("node"),
         "n_shingles",
         (F.col("n_shingles") - F.size("prefix")).alias("unindexed"),
