@@ -9,7 +9,11 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Tables are partitioned by side or year, so a task can keep a file open for each, not sort.
+    # The jobs add no JARs. Without isolation, compiling a plan needn't ask a remote class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # An iterative fit would push the classes of the other steps out of the default 100 entries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Most tables have few partitions, so a task can keep a file open for each, not sort.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.ui.enabled": "false",
 }
