@@ -18,7 +18,7 @@ from spendlab.llm.frames import share
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _SLICE_BYTES = 1 << 21
-_REMEMBERED_WORDS = 200_000
+_REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 256
 
 # The bytes that can begin a white-space character in UTF-8.
@@ -45,8 +45,8 @@ def share_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
 class Encoder:
     """Gives the tokenizer's ids for texts, without special tokens: their strings are plain text.
 
-    A byte-level tokenizer never merges across the blank before a word. So texts are cut there,
-    each distinct word is encoded once, and a bounded number of words is remembered.
+    A byte-level tokenizer never merges a word with what precedes its blank, or with punctuation.
+    So texts are cut there, each distinct word is encoded once, and a bounded number is remembered.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -76,6 +76,7 @@ class Encoder:
 
         data, text_bounds = flat_bytes(texts)
         is_cut = _opens_word(data)
+        is_cut[_marks_after_letters(data)] = True
         is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -116,13 +117,19 @@ class Encoder:
 
 
 def _opens_word(data: np.ndarray) -> np.ndarray:
-    """Mark each position, the end included, that holds a blank before a visible character."""
+    """Mark each position, the end included, that is white space before a visible character."""
     marks = np.zeros(len(data) + 1, bool)
-    blanks = np.flatnonzero(data[:-1] == 0x20)
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     marks[blanks] = ~_MAY_BEGIN_SPACE[data[blanks + 1]]
     return marks
 
 
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    """Find the commas and full stops that follow a letter from a to z."""
+    marks = 1 + np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    return marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+
+
 def _cuts_before_words(tokenizer: Tokenizer) -> bool:
     """Test for a plain byte-level BPE, whose words can be encoded apart from each other."""
     config = json.loads(tokenizer.to_str())

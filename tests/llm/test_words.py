@@ -16,7 +16,7 @@ from spendlab.llm.tokenizing import Encoder, read_tokenizer
 from spendlab.llm.words import Shingles, Words
 from tests.llm.made_up import ODD_TEXTS, documents, prose, words_of
 
-PIECES = ["a", "b", "abcdefg", "'s", "'", "1", "é", "😀", "\x00", *"    \n\t\x85\xa0\u2003\x1c"]
+PIECES = ["a", "b", "abcdefg", "'s", "'", "1", "é", "😀", "\x00", *".,    \n\t\x85\xa0\u2003\x1c"]
 TEXT = st.none() | st.text() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
 TEXTS = st.lists(TEXT, min_size=1, max_size=8)
 
