@@ -18,6 +18,9 @@ from tokenizers import Tokenizer
 from spendlab.llm.batches import batches_of, rows_of
 from spendlab.llm.frames import share
 from spendlab.llm.tokenizing import read_tokenizer
+from spendlab.operators.joins import lookup_join
+from spendlab.operators.ranking import with_position
+from spendlab.sources.workspace import stage
 
 _FORMATTED_SCHEMA = pa.schema(
     {
@@ -139,13 +142,15 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, the ``formatted`` text, its ``token_ids`` and their
     ``loss_mask``. A conversation is one row, but goes on in a further ``part`` after every
-    ``turns_per_part`` turn numbers, so that an endless one can't overload a task.
+    ``turns_per_part`` turns, however they are numbered, so an endless one can't overload a task.
 
     Null roles and texts count as empty, and no text is shortened. Every row is a turn, also a
-    repeated one. Ties are ordered by role and text, and null turn numbers form a last, null part.
+    repeated one. Ties are ordered by role and text, and null turn numbers come last.
     Rows without a ``conv_id`` are one conversation. Other columns are ignored, and an empty table
     gives no rows.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
     codec = share(turns.sparkSession, ChatCodec(read_tokenizer(tokenizer_path), template))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -153,10 +158,8 @@ def format_conversations(
             said = map(itemgetter("role", "text"), row["turns"])
             yield row["conv_id"], row["part"], *codec.value.encode(said)
 
-    turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     parts = (
-        turns.select(F.col("conv_id").cast("long"), F.floor(F.col("turn") / turns_per_part), turn)
-        .toDF("conv_id", "part", "turn")
+        _with_parts(turns, turns_per_part)
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
@@ -188,6 +191,30 @@ def audit_conversations(
     return _map_to_rows(ordered, _digests, _DIGEST_SCHEMA)
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Return ``conv_id``, the ``turn`` as a struct that sorts in spoken order, and its ``part``.
+
+    Only conversations of several parts are numbered, in ranges that spread each over many tasks.
+    """
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", *said)
+    rows = turns.select(F.col("conv_id").cast("long"), turn).toDF("conv_id", "turn")
+    first_part = F.lit(0).cast("long")
+    counts = rows.groupBy("conv_id").count()
+    long_ids = stage(counts.where(F.col("count") > turns_per_part).select("conv_id"))
+    if long_ids.isEmpty():
+        return rows.withColumn("part", first_part)
+
+    # Copies of a turn are told apart by where they lie, which a retried task finds the same.
+    placed = rows.withColumn("origin", F.spark_partition_id())
+    numbered = with_position(lookup_join(placed, long_ids, ["conv_id"], "semi"), placed.columns)
+    firsts = stage(numbered.groupBy("conv_id").agg(F.min("position").alias("first")))
+    part = F.floor((F.col("position") - F.col("first")) / turns_per_part)
+    cut = lookup_join(numbered, firsts, ["conv_id"]).select("conv_id", "turn", part)
+    whole = lookup_join(rows, long_ids, ["conv_id"], "anti")
+    return whole.withColumn("part", first_part).union(cut)
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for conv_id, parts in groupby(rows_of(batches), itemgetter("conv_id")):
         said, learned = hashlib.sha256(), hashlib.sha256()

@@ -93,5 +93,24 @@ def test_odd_conversations_read_back_from_their_tokens(spark):
     assert formatted.where("conv_id = 3").count() == 5
 
 
+def test_parts_are_bounded_however_the_turns_are_numbered(spark, as_if_large):
+    rows = [
+        *[(1, 0, "user", "again")] * 250,
+        *((None, None, "user", f"turn {n:03}") for n in range(101)),
+        *((3, n * 10**9, "user", "far apart") for n in range(100)),
+    ]
+    parts = format_conversations(conversations(spark, rows), turns_per_part=100).collect()
+    turns = {(row.conv_id, row.part): row.formatted.splitlines() for row in parts}
+    assert {key: len(lines) for key, lines in turns.items()} == {
+        (1, 0): 100,
+        (1, 1): 100,
+        (1, 2): 50,
+        (None, 0): 100,
+        (None, 1): 1,
+        (3, 0): 100,
+    }
+    assert turns[None, 1] == ["<turn>user<text>turn 100</turn>"]
+
+
 def test_an_empty_table_gives_no_conversations(spark):
     assert audit_conversations(format_conversations(conversations(spark, []))).collect() == []
