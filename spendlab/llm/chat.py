@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from spendlab.llm.batches import batches_of, rows_of
 from spendlab.llm.frames import share
-from spendlab.llm.tokenizing import read_tokenizer
+from spendlab.llm.tokenizing import Encoder, read_tokenizer
 from spendlab.operators.joins import lookup_join
 from spendlab.operators.ranking import with_position
 from spendlab.sources.workspace import stage
@@ -89,8 +89,10 @@ class ChatCodec:
         tokenizer.add_special_tokens(template.markers)
         self.tokenizer, self.template = tokenizer, template
         added = tokenizer.get_added_tokens_decoder().values()
-        controls = "|".join(re.escape(token.content) for token in added if token.special)
-        self._needs_escape = re.compile(rf"(?=\\|{controls}).", re.DOTALL)
+        controls = ["\\", *(token.content for token in added if token.special)]
+        openers = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls)
+        self._needs_escape = re.compile("|".join(openers))
+        self._encoder = Encoder(tokenizer, match_special=True)
         self._turn = re.compile("(.*?)".join(map(re.escape, template.markers)), re.DOTALL)
 
     def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
@@ -106,15 +108,22 @@ class ChatCodec:
             length += len(rendered[-1])
         return "".join(rendered), spans
 
-    def encode(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[int], np.ndarray]:
-        """Render turns, encode them at once, and mask the tokens that overlap a learned span."""
-        formatted, spans = self.render(turns)
-        encoding = self.tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T.copy()
-        mask = np.zeros(len(token_starts), bool)
-        for start, end in spans:
-            mask[token_ends.searchsorted(start, "right") : token_starts.searchsorted(end)] = True
-        return formatted, encoding.ids, mask
+    def encode(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
+        """Return the text, the token ids and the loss mask of one conversation."""
+        return next(self.encode_all([turns]))
+
+    def encode_all(
+        self, conversations: Iterable[Iterable[tuple[str, str]]]
+    ) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """Render and encode each conversation whole, and mask the tokens in its learned spans."""
+        rendered = [self.render(turns) for turns in conversations]
+        texts = pa.array([formatted for formatted, _ in rendered], pa.large_string())
+        encoded = self._encoder.encode_with_offsets(texts)
+        for (formatted, spans), (ids, starts, ends) in zip(rendered, encoded):
+            mask = np.zeros(len(ids), bool)
+            for start, end in spans:
+                mask[ends.searchsorted(start, "right") : starts.searchsorted(end)] = True
+            yield formatted, ids.view(np.int32), mask
 
     def decode(self, token_ids: np.ndarray, mask: np.ndarray) -> tuple[list[tuple[str, str]], str]:
         """Recover the turns and the text under the mask, exactly if the tokenizer is lossless."""
@@ -154,14 +163,17 @@ def format_conversations(
     codec = share(turns.sparkSession, ChatCodec(read_tokenizer(tokenizer_path), template))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for row in rows_of(batches):
-            said = map(itemgetter("role", "text"), row["turns"])
-            yield row["conv_id"], row["part"], *codec.value.encode(said)
+        for batch in batches:
+            said = (zip(row["roles"], row["texts"]) for row in rows_of([batch]))
+            keys = zip(batch["conv_id"].to_pylist(), batch["part"].to_pylist())
+            for key, encoded in zip(keys, codec.value.encode_all(said)):
+                yield *key, *encoded
 
     parts = (
         _with_parts(turns, turns_per_part)
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .selectExpr("conv_id", "part", "turns.role AS roles", "turns.text AS texts")
     )
     return _map_to_rows(parts, encode, _FORMATTED_SCHEMA)
 

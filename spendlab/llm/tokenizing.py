@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from pathlib import Path
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from spendlab.llm.batches import bounded_slices, bounds_of, flat_bytes, spans_index, split_rows
 from spendlab.llm.frames import share
@@ -23,6 +24,7 @@ _WORDS_PER_CALL = 256
 
 # The bytes that can begin a white-space character in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_BEGINS_CHARACTER = ~np.isin(np.arange(256), range(0x80, 0xC0))
 
 
 def read_tokenizer(path: str | None = None) -> Tokenizer:
@@ -43,15 +45,17 @@ def share_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 class Encoder:
-    """Gives the tokenizer's ids for texts, without special tokens: their strings are plain text.
+    """Gives the tokenizer's ids for texts. Special tokens are plain text, unless ``match_special``.
 
     A byte-level tokenizer never merges a word with what precedes its blank, or with punctuation.
     So texts are cut there, each distinct word is encoded once, and a bounded number is remembered.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self._token_bytes = _token_bytes(tokenizer) if _cuts_before_words(tokenizer) else None
+    def __init__(self, tokenizer: Tokenizer, match_special: bool = False):
+        self.tokenizer, self._match_special = tokenizer, match_special
+        self._special = _special_pattern(tokenizer) if match_special else None
+        by_words = _cuts_before_words(tokenizer) and (self._special or not match_special)
+        self._token_bytes = _token_bytes(tokenizer) if by_words else None
         self._words = pa.array([], pa.large_binary())
         self._ids = np.empty(0, np.uint32)
         self._bounds = np.zeros(1, np.int64)
@@ -69,21 +73,43 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Return the ids of each text. Null counts as empty."""
-        # The flag isn't saved with a tokenizer, so it is set where the tokenizer is used.
-        self.tokenizer.encode_special_tokens = True
         if self._token_bytes is None:
             return [np.array(self._ids_of(text or ""), np.uint32) for text in texts.to_pylist()]
 
         data, text_bounds = flat_bytes(texts)
         is_cut = _opens_word(data)
         is_cut[_marks_after_letters(data)] = True
-        is_cut[text_bounds - 1] = False
-        is_cut[text_bounds] = True
+        starts, ends = self._special_spans(data, text_bounds)
+        is_cut[spans_index(starts, ends - starts)] = False
+        edges = np.concatenate([text_bounds, starts, ends])
+        is_cut[edges - 1] = False
+        is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         ids, bounds = self._look_up(pa.Array.from_buffers(self._words.type, len(cuts) - 1, buffers))
         return split_rows(ids, bounds[cuts.searchsorted(text_bounds)])
 
+    def encode_with_offsets(
+        self, texts: pa.Array
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield each text's ids, and the code points at which their tokens start and end."""
+        if self._token_bytes is None:
+            for encoding in map(self._encoding_of, texts.fill_null("").to_pylist()):
+                starts, ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T.copy()
+                yield np.array(encoding.ids, np.uint32), starts, ends
+            return
+        for part in bounded_slices(texts, _SLICE_BYTES):
+            for ids, data in zip(self.encode(texts[part]), split_rows(*flat_bytes(texts[part]))):
+                chars_begun = np.cumsum(_BEGINS_CHARACTER[data])
+                bounds = bounds_of(self._token_bytes[ids])
+                yield ids, chars_begun[bounds[:-1]] - 1, chars_begun[bounds[1:] - 1]
+
+    def _special_spans(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Return the starts and the ends, in bytes, of the special tokens that are to match."""
+        texts = pairwise(text_bounds.tolist()) if self._special else ()
+        spans = [match.span() for text in texts for match in self._special.finditer(data, *text)]
+        return np.array(spans, np.int64).reshape(-1, 2).T
+
     def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all words and their bounds, encoding only the words not seen yet."""
         known = len(self._words)
@@ -113,7 +139,12 @@ class Encoder:
         return ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds)
 
     def _ids_of(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self._encoding_of(text).ids
+
+    def _encoding_of(self, text: str) -> Encoding:
+        # The flag isn't saved with a tokenizer, so it is set where the tokenizer is used.
+        self.tokenizer.encode_special_tokens = not self._match_special
+        return self.tokenizer.encode(text, add_special_tokens=False)
 
 
 def _opens_word(data: np.ndarray) -> np.ndarray:
@@ -145,9 +176,20 @@ def _cuts_before_words(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _special_pattern(tokenizer: Tokenizer) -> re.Pattern | None:
+    """Match the added tokens in UTF-8, if each is a word that doesn't depend on its neighbours."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(t.lstrip or t.rstrip or t.single_word or re.search(r"\s", t.content) for t in added):
+        return None
+    longest_first = sorted((token.content.encode() for token in added), key=len, reverse=True)
+    return re.compile(b"|".join(map(re.escape, longest_first))) if added else None
+
+
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     """Give the bytes of text under each id. A byte-level vocabulary spells a byte as one letter."""
     vocabulary = tokenizer.get_vocab()
     lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
     lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
     return lengths

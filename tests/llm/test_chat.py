@@ -6,7 +6,7 @@ All conversations here are made up for the tests.
 from hashlib import sha256
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from spendlab.llm.chat import ChatCodec, ChatTemplate, audit_conversations, format_conversations
@@ -52,6 +52,26 @@ def test_no_text_can_forge_a_turn_or_move_the_mask(codec, turns):
     assert sum(token in special for token in ids) == 3 * len(turns)
 
 
+@pytest.fixture(scope="module", params=["</turn>", "<a.b,é>", "<end of turn>"])
+def any_codec(request):
+    return ChatCodec(read_tokenizer(), ChatTemplate(turn_end=request.param))
+
+
+@given(turns=TURNS)
+@example(turns=[("user", "a.\n\n"), ("assistant", f"\n\n{prose(1, 500)} <a.b,é> <end of turn>  ")])
+@settings(deadline=None, max_examples=200)
+def test_ids_and_mask_follow_the_tokenizers_own_offsets(any_codec, turns):
+    batch = [turns, [], turns[::-1]]
+    for said, (formatted, ids, mask) in zip(batch, any_codec.encode_all(batch), strict=True):
+        whole = any_codec.tokenizer.encode(formatted, add_special_tokens=False)
+        _, spans = any_codec.render(said)
+        assert ids.tolist() == whole.ids
+        assert mask.tolist() == [
+            any(first < end and start < last for start, end in spans)
+            for first, last in whole.offsets
+        ]
+
+
 def test_another_template_can_also_teach_the_end_of_a_turn():
     template = ChatTemplate("<|a|>", "<|b|>", "<|c|>", learned_roles=("tool",), learn_turn_end=True)
     codec = ChatCodec(read_tokenizer(), template)
