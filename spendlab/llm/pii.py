@@ -6,7 +6,10 @@ run, and different values different ones, with no table of values to shuffle or
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import suppress
 from datetime import date, datetime
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -20,6 +23,31 @@ from spendlab.llm.feistel import FormatCipher
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
+# The countries whose IBANs have each length. The length tells an account from what follows it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+_KNOWN_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?:\ ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+
 # What each kind of value looks like. A number is no part of a word or of a dotted number.
 _CANDIDATE = re.compile(
     r"""(?<!\w)(?:
@@ -27,15 +55,17 @@ _CANDIDATE = re.compile(
       | (?=[\w-]{5,64}+["']?\ ?[=:])(?i:[\w-]*?(?:token|secret|password|api[_-]?key))
         ["']?\ ?[=:]\ ?["']?(?P<secret>[A-Za-z0-9_+/-]{16,1024}+)
       | (?=[A-Z0-9+(])(?<![0-9]\.)(?a:
-            (?P<iban>[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?(?<=\d))
+            (?=[A-Z]{2}\d\d)(?P<iban>KNOWN_IBAN
+              | \w{4}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?(?<=\d))
           | (?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})
           | (?P<ssn>\d{3}-\d\d-\d{4})
-          | (?P<date>\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})
+          | (?P<date>\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})
           | (?P<ipv4>\d{1,3}(?:\.\d{1,3}){3})
+          | (?P<ipv6>[23](?i:[0-9a-f]{3}(?:::?[0-9a-f]{1,4}){1,7})(?:::)?)
           | (?P<phone>(?:\+1[ .-]?)?(?:\(\d{3}\)\ ?|\d{3}[.-])\d{3}[.-]\d{4}
               | \+\d{1,3}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){6,12})
         )(?!(?!T\d)\w|\.[0-9])
-    )""",
+    )""".replace("KNOWN_IBAN", _KNOWN_IBAN),
     re.VERBOSE,
 )
 # No value spans lines, and each has one of these characters.
@@ -53,7 +83,10 @@ _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serial numbers that US social security numbers can have.
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
-_DATE_FORMATS = {".": "%d.%m.%Y", "/": "%m/%d/%Y"}
+# A date is read in the first of these layouts that it fits.
+_DATE_LAYOUTS = ("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y")
+# Years and timestamps begin like this, and bank cards don't.
+_NOT_CARDS = ("0", "1", "20")
 
 
 def pseudonymize(
@@ -62,10 +95,12 @@ def pseudonymize(
     """Replace the personal data in ``text``, and if wanted list where it stood in ``pii_spans``.
 
     It finds card numbers, IBANs, US social security numbers, dates from 1900 to 2099 (as
-    2024-03-31, 31.03.2024 or 03/31/2024), IPv4 addresses, phone numbers, e-mail addresses and
-    assigned secrets. Letters outside Latin-1 are not changed. With ``reveal``, the same key turns
-    pseudonyms back. A span is ``kind``, ``start`` and ``end`` in code points; no text changes
-    its length.
+    2024-03-31, 2024/03/31, 31.03.2024, 03/31/2024 or 31/03/2024), IPv4 and global IPv6 addresses,
+    phone numbers, e-mail addresses and assigned secrets. Letters outside Latin-1 are not changed.
+    A span is ``kind``, ``start`` and ``end`` in code points; no text changes its length.
+
+    With ``reveal``, the same key turns pseudonyms back. Of valid values that overlap, the first
+    counts, so a pseudonym is misread if the digits before it happen to complete another value.
 
     A null text stays null and an empty one empty, without spans. Long texts are searched in full.
     All rows and other columns are kept, but for an earlier ``pii_spans``; an empty table stays
@@ -90,17 +125,25 @@ def recode_text(text: str | None, cipher: FormatCipher) -> tuple[str | None, lis
     """Return a text with each valid value recoded, and the kind, start and end of those."""
     if not text:
         return text, []
-    pieces, spans, copied, searched = [], [], 0, 0
-    while hint := _HINT.search(text, searched):
-        line_start = max(searched, text.rfind("\n", searched, hint.start()))
-        searched = text.find("\n", hint.start()) + 1 or len(text)
-        for match in _CANDIDATE.finditer(text, line_start, searched):
+    pieces, spans, copied = [], [], 0
+    for kind, start, end, recoded in _recoded_values(text, cipher):
+        pieces += [text[copied:start], recoded]
+        spans.append((kind, start, end))
+        copied = end
+    return "".join([*pieces, text[copied:]]), spans
+
+
+def _recoded_values(text: str, cipher: FormatCipher) -> Iterator[tuple[str, int, int, str]]:
+    line_end = 0
+    while hint := _HINT.search(text, line_end):
+        searched = max(line_end, text.rfind("\n", line_end, hint.start()))
+        line_end = text.find("\n", hint.start()) + 1 or len(text)
+        while match := _CANDIDATE.search(text, searched, line_end):
             kind = match.lastgroup
             if recoded := _RECODERS[kind](match[kind], cipher):
-                pieces += [text[copied : match.start(kind)], recoded]
-                spans.append((kind, *match.span(kind)))
-                copied = match.end(kind)
-    return "".join([*pieces, text[copied:]]), spans
+                yield kind, *match.span(kind), recoded
+            # A valid value may begin inside an invalid one, like a card number after a year.
+            searched = match.end() if recoded else match.start() + 1
 
 
 def _email(value: str, cipher: FormatCipher) -> str:
@@ -130,9 +173,13 @@ def _card(value: str, cipher: FormatCipher) -> str | None:
         total = sum(sum(divmod(2 * digit, 10)) for digit in backwards[::2]) + sum(backwards[1::2])
         return f"{number}{-total % 10}"
 
-    if value[0] in "01" or with_check_digit(value[:-1]) != value:
+    if value.startswith(_NOT_CARDS) or with_check_digit(value[:-1]) != value:
         return None
-    return with_check_digit(value[0] + cipher.recode_text(f"card{value[0]}", value[1:-1], [digits]))
+    network, account = value[0], value[1:-1]
+    while True:
+        account = cipher.recode_text(f"card{network}", account, [digits])
+        if not (network + account).startswith(_NOT_CARDS):
+            return with_check_digit(network + account)
 
 
 def _ssn(value: str, cipher: FormatCipher) -> str | None:
@@ -143,14 +190,22 @@ def _ssn(value: str, cipher: FormatCipher) -> str | None:
 
 
 def _date(value: str, cipher: FormatCipher) -> str | None:
-    layout = _DATE_FORMATS.get(value[2], "%Y-%m-%d")
-    try:
-        day = datetime.strptime(value, layout).toordinal()
-    except ValueError:
-        return None
-    if day not in _DAYS:
-        return None
-    return date.fromordinal(*cipher.recode("date", [day], [_DAYS])).strftime(layout)
+    """Step on until the pseudonym reads in the value's layout, which 01/02 after 31/12 wouldn't."""
+    day, layout = _read_date(value)
+    while day in _DAYS:
+        (day,) = cipher.recode("date", [day], [_DAYS])
+        recoded = date.fromordinal(day).strftime(layout)
+        if _read_date(recoded) == (day, layout):
+            return recoded
+    return None
+
+
+def _read_date(value: str) -> tuple[int, str]:
+    """Give a date's ordinal and its layout; the ordinal is 0 if there is no such date."""
+    for layout in _DATE_LAYOUTS:
+        with suppress(ValueError):
+            return datetime.strptime(value, layout).toordinal(), layout
+    return 0, ""
 
 
 def _ipv4(value: str, cipher: FormatCipher) -> str | None:
@@ -161,6 +216,15 @@ def _ipv4(value: str, cipher: FormatCipher) -> str | None:
     return ".".join(map(str, cipher.recode("ipv4", octets, domains)))
 
 
+def _ipv6(value: str, cipher: FormatCipher) -> str | None:
+    """Keep the first digit, which marks the address as a global one."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    return value[0] + cipher.recode_text("ipv6", value[1:], _HEX_AND_OTHERS)
+
+
 def _phone(value: str, cipher: FormatCipher) -> str | None:
     """Keep the digit after a plus sign, which names the part of the world."""
     if not 8 <= sum(char in digits for char in value) <= 15:
@@ -177,5 +241,6 @@ _RECODERS = {
     "ssn": _ssn,
     "date": _date,
     "ipv4": _ipv4,
+    "ipv6": _ipv6,
     "phone": _phone,
 }

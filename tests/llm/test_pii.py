@@ -25,11 +25,16 @@ VALUES = [
     ("card", "3782-822463-10005"),
     ("iban", "DE89 3704 0044 0532 0130 00"),
     ("iban", "GB82WEST12345698765432"),
+    ("iban", "MT84MALT011000012345MTLCAST001S"),
     ("ssn", "078-05-1120"),
     ("date", "2024-02-29"),
     ("date", "29.02.2024"),
     ("date", "02/29/2024"),
+    ("date", "2024/02/29"),
+    ("date", "31/12/2024"),
     ("ipv4", "192.0.2.45"),
+    ("ipv6", "2001:db8::8a2e:370:7334"),
+    ("ipv6", "2001:0DB8:85A3:0000:0000:8A2E:0370:7334"),
     ("phone", "+1 (202) 555-0147"),
     ("phone", "202-555-0147"),
     ("phone", "+44 20 7946 0958"),
@@ -37,9 +42,9 @@ VALUES = [
 ]
 NOT_PERSONAL = [
     *("4111111111111112", "41111111111111111111111", "0.4111111111111111", "x4111111111111111"),
-    *("DE88 3704 0044 0532 0130 00", "666-05-1120", "2023-02-29", "1066-10-14", "31/12/2024"),
+    *("DE88 3704 0044 0532 0130 00", "666-05-1120", "2023-02-29", "1066-10-14", "31/13/2024"),
     *("192.0.2.256", "1.2.3.4.5", "01.2.3.4", "version 4.0.", "+1 234", "user@localhost"),
-    "token = short",
+    *("token = short", "2024:10:15", " ".join(map(str, range(1950, 2050)))),
 ]
 
 
@@ -80,6 +85,27 @@ def test_invalid_numbers_and_ordinary_text_are_left_alone(text):
     assert recode_text(text, FormatCipher(KEY)) == (text, [])
 
 
+@pytest.mark.parametrize(
+    ("sentence", "value"),
+    [
+        ("order 2024 {}", "4111 1111 1111 1111"),
+        ("pin 7312 {} 0928", "4111 1111 1111 1111"),
+        ("{} 100 EUR", "BE68 5390 0754 7034"),
+        ("{} 2500", "ES9121000418450200051332"),
+    ],
+)
+def test_a_number_beside_a_value_does_not_hide_it(sentence, value):
+    assert pseudonym(value) != value
+    assert pseudonym(sentence.format(value)) == sentence.format(pseudonym(value))
+
+
+@pytest.mark.parametrize("value", ["2221000000000009", "13/01/1999"])
+def test_a_pseudonym_never_leaves_the_values_that_are_recognised(value):
+    for key in (bytes([number]) for number in range(100)):
+        hidden = pseudonym(value, key)
+        assert hidden != value == recode_text(hidden, FormatCipher(key, -1))[0]
+
+
 def test_an_assigned_secret_keeps_its_name_and_stays_hexadecimal():
     line = 'my_api_key = "00ff11ee22dd33cc44bb55aa"'
     assert re.fullmatch('my_api_key = "[0-9a-f]{24}"', pseudonym(line))
@@ -112,6 +138,13 @@ def test_hostile_texts_take_linear_time(unit):
     assert time.process_time() - start < 5
 
 
+@pytest.mark.parametrize("unit", ["4112 ", "DE88 ", "2001:"])
+def test_runs_of_invalid_values_take_linear_time(unit):
+    start = time.process_time()
+    pseudonym(unit * 20_000)
+    assert time.process_time() - start < 5
+
+
 def test_a_table_round_trips_with_all_its_rows_and_columns(spark):
     personal = "; ".join(value for _, value in VALUES)
     long = f"{prose('long', 50_000)} {personal}"
