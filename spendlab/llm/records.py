@@ -14,6 +14,7 @@ A data set is a folder. All numbers are little-endian.
     and Spark commits the manifest last, so readers never see the files of a failed attempt.
 """
 
+import re
 import struct
 import uuid
 import zlib
@@ -109,7 +110,7 @@ class Shard:
     """Random access to the records of a shard, given its path or URI without the extension."""
 
     def __init__(self, location: str):
-        system, stem = FileSystem.from_uri(location)
+        system, stem = FileSystem.from_uri(arrow_uri(location))
         with system.open_input_stream(f"{stem}.idx") as index:
             entries = np.frombuffer(index.read(), "<i8").reshape(-1, 2)
         self.offsets, self.token_bounds = entries.T
@@ -157,6 +158,11 @@ def masked_checksum(data: bytes) -> bytes:
     return struct.pack(_CHECKSUM, ((crc >> 15 | crc << 17) + _MASK_DELTA) & 0xFFFFFFFF)
 
 
+def arrow_uri(location: str) -> str:
+    """Respell a location for PyArrow, which knows Hadoop's ``s3a`` and ``s3n`` only as ``s3``."""
+    return re.sub(r"^s3[an]://", "s3://", location)
+
+
 def _opening(payload: bytes) -> bytes:
     length = struct.pack(_LENGTH, len(payload))
     return length + masked_checksum(length)
@@ -166,7 +172,7 @@ def _write_shard(
     location: str, documents: Iterator[tuple[int | None, np.ndarray]], shard_bytes: int
 ) -> dict[str, int]:
     """Write documents until the shard is full, leaving the others in the iterator."""
-    system, stem = FileSystem.from_uri(location)
+    system, stem = FileSystem.from_uri(arrow_uri(location))
     system.create_dir(stem.rpartition("/")[0])
     entries, size, n_tokens = array("q", [0, 0]), 0, 0
     with system.open_output_stream(f"{stem}.rec", buffer_size=_BUFFER_BYTES) as records:

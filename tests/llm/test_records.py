@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
-from spendlab.llm.records import Shard, frame, read_records, unframe, write_records
+from spendlab.llm.records import Shard, arrow_uri, frame, read_records, unframe, write_records
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 from tests.support import setting
 
@@ -58,6 +58,12 @@ def test_files_sorted_by_name_can_be_read_at_random_without_spark(folder, record
     assert doc_ids == [row.doc_id for row in records]
 
 
+def test_only_the_hadoop_names_of_s3_are_respelled():
+    assert arrow_uri("s3a://bucket/a%20set") == "s3://bucket/a%20set"
+    for location in ("hdfs://host/s3a://x", "gs://bucket/x", "/data/s3a"):
+        assert arrow_uri(location) == location
+
+
 def test_a_record_has_the_documented_layout():
     def masked(data):
         crc = zlib.crc32(data)
