@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 SEED = 42
 NUM_BUCKETS = 10_000
@@ -22,14 +23,22 @@ def key_bucket(key: Sequence[str], purpose: str, seed: int = SEED) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % NUM_BUCKETS
 
 
-def row_salt(columns: Sequence[str], salts: Column | int) -> Column:
-    """Deal rows out to ``salts`` numbers, the same way when a task is retried.
+def row_salt(schema: StructType, salts: Column | int) -> Column:
+    """Deal rows of any schema out to ``salts`` numbers, the same way when a task is retried.
 
     Exact copies are parted by their input partition, or fully if ``source_row`` is a column.
     """
-    return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), F.lit(salts))
+    values = [part for field in schema for part in _hashable(F.col(field.name), field.dataType)]
+    return F.pmod(F.xxhash64(*values, F.spark_partition_id()), F.lit(salts))
 
 
 def uniform_hash(*values: Column | str) -> Column:
     """Hash values to a number that is uniform on [0, 1)."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) * 2.0**-53
+
+
+def _hashable(value: Column, kind: DataType) -> list[Column]:
+    """List a value's parts. Spark hashes no maps or variants, so what may hold one becomes text."""
+    if isinstance(kind, StructType):
+        return [part for field in kind for part in _hashable(value[field.name], field.dataType)]
+    return [value.cast("string") if isinstance(kind, (ArrayType, MapType, VariantType)) else value]

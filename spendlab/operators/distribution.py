@@ -38,7 +38,7 @@ def running_total(rows: DataFrame, order: Column, terms: Mapping[str, Column]) -
         {n: _sum_before(n, earlier) + F.when(is_tie, F.col(n)).otherwise(0) for n in terms}
     )
     spread = lookup_join(ranged, materialize(carried), ["_range"], "left").withColumn(
-        "_salt", F.when(is_tie, row_salt(rows.columns, _num_ranges(rows)))
+        "_salt", F.when(is_tie, row_salt(rows.schema, _num_ranges(rows)))
     )
     local = Window.partitionBy("_range", "_salt").orderBy("_order")
     totals = {

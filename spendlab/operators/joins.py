@@ -67,7 +67,7 @@ def lookup_join(
 
     key_hash, partitions = F.xxhash64(*keys), shuffle_partitions(spark)
     salts = count_salts(rows, key_hash)
-    salted = rows.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(row_salt(rows.columns, salts)))
+    salted = rows.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(row_salt(rows.schema, salts)))
     replicated = lookup.withColumn(_SALTED_HASH, F.explode(F.sequence(F.lit(0), salts - 1)))
     replicated = replicated.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(F.col(_SALTED_HASH)))
     # The rows need no sorting if each task's part of the lookup fits in memory. If they do, the

@@ -64,6 +64,15 @@ def test_shuffled_lookup_join_spreads_a_hot_key(rows, as_if_large):
     assert largest_partition_share(lookup_join(rows, lookup, ["key"])) < 0.25
 
 
+def test_shuffled_lookup_join_carries_maps_and_variants(rows, values, as_if_large):
+    nested = "named_struct('a.b', array(map('id', id)), 'raw', parse_json(string(id))) AS nested"
+    tagged = rows.selectExpr("key", "map('id', id) AS tags", nested)
+    joined = lookup_join(tagged, rows.groupBy("key").count().checkpoint(), ["key"])
+    assert largest_partition_share(joined.select("key")) < 0.25
+    intact = joined.where("tags.id = nested.`a.b`[0].id AND tags.id = bigint(nested.raw)")
+    assert intact.count() == len(values)
+
+
 def test_every_key_above_a_task_share_is_salted_in_proportion(spark):
     keys = spark.range(6_000_000).selectExpr("if(id % 2 = 0, -1, id % 600) AS key")
     with setting(spark, "spark.sql.shuffle.partitions", "1500"):
