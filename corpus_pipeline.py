@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 they were given, and treat odd rows as the operator they call describes.
 """
 
+from hashlib import pbkdf2_hmac
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlab.llm.classifier import fit_classifier, keep_accepted, training_labels
@@ -13,7 +15,12 @@ from spendlab.llm.mixing import cycling_weights, mix_documents
 from spendlab.llm.packing import pack_documents
 from spendlab.llm.pii import pseudonymize
 from spendlab.llm.tables import DOCUMENTS, LABELS
-from spendlab.sources.workspace import stage
+from spendlab.sources import files
+from spendlab.sources.versioned import VersionedTable
+from spendlab.sources.workspace import output_path
+
+# The stored mark of the inputs depends on the pseudonyms' key, so it is made slow to guess from.
+_MARK_ITERATIONS = 100_000
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +58,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result in the shared folder."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet and reading it back.
+
+    Results go to ``<out_dir>/pipeline/<stage>``, by default in a new part of the shared folder.
+    A run with the same ``out_dir``, input files and key skips the stages that were finished.
+    """
+    docs, path = DOCUMENTS.read(spark, sf_dir), output_path(spark, sf_dir, out_dir, "pipeline")
+    mark = _mark_of_inputs(spark, sf_dir)
+    for name, apply in STAGES:
+        result = VersionedTable(spark, f"{path}/{name}")
+        if result.mark() != mark:
+            result.replace(apply(spark, docs, sf_dir), mark)
+        docs = result.read()
     return docs
+
+
+def _mark_of_inputs(spark: SparkSession, sf_dir: str) -> int:
+    listing = " ".join(files.fingerprint(spark, t.path(sf_dir)) for t in (DOCUMENTS, LABELS))
+    digest = pbkdf2_hmac("sha256", pseudonym_key(spark), listing.encode(), _MARK_ITERATIONS)
+    return int.from_bytes(digest[:8])
