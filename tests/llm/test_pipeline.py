@@ -7,10 +7,11 @@ import pytest
 
 import corpus_pipeline
 from spendlab.concurrency import for_each
+from spendlab.llm.jobs import PSEUDONYM_KEY_SETTING
 from spendlab.llm.tables import DOCUMENTS, LABELS
 from spendlab.sources.workspace import stage
 from tests.llm.made_up import document, documents, edited, junk, prose, words_of
-from tests.support import write_parquet
+from tests.support import setting, write_parquet
 
 # The card number is made up for the test.
 CARD = "4111111111111111"
@@ -92,3 +93,31 @@ def test_exactly_the_mix_is_packed(results, plain_ids, run):
 
 def test_an_empty_corpus_gives_no_sequences(results):
     assert results["empty"] == []
+
+
+def test_a_rerun_skips_finished_stages_unless_files_or_key_changed(spark, tmp_path, monkeypatch):
+    folder, begun = write_corpus(tmp_path / "corpus", CLEAN[:3]), []
+
+    def first(spark, docs, sf_dir):
+        begun.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        begun.append("second")
+        if begun == ["first", "second"]:
+            raise InterruptedError
+        return docs
+
+    def run():
+        return corpus_pipeline.run(spark, folder, tmp_path / "out").count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        run()
+    assert (run(), run(), begun[2:]) == (2, 2, ["second"])
+
+    write_corpus(folder, CLEAN[:5])
+    assert (run(), begun[3:]) == (4, ["first", "second"])
+    # The key is made up for the test.
+    with setting(spark, PSEUDONYM_KEY_SETTING, "another key"):
+        assert (run(), begun[5:]) == (4, ["first", "second"])
