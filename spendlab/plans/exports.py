@@ -64,7 +64,7 @@ def export_mapped_reports(
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Write the eleven dashboard reports from a Parquet source with its own column names.
+    """Write the eleven dashboard reports from any DataFrame with its own column names.
 
     ``columns`` maps working names to the source's; a single job takes the same mapping as a
     ``MappedPath``. Returns an overview per claim month, read back from the written reports.

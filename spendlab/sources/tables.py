@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,6 +14,7 @@ from spendlab.columns import SOURCE_ROW
 from spendlab.sources.mapping import MappedPath, map_columns
 from spendlab.sources.parquet import scan_parquet
 from spendlab.sources.schemas import DELIVERY_SCHEMA, PAYMENT_SCHEMA, PREDICTION_SCHEMA, RUN_SCHEMA
+from spendlab.sources.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,16 @@ RUNS = InputTable("model_runs", RUN_SCHEMA)
 
 
 def with_source_row(rows: DataFrame) -> DataFrame:
-    """Add ``source_row`` to rows that come straight from Parquet files."""
-    return rows.withColumn(SOURCE_ROW, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    """Add ``source_row``, which tells copies apart and stays the same when a task is retried.
+
+    Rows that come straight from Parquet files are known by their place there. Any others are
+    numbered once and stored in the shared folder.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")
+        return rows.withColumn(SOURCE_ROW, F.xxhash64(place["file_name"], place["row_index"]))
+    except AnalysisException:
+        return stage(rows.withColumn(SOURCE_ROW, F.monotonically_increasing_id()))
 
 
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

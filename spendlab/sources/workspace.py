@@ -39,12 +39,14 @@ def new_folder(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> str:
     """Return ``<out_dir>/<name>``. Without ``out_dir``, use a new folder in the shared one.
 
-    Outputs replace what their path held, so a path that holds the input is refused.
+    Outputs replace what their path held, so a path that holds the input is refused. An empty
+    ``data_dir`` stands for input that lies in no files.
     """
     if out_dir is None:
         return f"{new_folder(spark)}/{name}"
     path = f"{str(out_dir).rstrip('/')}/{name}"
-    if f"{files.absolute(spark, str(data_dir))}/".startswith(f"{files.absolute(spark, path)}/"):
+    source = files.absolute(spark, str(data_dir)) if data_dir else ""
+    if f"{source}/".startswith(f"{files.absolute(spark, path)}/"):
         raise ValueError(f"the output {path} would replace the input {data_dir}")
     return path
 

@@ -5,13 +5,13 @@ import json
 import pytest
 
 from spendlab.cli import main
-from spendlab.columns import PAYMENT_COLUMNS, WORKING_NAMES
+from spendlab.columns import PAYMENT_COLUMNS, SOURCE_ROW, WORKING_NAMES
 from spendlab.plans import common_sql
 from spendlab.plans.diagnostics import monthly_fit
 from spendlab.plans.exports import export_mapped_reports
 from spendlab.sources.mapping import MappedPath, map_columns
 from spendlab.sources.schemas import SchemaError
-from spendlab.sources.tables import PAYMENTS
+from spendlab.sources.tables import PAYMENTS, with_source_row
 from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows, statement_of, write_tables
 
@@ -50,6 +50,27 @@ def test_the_whole_analysis_and_a_single_report_take_the_mapping(spark, source_p
     assert_same_rows(tested.collect(), alone.collect())
 
 
+def test_the_source_need_not_lie_in_files(spark, odd_dir, tmp_path):
+    source = spark.createDataFrame(PAYMENTS.read(spark, odd_dir).toArrow())
+    columns = {"servicing_provider_id": "servicing_provider_npi_num"}
+    overview = export_mapped_reports(source, columns, tmp_path)
+    assert_matches_sql(overview.drop("avg_predicted"), odd_dir, OVERVIEW)
+
+
+def test_copies_are_told_apart_in_any_source(spark, tmp_path):
+    for kind in ("parquet", "json"):
+        spark.range(9).selectExpr("1 AS same").write.save(f"{tmp_path}/{kind}", kind)
+    stored = spark.read.parquet(f"{tmp_path}/parquet")
+    for rows in (stored, stored.union(stored), spark.read.json(f"{tmp_path}/json")):
+        assert with_source_row(rows).select(SOURCE_ROW).distinct().count() == rows.count()
+
+
+def test_a_parquet_extract_is_numbered_without_a_copy(spark, source_path, odd_dir):
+    for data_dir in (odd_dir, MappedPath(source_path, MAPPING)):
+        numbered = PAYMENTS.read_numbered(spark, data_dir)
+        assert numbered.inputFiles() == PAYMENTS.read(spark, data_dir).inputFiles()
+
+
 def test_the_command_line_takes_the_mapping_for_any_job(spark, source_path, odd_dir, tmp_path):
     mapping = json.dumps(MAPPING | {"servicing_provider_id": "servicing_provider_npi_num"})
     main(["repeated_keys", source_path, "--map", mapping, "--save", f"{tmp_path}/keys"])
