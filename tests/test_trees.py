@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from spendlab.models.experiment import Settings, experiment
 from spendlab.models.trees import ROOT, Node
 from spendlab.operators.sampling import on_side
 from spendlab.sources.tables import PAYMENTS, inline_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, setting
 
 FEATURES = ["x", "y"]
 NUM_CODES = 6
@@ -104,6 +105,26 @@ def test_a_boosting_round_reads_only_its_draw(train, monkeypatch):
         assert packed == tree[ROOT].rows < NUM_ROWS / 5
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_no_boosting_task_scans_more_than_one_partition(spark, rows, tmp_path, adaptive):
+    def note_scan(batches):
+        with (tmp_path / str(TaskContext.get().taskAttemptId())).open("a") as scans:
+            scans.write(".")
+        yield from batches
+
+    with setting(spark, "spark.sql.adaptive.enabled", adaptive):
+        watched = rows.repartition(4).checkpoint().mapInArrow(note_scan, SCHEMA)
+        with binned(watched, FEATURES) as spread:
+            fit_boosted(spread, rounds=2, depth=1)
+    assert {len(task.read_text()) for task in tmp_path.iterdir()} == {1}
+
+
+def test_boosting_does_not_depend_on_partitioning(rows, train):
+    with binned(rows.repartition(12, "label").checkpoint(), FEATURES) as reshuffled:
+        spread = fit_boosted(reshuffled, rounds=2, depth=2)
+    assert splits_of(spread) == splits_of(fit_boosted(train, rounds=2, depth=2))
+
+
 def test_each_tree_draws_its_own_share_of_the_rows(train, forest):
     sizes = [tree[ROOT].rows for tree in forest.trees]
     assert np.mean(sizes) == pytest.approx(0.3 * NUM_ROWS, rel=0.02)
