@@ -26,6 +26,9 @@ from spendlab.streaming.runner import CATCH_UP, Pace, for_each_batch, keep_curre
 # A line is backdated if its claim month lies more than this many months before it was sent.
 _BACKDATED_MONTHS = 3
 
+# Every slice of a batch is collected for its broadcast and costs a scan, so more lose to a shuffle.
+_MAX_SLICES = 4
+
 
 def stream_monthly_throughput(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -125,12 +128,15 @@ def count_absent_keys(keys: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Count per month the cached, distinct keys that a monthly copy, sorted by hash, lacks.
 
     Subtracting the keys that it has lets the copy be scanned against the batch, where an anti-join
-    would shuffle it. Only the batch's months are read. A batch too large to broadcast goes in
-    slices of hashes, and Parquet's statistics narrow each scan to its slice.
+    would shuffle it. Only the batch's months are read. A batch of up to twice the broadcast limit
+    goes in slices of hashes, and Parquet's statistics narrow each scan to its slice. A larger one
+    stays on the executors, and meets those months in one shuffled join.
     """
     keys, limit = _hashed_keys(keys), broadcast_limit(keys.sparkSession)
     touched = in_periods(known_keys, periods_of(keys))
     slices = max(1, math.ceil(2 * measure(keys)[1] / limit)) if limit > 0 else 1
+    if slices > _MAX_SLICES:
+        slices = 1
     signed = _count_by_month(keys, 1)
     for low, end in pairwise(2**64 * step // slices - 2**63 for step in range(slices + 1)):
         in_slice = F.col("key_hash").between(low, end - 1)

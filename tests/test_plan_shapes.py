@@ -6,15 +6,16 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from spendlab.columns import CLAIM_MONTH, PAID, PAYMENT_KEY, PROVIDER
+from spendlab.columns import CLAIM_MONTH, PAID, PAYMENT_KEY, PERIOD, PROVIDER
 from spendlab.jobs import JOBS
 from spendlab.operators import volume
+from spendlab.operators.features import with_period
 from spendlab.operators.joins import BROADCAST_LIMIT_SETTING, measure
 from spendlab.operators.ranking import sort_stored
 from spendlab.sources.monthly import in_periods, monthly_copy
 from spendlab.sources.tables import PAYMENTS
 from spendlab.streaming import monitors
-from tests.support import physical_plan, setting
+from tests.support import assert_same_rows, physical_plan, setting
 
 
 @pytest.fixture(autouse=True)
@@ -95,3 +96,17 @@ def test_a_batch_over_the_broadcast_limit_shuffles_no_known_key(spark, known_key
     for plan in plans:
         assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
         assert "LessThanOrEqual(key_hash" in plan
+
+
+def test_a_batch_far_over_the_broadcast_limit_is_never_broadcast(spark, known_keys, monkeypatch):
+    known = known_keys.select(*PAYMENT_KEY)
+    new = known.withColumn(PROVIDER, F.lit("unseen")).distinct()
+    batch = known.union(new).checkpoint()
+    monkeypatch.setattr(monitors, "materialize", Mock(wraps=monitors.materialize))
+    with setting(spark, BROADCAST_LIMIT_SETTING, str(measure(batch)[1] // 3)):
+        absent = monitors.count_absent_keys(batch, known_keys)
+    expected = with_period(new).groupBy(*PERIOD).count()
+    assert_same_rows(absent.collect(), expected.collect())
+
+    plans = [physical_plan(*call.args) for call in monitors.materialize.call_args_list]
+    assert ["Broadcast" in plan for plan in plans] == [False]
