@@ -1,10 +1,14 @@
 """An experiment's settings and its use of the cache."""
 
+from unittest.mock import Mock
+
 import pytest
 
-from spendlab.columns import CODE
+from spendlab.columns import CODE, LABEL, NUMERIC_FEATURES, PAID
 from spendlab.models.experiment import Settings, experiment
+from spendlab.operators.features import usable_features
 from spendlab.sources.tables import PAYMENTS
+from spendlab.sources.workspace import cached
 from tests.support import assert_same_rows, usable_frame
 
 
@@ -29,6 +33,17 @@ def test_misspelt_settings_are_refused(arguments):
         Settings(**arguments)
 
 
+def test_the_cache_holds_one_amount_for_both_ratios_and_the_label(spark, odd_dir, monkeypatch):
+    keep = Mock(wraps=cached)
+    monkeypatch.setattr("spendlab.models.experiment.cached", keep)
+    payments, columns = PAYMENTS.read_numbered(spark, odd_dir), [*NUMERIC_FEATURES, LABEL]
+    with experiment(payments) as run:
+        examples = run.examples.select(columns).collect()
+    (stored,) = keep.call_args.args
+    assert [name for name, kind in stored.dtypes if kind == "double"] == [PAID]
+    assert sorted(examples) == sorted(usable_features(payments).select(columns).collect())
+
+
 def test_a_fit_survives_losing_all_cached_rows_and_leaves_none_behind(spark, sample_dir):
     payments, before = PAYMENTS.read_numbered(spark, sample_dir), cached_rdds(spark).keys()
     with experiment(payments) as run:

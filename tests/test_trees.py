@@ -1,5 +1,6 @@
 """The tree learner against MLlib's on dense vectors, and the properties of its random draws."""
 
+from contextlib import nullcontext
 from unittest.mock import Mock
 
 import numpy as np
@@ -119,6 +120,19 @@ def test_no_boosting_task_scans_more_than_one_partition(spark, rows, tmp_path, a
     assert {len(task.read_text()) for task in tmp_path.iterdir()} == {1}
 
 
+def test_lost_boosting_draws_are_made_again_by_a_task_per_partition(rows, tmp_path, monkeypatch):
+    def note_scan(batches):
+        with (tmp_path / str(TaskContext.get().taskAttemptId())).open("a") as scans:
+            scans.write(".")
+        yield from batches
+
+    monkeypatch.setattr(ensembles, "cached", nullcontext)
+    watched = rows.repartition(4).checkpoint().mapInArrow(note_scan, SCHEMA)
+    with binned(watched, FEATURES) as spread:
+        fit_boosted(spread, rounds=2, depth=1)
+    assert {len(task.read_text()) for task in tmp_path.iterdir()} == {1}
+
+
 def test_boosting_does_not_depend_on_partitioning(rows, train):
     with binned(rows.repartition(12, "label").checkpoint(), FEATURES) as reshuffled:
         spread = fit_boosted(reshuffled, rounds=2, depth=2)
