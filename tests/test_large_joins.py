@@ -10,7 +10,7 @@ from tests.support import physical_plan, setting
 
 
 def test_more_rows_get_more_join_tasks_not_larger_ones(spark, as_if_large):
-    rows = spark.range(3_000_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    rows = spark.range(3_000_000, numPartitions=8).selectExpr("if(id % 3 > 0, id, NULL) AS key")
     with setting(spark, "spark.sql.shuffle.partitions", "2"):
         kept = lookup_join(rows, spark.range(300).toDF("key"), ["key"], "anti")
         sizes = [size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()]
@@ -26,10 +26,10 @@ def test_added_tasks_change_no_row_and_add_no_shuffle(spark, monkeypatch, how, s
     rows = spark.range(3_000).selectExpr(
         "if(id % 3 > 0, id % 50, NULL) AS key", "nullif(string(id % 2), '0') AS code", "id"
     )
-    rows = rows.union(rows)
     lookup = spark.range(30).selectExpr(
         "nullif(id, 0) AS key", "nullif(string(id % 2), '0') AS code", "-id AS value"
     )
+    rows, lookup = rows.union(rows), lookup.union(lookup)
     expected = lookup_join(rows, lookup, keys, how, size=0)
     with setting(spark, BROADCAST_LIMIT_SETTING, "1"):
         joined = lookup_join(rows, lookup, keys, how, size)
